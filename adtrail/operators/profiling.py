@@ -18,7 +18,7 @@ _SPACE = r"[\s\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\u001
 EDGE_SPACE = f"^{_SPACE}+|{_SPACE}+$"
 
 
-def _unpivot(wide: DataFrame, columns: list[str], prefixes: list[str],
+def unpivot_columns(wide: DataFrame, columns: list[str], prefixes: list[str],
              value_names: list[str]) -> DataFrame:
     """Turn ``<prefix><i>`` columns of a one-row frame into one row per column."""
     structs = [F.struct(F.lit(c).alias("column_name"),
@@ -48,7 +48,7 @@ def profile_column_types(df: DataFrame) -> DataFrame:
                  F.count(F.when(_is_bigint(c), 1)).alias(f"b{i}"),
                  F.count(F.when(_is_double(c), 1)).alias(f"d{i}"),
                  F.count(F.when(_is_boolean(c), 1)).alias(f"o{i}")]
-    rows = _unpivot(df.agg(*aggs), df.columns, ["n", "b", "d", "o"],
+    rows = unpivot_columns(df.agg(*aggs), df.columns, ["n", "b", "d", "o"],
                     ["n", "bigint", "double", "boolean"])
     inferred = (F.when(F.col("n") == 0, "string").when(F.col("bigint") == F.col("n"), "bigint")
                 .when(F.col("double") == F.col("n"), "double")
@@ -59,7 +59,7 @@ def profile_column_types(df: DataFrame) -> DataFrame:
 def profile_column_nulls(df: DataFrame) -> DataFrame:
     """Whether each column holds at least one NULL."""
     wide = df.agg(*[F.max(F.col(c).isNull()).alias(f"h{i}") for i, c in enumerate(df.columns)])
-    rows = _unpivot(wide, df.columns, ["h"], ["has_nulls"])
+    rows = unpivot_columns(wide, df.columns, ["h"], ["has_nulls"])
     return rows.select("column_name", F.coalesce("has_nulls", F.lit(False)).alias("has_nulls"))
 
 
@@ -91,7 +91,7 @@ def detect_json_columns(df: DataFrame, order_by: list[str] | None = None) -> Dat
     firsts = first_non_null_values(df, order)
     wide = firsts.select(*[looks_like_json(F.col(f"f{i}")).alias(f"j{i}")
                            for i in range(len(df.columns))])
-    return _unpivot(wide, df.columns, ["j"], ["is_json"])
+    return unpivot_columns(wide, df.columns, ["j"], ["is_json"])
 
 
 def column_profile_stats(df: DataFrame) -> DataFrame:

@@ -68,3 +68,48 @@ class TableStore:
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Add rows to a table without any key check."""
         df.write.mode("append").parquet(self.path(layer, name))
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath)]
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A table rewritten as numbered versions: ``<path>/v=<n>``.
+
+    Plain Parquet cannot be overwritten while it is being read, so an upsert
+    writes version n+1 from version n.  Writing a version is idempotent (a
+    retried step overwrites its own version), and a reader always sees the
+    highest complete version (Spark writes ``_SUCCESS`` last).  Old versions
+    are kept; retention is left to the operator of the warehouse.
+    """
+
+    path: str
+
+    def versions(self, spark: SparkSession) -> list[int]:
+        found = []
+        for name in list_children(spark, self.path):
+            if name.startswith("v=") and path_exists(spark, f"{self.path}/{name}/_SUCCESS"):
+                found.append(int(name[2:]))
+        return sorted(found)
+
+    def latest_version(self, spark: SparkSession) -> int | None:
+        v = self.versions(spark)
+        return v[-1] if v else None
+
+    def version_path(self, n: int) -> str:
+        return f"{self.path}/v={n:010d}"
+
+    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame | None:
+        n = self.latest_version(spark) if version is None else version
+        return None if n is None else spark.read.parquet(self.version_path(n))
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(self.version_path(version))
