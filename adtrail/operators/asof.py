@@ -1,4 +1,4 @@
-"""As-of lookups per key: the latest marker at or before each probe.
+"""As-of lookups per key: the nearest marker before or after each probe.
 
 Last-touch attribution asks, for every purchase line, for the member's latest
 exposure at or before the scan.  Pairing each line with every exposure in the
@@ -6,108 +6,160 @@ lookback is quadratic per member; a single window per member puts a very
 active member (a shared kiosk cookie) into one task.  This operator does
 neither:
 
-1. Time is cut into fixed wall-clock buckets.  Inside a (key, bucket) cell,
-   markers and probes are unioned and ordered by time; a running
-   ``last(..., ignorenulls)`` carries the latest marker to each probe.
-2. Each cell's latest marker is found with an aggregate (partial aggregation
-   runs before the shuffle).  A second running window over (key) ordered by
-   bucket carries the latest marker of all *earlier* buckets.  It holds at
-   most one row per bucket with activity, so its size is bounded by the time
-   span, not by the data volume.
-3. The answer is the in-cell marker if any, else the carried one.
-
-Markers may repeat.  Among markers with the same time the greatest payload
-wins, so the tie-break is part of the payload's field order.  Optional weights
-give running counts of markers at or before each probe.
+1. Time is cut into fixed wall-clock buckets.  Markers and probes are unioned
+   and shuffled once, by (key, bucket).  Inside a cell a running
+   ``last(..., ignorenulls)`` over time order carries the nearest marker to
+   each probe, and whole-cell window aggregates give each cell's latest and
+   earliest marker and its marker count on the same partitioning.
+2. The cells (one row per (key, bucket) with activity) are carried across
+   buckets with a running window per key.  That window holds one row per
+   active bucket, so its size is bounded by the time span, not by the data.
+3. A probe's answer is the in-cell marker if any, else the carried one.
+
+Several lookups (each a probe time column, a direction and whether equal
+times count) run in the same pass.  Among markers at the same instant the
+greatest payload is the latest, so tie-breaks are the payload's field order.
+Optional weights give running counts of markers on the probe's side.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.functions import bucket_index
+from adtrail.session import materialize
 
 DEFAULT_BUCKET_MINUTES = 60
 
 
-def asof_scan(markers: DataFrame, probes: DataFrame, *, key: str, marker_time: str,
-              payload: list[str], probe_time: str, probe_columns: list[str],
-              weight: Column | None = None, inclusive: bool = True,
-              direction: str = "backward",
-              bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
-    """Attach to each probe the nearest marker of the same key.
-
-    ``direction='backward'``: the latest marker with time <= probe time
-    (``<`` when not ``inclusive``).  ``'forward'``: the earliest marker with
-    time >= probe time (``>`` when not inclusive).  Result columns:
-    ``probe_columns`` plus ``marker`` (struct of ``t`` and ``payload``, NULL if
-    none) and, when ``weight`` is given (backward only), ``marker_weight``:
-    summed weights of markers on the probe's side of its time.
-    Probes with a NULL key or time are left out.
+@dataclass(frozen=True)
+class Lookup:
+    """One lookup per probe: the time column, the direction and tie handling.
+
+    ``backward``: the latest marker at or before the time (strictly before
+    when not ``inclusive``).  ``forward``: the earliest marker at or after it
+    (strictly after when not inclusive).
+    """
+
+    name: str
+    time: str
+    direction: str = "backward"
+    inclusive: bool = True
+
+    def __post_init__(self):
+        if self.direction not in ("backward", "forward"):
+            raise ValueError("direction must be 'backward' or 'forward'")
+
+
+def asof_lookups(markers: DataFrame, probes: DataFrame, *, key: str, marker_time: str,
+                 payload: list[str], probe_columns: list[str], lookups: list[Lookup],
+                 weight: Column | None = None,
+                 bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+    """One row per probe and lookup: ``probe_columns``, ``lookup`` (its name),
+    ``marker`` (struct of ``t`` and ``payload``, NULL if none) and, with
+    ``weight``, ``marker_weight``: summed weights of markers on the probe's
+    side (backward lookups; 0 for forward ones).
+
+    Probes whose key or lookup time is NULL are left out.
     """
-    if direction not in ("backward", "forward"):
-        raise ValueError("direction must be 'backward' or 'forward'")
-    backward = direction == "backward"
-    if weight is not None and not backward:
-        raise ValueError("weights are only supported backward")
     use_weight = weight is not None
+    has_back = any(lk.direction == "backward" for lk in lookups)
+    has_fwd = any(lk.direction == "forward" for lk in lookups)
 
+    marker_struct = F.struct(F.col(marker_time).alias("t"), *[F.col(c) for c in payload])
     m = markers.where(F.col(key).isNotNull() & F.col(marker_time).isNotNull()).select(
-        F.col(key).alias("_k"),
-        F.col(marker_time).alias("_t"),
-        F.struct(F.col(marker_time).alias("t"), *[F.col(c) for c in payload]).alias("_m"),
+        F.col(key).alias("_k"), F.col(marker_time).alias("_t"), marker_struct.alias("_m"),
         (weight if use_weight else F.lit(0)).cast("long").alias("_w"))
-    m = m.withColumn("_b", bucket_index("_t", bucket_minutes))
-
-    p = probes.select(F.col(key).alias("_k"), F.col(probe_time).alias("_t"),
-                      F.struct(*[F.col(c) for c in probe_columns]).alias("_p"))
-    p = p.withColumn("_b", bucket_index("_t", bucket_minutes))
-
-    # Side decides ties at equal time: inclusive lookups see markers at the
-    # probe's instant, so markers sort before the probe (backward) or after it
-    # (forward, where the scan runs in descending time).
-    probe_side = 1 if inclusive else 0
-    marker_side = 1 - probe_side
-    cell = (m.select("_k", "_b", "_t", F.lit(marker_side).alias("_s"), "_m", "_w",
-                     F.lit(None).cast(p.schema["_p"].dataType).alias("_p"))
-             .unionByName(p.where(F.col("_k").isNotNull() & F.col("_t").isNotNull())
-                          .select("_k", "_b", "_t", F.lit(probe_side).alias("_s"),
-                                  F.lit(None).cast(m.schema["_m"].dataType).alias("_m"),
-                                  F.lit(0).cast("long").alias("_w"), "_p")))
-    time_order = F.col("_t").asc() if backward else F.col("_t").desc()
-    # The payload breaks ties among markers at one instant: the greatest last
-    # (backward) or the least last (forward).
-    tie = F.col("_m").asc_nulls_first() if backward else F.col("_m").desc_nulls_first()
-    running = (Window.partitionBy("_k", "_b").orderBy(time_order, F.col("_s").asc(), tie)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    in_cell = cell.select("_k", "_b", "_s", "_p",
-                          F.last("_m", ignorenulls=True).over(running).alias("_near"),
-                          *([F.sum("_w").over(running).alias("_cw")] if use_weight else [])
-                          ).where(F.col("_s") == probe_side).drop("_s")
-
-    # Latest (or earliest) marker of each cell, then carried over earlier cells.
-    best = F.max("_m") if backward else F.min("_m")
-    per_cell = m.groupBy("_k", "_b").agg(best.alias("_cm"), F.sum("_w").alias("_cwb"))
-    probe_cells = p.where(F.col("_k").isNotNull() & F.col("_t").isNotNull()) \
-                   .select("_k", "_b").distinct()
-    # Probe cells sort before the marker summary of their own bucket, so only
-    # strictly earlier (backward) or later (forward) buckets are carried.
-    timeline = (per_cell.select("_k", "_b", F.lit(1).alias("_s"), "_cm", "_cwb")
-                .unionByName(probe_cells.select("_k", "_b", F.lit(0).alias("_s"),
-                                                F.lit(None).cast(per_cell.schema["_cm"].dataType).alias("_cm"),
-                                                F.lit(0).cast("long").alias("_cwb"))))
-    bucket_order = F.col("_b").asc() if backward else F.col("_b").desc()
-    across = (Window.partitionBy("_k").orderBy(bucket_order, F.col("_s").asc())
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = timeline.select("_k", "_b", "_s",
-                              F.last("_cm", ignorenulls=True).over(across).alias("_prev"),
-                              *([F.sum("_cwb").over(across).alias("_pw")] if use_weight else [])
-                              ).where(F.col("_s") == 0).drop("_s")
-
-    joined = in_cell.join(carried, ["_k", "_b"], "left")
+    m_type = m.schema["_m"].dataType
+
+    # One probe row per lookup.  Side orders equal times: markers are 0,
+    # inclusive probes +1 (after them), exclusive probes -1 (before them).
+    specs = [F.struct(F.lit(i).alias("l"), F.col(lk.time).alias("t"),
+                      F.lit(1 if lk.inclusive else -1).alias("s"))
+             for i, lk in enumerate(lookups)]
+    p = probes.select(F.col(key).alias("_k"), F.struct(*[F.col(c) for c in probe_columns]).alias("_p"),
+                      F.explode(F.array(*specs)).alias("_q"))
+    p = p.select("_k", "_p", F.col("_q.l").alias("_l"), F.col("_q.t").alias("_t"),
+                 F.col("_q.s").alias("_s")).where(F.col("_k").isNotNull() & F.col("_t").isNotNull())
+    p_type = p.schema["_p"].dataType
+
+    cell = (m.select("_k", "_t", F.lit(0).alias("_s"), F.lit(None).cast("int").alias("_l"), "_m",
+                     "_w", F.lit(None).cast(p_type).alias("_p"))
+            .unionByName(p.select("_k", "_t", "_s", "_l", F.lit(None).cast(m_type).alias("_m"),
+                                  F.lit(0).cast("long").alias("_w"), "_p"))
+            .withColumn("_b", bucket_index("_t", bucket_minutes)))
+
+    whole = Window.partitionBy("_k", "_b")
+    cols = [F.col(c) for c in ("_k", "_b", "_s", "_l", "_p")]
+    if has_back:
+        back = whole.orderBy(F.col("_t").asc(), F.col("_s").asc(), F.col("_m").asc_nulls_first()) \
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cols += [F.last("_m", ignorenulls=True).over(back).alias("_near_b"),
+                 F.max("_m").over(whole).alias("_cell_last")]
+        if use_weight:
+            cols += [F.sum("_w").over(back).alias("_run_w"), F.sum("_w").over(whole).alias("_cell_w")]
+    if has_fwd:
+        fwd = whole.orderBy(F.col("_t").desc(), F.col("_s").asc(), F.col("_m").desc_nulls_first()) \
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cols += [F.last("_m", ignorenulls=True).over(fwd).alias("_near_f"),
+                 F.min("_m").over(whole).alias("_cell_first")]
+    # Probes and cell summaries both come from this scan: write it once.
+    scanned = materialize(cell.select(*cols))
+
+    # One row per cell, carried across buckets of the same key.
+    summary = []
+    if has_back:
+        summary.append(F.max("_cell_last").alias("_cell_last"))
+        if use_weight:
+            summary.append(F.max("_cell_w").alias("_cell_w"))
+    if has_fwd:
+        summary.append(F.max("_cell_first").alias("_cell_first"))
+    cells = scanned.groupBy("_k", "_b").agg(*summary)
+    carried_cols = [F.col("_k"), F.col("_b")]
+    earlier = Window.partitionBy("_k").orderBy(F.col("_b").asc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("_k").orderBy(F.col("_b").desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    if has_back:
+        carried_cols.append(F.last("_cell_last", ignorenulls=True).over(earlier).alias("_prev"))
+        if use_weight:
+            carried_cols.append(F.sum("_cell_w").over(earlier).alias("_prev_w"))
+    if has_fwd:
+        carried_cols.append(F.last("_cell_first", ignorenulls=True).over(later).alias("_next"))
+    carried = cells.select(*carried_cols)
+
+    joined = scanned.where(F.col("_s") != 0).join(carried, ["_k", "_b"], "left")
+    names = F.element_at(F.array(*[F.lit(lk.name) for lk in lookups]), F.col("_l") + 1)
+    backward = F.element_at(F.array(*[F.lit(lk.direction == "backward") for lk in lookups]),
+                            F.col("_l") + 1)
+    back_marker = F.coalesce("_near_b", "_prev") if has_back else F.lit(None).cast(m_type)
+    fwd_marker = F.coalesce("_near_f", "_next") if has_fwd else F.lit(None).cast(m_type)
     out = [F.col(f"_p.{c}").alias(c) for c in probe_columns]
-    out.append(F.coalesce(F.col("_near"), F.col("_prev")).alias("marker"))
+    out += [names.alias("lookup"), F.when(backward, back_marker).otherwise(fwd_marker).alias("marker")]
     if use_weight:
-        out.append((F.col("_cw") + F.coalesce(F.col("_pw"), F.lit(0))).alias("marker_weight"))
+        run_w = (F.col("_run_w") + F.coalesce(F.col("_prev_w"), F.lit(0))) if has_back else F.lit(0)
+        out.append(F.when(backward, run_w).otherwise(F.lit(0)).cast("long").alias("marker_weight"))
     return joined.select(*out)
+
+
+def asof_scan(markers: DataFrame, probes: DataFrame, *, key: str, marker_time: str,
+              payload: list[str], probe_time: str, probe_columns: list[str],
+              weight: Column | None = None, inclusive: bool = True,
+              direction: str = "backward",
+              bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+    """A single lookup per probe; see ``asof_lookups``.  Drops the ``lookup`` column."""
+    found = asof_lookups(markers, probes, key=key, marker_time=marker_time, payload=payload,
+                         probe_columns=probe_columns,
+                         lookups=[Lookup("only", probe_time, direction, inclusive)],
+                         weight=weight, bucket_minutes=bucket_minutes)
+    return found.drop("lookup")
+
+
+def pivot_lookups(found: DataFrame, id_columns: list[str], lookups: list[Lookup],
+                  fields: list[str]) -> DataFrame:
+    """Long ``asof_lookups`` output to one row per probe with ``<lookup>_<field>`` columns."""
+    aggs = [F.max(F.when(F.col("lookup") == lk.name, F.col(f))).alias(f"{lk.name}_{f}")
+            for lk in lookups for f in fields]
+    return found.groupBy(*id_columns).agg(*aggs)

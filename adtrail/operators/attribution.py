@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.functions import lookback_start
-from adtrail.operators.asof import DEFAULT_BUCKET_MINUTES, asof_scan
+from adtrail.operators.asof import DEFAULT_BUCKET_MINUTES, Lookup, asof_lookups, asof_scan, \
+    pivot_lookups
 
 LOOKBACK_DAYS = 14
 # Marker payload in tie-break order: the greatest wins among equal times.
@@ -109,38 +110,30 @@ def lookback_touch_counts(purchases: DataFrame, exposures: DataFrame, *,
                           bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
     """Per line: how many exposure rows fall in the lookback, and the first and last.
 
-    Counts are running counts at the scan minus running counts just before
-    the window start, so no line is ever paired with its exposures.
+    One as-of pass answers three lookups per line: the running count and
+    latest exposure at the scan, the running count just before the window
+    start, and the first exposure from the window start.  No line is ever
+    paired with its exposures.
     """
     lines = _eligible_lines(purchases).select(
         "purchase_line_item_id", "member_token", "item_scan_timestamp",
         lookback_start("item_scan_timestamp", lookback_days).alias("window_start"))
-    probe_cols = ["purchase_line_item_id", "member_token", "item_scan_timestamp", "window_start"]
-    upto_scan = asof_scan(exposures, lines, key="member_token", marker_time="exposure_timestamp",
-                          payload=[], probe_time="item_scan_timestamp",
-                          probe_columns=probe_cols, weight=F.lit(1),
-                          bucket_minutes=bucket_minutes)
-    before_start = asof_scan(exposures, lines, key="member_token",
-                             marker_time="exposure_timestamp", payload=[],
-                             probe_time="window_start", probe_columns=["purchase_line_item_id"],
-                             weight=F.lit(1), inclusive=False, bucket_minutes=bucket_minutes)
-    from_start = asof_scan(exposures, lines, key="member_token", marker_time="exposure_timestamp",
-                           payload=[], probe_time="window_start",
-                           probe_columns=["purchase_line_item_id"], direction="forward",
-                           bucket_minutes=bucket_minutes)
-    counted = (upto_scan.select("purchase_line_item_id", "member_token",
-                                F.col("marker.t").alias("latest_exposure_timestamp"),
-                                F.col("marker_weight").alias("_upto"))
-               .join(before_start.select("purchase_line_item_id",
-                                         F.col("marker_weight").alias("_before")),
-                     "purchase_line_item_id")
-               .join(from_start.select("purchase_line_item_id",
-                                       F.col("marker.t").alias("earliest_exposure_timestamp")),
-                     "purchase_line_item_id"))
-    return (counted.withColumn("candidate_touches", F.col("_upto") - F.col("_before"))
-            .where(F.col("candidate_touches") > 0)
+    lookups = [Lookup("upto", "item_scan_timestamp"),
+               Lookup("before", "window_start", inclusive=False),
+               Lookup("first", "window_start", direction="forward")]
+    found = asof_lookups(exposures, lines, key="member_token", marker_time="exposure_timestamp",
+                         payload=[], probe_columns=["purchase_line_item_id", "member_token"],
+                         lookups=lookups, weight=F.lit(1), bucket_minutes=bucket_minutes)
+    found = found.select("purchase_line_item_id", "member_token", "lookup",
+                         F.col("marker.t").alias("t"), "marker_weight")
+    per_line = pivot_lookups(found, ["purchase_line_item_id", "member_token"], lookups,
+                             ["t", "marker_weight"])
+    counted = per_line.withColumn("candidate_touches",
+                                  F.col("upto_marker_weight") - F.col("before_marker_weight"))
+    return (counted.where(F.col("candidate_touches") > 0)
             .select("purchase_line_item_id", "member_token", "candidate_touches",
-                    "latest_exposure_timestamp", "earliest_exposure_timestamp"))
+                    F.col("upto_t").alias("latest_exposure_timestamp"),
+                    F.col("first_t").alias("earliest_exposure_timestamp")))
 
 
 def tied_last_touches(purchases: DataFrame, exposures: DataFrame, *,

@@ -18,9 +18,20 @@ TOKEN_TYPES = ("cookie", "ttd", "device")
 MAP_TOKEN_COLUMN = {"cookie": "cookie_token", "ttd": "ttd_id_token", "device": "device_id_token"}
 IMPRESSION_TOKEN_COLUMN = MAP_TOKEN_COLUMN
 
-# NULL join keys all hash to one partition.  They can never match, so they get
-# a spread-out salt instead; matched rows carry salt 0 on both sides.
-NULL_KEY_SALTS = 256
+# NULL join keys all hash to one partition.  Join keys are therefore prefixed:
+# a real token becomes 'T' + token on both sides, a NULL token on the
+# impression side becomes 'N' + the impression id.  Those keys spread evenly
+# and can never equal a map key, so the left join keeps them unmatched.
+TOKEN_KEY_PREFIX = "T"
+NULL_KEY_PREFIX = "N"
+
+
+def token_join_key(token: Column, spread_by: Column | None = None) -> Column:
+    """Join key for a token column; NULL tokens get a spread, unmatched key."""
+    real = F.concat(F.lit(TOKEN_KEY_PREFIX), token)
+    if spread_by is None:
+        return real
+    return F.when(token.isNull(), F.concat(F.lit(NULL_KEY_PREFIX), spread_by)).otherwise(real)
 
 
 def token_union(cookie_map: DataFrame, ttd_map: DataFrame, device_map: DataFrame) -> DataFrame:
@@ -42,18 +53,11 @@ def identity_map(tokens: DataFrame, member_proxy: DataFrame) -> DataFrame:
     return joined.select("token_identifier", "token_type", "proxy_token", "member_token")
 
 
-def _salt_for(key: Column, spread_by: Column) -> Column:
-    return F.when(key.isNull(), F.pmod(F.xxhash64(spread_by), F.lit(NULL_KEY_SALTS)) + 1) \
-            .otherwise(F.lit(0))
-
-
 def _members_of_type(idmap: DataFrame, token_type: str) -> DataFrame:
     alias = f"_{token_type}"
-    rows = idmap.where(F.col("token_type") == token_type)
-    return rows.select(F.col("token_identifier").alias(f"{alias}_token"),
-                       F.col("member_token").alias(f"{alias}_member"),
-                       # Computed from the row, so it is not folded into a constant.
-                       (F.length("token_type") * 0).alias(f"{alias}_salt"))
+    rows = idmap.where((F.col("token_type") == token_type) & F.col("token_identifier").isNotNull())
+    return rows.select(token_join_key(F.col("token_identifier")).alias(f"{alias}_key"),
+                       F.col("member_token").alias(f"{alias}_member"))
 
 
 def waterfall(impressions: DataFrame, idmap: DataFrame) -> DataFrame:
@@ -65,13 +69,11 @@ def waterfall(impressions: DataFrame, idmap: DataFrame) -> DataFrame:
     out = impressions
     for t in TOKEN_TYPES:
         alias = f"_{t}"
-        token = F.col(IMPRESSION_TOKEN_COLUMN[t])
-        out = out.withColumn(f"{alias}_lsalt", _salt_for(token, F.col("impression_id")))
+        key = token_join_key(F.col(IMPRESSION_TOKEN_COLUMN[t]), F.col("impression_id"))
+        out = out.withColumn(f"{alias}_probe", key)
         m = _members_of_type(idmap, t)
-        cond = (out[IMPRESSION_TOKEN_COLUMN[t]] == m[f"{alias}_token"]) & \
-               (out[f"{alias}_lsalt"] == m[f"{alias}_salt"])
-        out = (out.join(m, cond, "left")
-                  .drop(f"{alias}_lsalt", f"{alias}_salt", f"{alias}_token")
+        out = (out.join(m, out[f"{alias}_probe"] == m[f"{alias}_key"], "left")
+                  .drop(f"{alias}_probe", f"{alias}_key")
                   .withColumnRenamed(f"{alias}_member", f"{t}_member"))
     return out
 

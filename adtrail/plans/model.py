@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from adtrail.operators import attribution, feeds, identity, reporting
 from adtrail.operators.asof import DEFAULT_BUCKET_MINUTES
+from adtrail.session import materialize
 
 
 class Model:
@@ -72,9 +73,10 @@ class Model:
     # -- attribution and reports --------------------------------------------
     @cached_property
     def attributed_conversions(self) -> DataFrame:
-        return attribution.attributed_conversions(
+        """Credited lines, written once: most reports read them in two branches."""
+        return materialize(attribution.attributed_conversions(
             self.silver("purchases"), self.member_exposures, lookback_days=self.lookback_days,
-            bucket_minutes=self.bucket_minutes)
+            bucket_minutes=self.bucket_minutes))
 
     @cached_property
     def unattributed_sales(self) -> DataFrame:

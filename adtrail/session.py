@@ -65,3 +65,23 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="adtrail-checkpoint-")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir() or folder
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and read it back.
+
+    For an intermediate that several branches of one plan consume: Spark
+    cannot share it after each branch prunes different columns, so without
+    this the whole upstream plan runs once per branch.  The reliable
+    checkpoint also cuts the lineage, so a lost executor recomputes from the
+    written files, and it keeps the data's partitioning for later joins.
+    """
+    from pyspark import StorageLevel
+    require_checkpoint_dir(df.sparkSession)
+    # Cached first, so writing the checkpoint reads the blocks instead of
+    # running the plan a second time; the cache is dropped once written.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

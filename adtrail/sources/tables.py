@@ -17,10 +17,24 @@ from adtrail.operators.feeds import FEEDS
 LAYERS = ("raw", "bronze", "silver", "gold")
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the cluster has cores.
+
+    A feed stored as one unsplittable file is otherwise typed, hashed and
+    sorted by a single task.  Large feeds already scan as many splits and are
+    returned unchanged, so this never adds a shuffle at scale.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw_tables(spark: SparkSession, folder: str,
                     names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
     """The raw feeds stored as ``<folder>/<name>.parquet``."""
-    return {n: spark.read.parquet(os.path.join(folder, f"{n}.parquet"))
+    return {n: spread_small_scan(spark.read.parquet(os.path.join(folder, f"{n}.parquet")))
             for n in (names or tuple(FEEDS))}
 
 
