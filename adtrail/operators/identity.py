@@ -43,6 +43,21 @@ def token_union(cookie_map: DataFrame, ttd_map: DataFrame, device_map: DataFrame
     return reduce(DataFrame.unionByName, tagged).distinct()
 
 
+def resolution_map(cookie_map: DataFrame, ttd_map: DataFrame, device_map: DataFrame,
+                   member_proxy: DataFrame) -> DataFrame:
+    """The identity map built without the union's ``distinct``.
+
+    Silver maps hold one row per token, so (token, type, proxy) rows are
+    already distinct and the map equals ``identity_map(token_union(...))``;
+    skipping the distinct saves one aggregation shuffle per token type.
+    """
+    maps = {"cookie": cookie_map, "ttd": ttd_map, "device": device_map}
+    tagged = [m.select(F.col(MAP_TOKEN_COLUMN[t]).alias("token_identifier"),
+                       F.lit(t).alias("token_type"), F.col("proxy_token"))
+              for t, m in maps.items()]
+    return identity_map(reduce(DataFrame.unionByName, tagged), member_proxy)
+
+
 def identity_map(tokens: DataFrame, member_proxy: DataFrame) -> DataFrame:
     """Each token with every bridge row of its proxy; NULL member when there is none.
 

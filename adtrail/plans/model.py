@@ -62,9 +62,17 @@ class Model:
             return self._silver_override["identity_map"]
         return identity.identity_map(self.token_union, self.silver("member_proxy"))
 
+    @cached_property
+    def resolution_map(self) -> DataFrame:
+        """Identity map for the waterfall (stored map if given, else built without distinct)."""
+        if "identity_map" in self._silver_override:
+            return self._silver_override["identity_map"]
+        return identity.resolution_map(self.silver("cookie_proxy"), self.silver("ttd_match"),
+                                       self.silver("device_match"), self.silver("member_proxy"))
+
     @cached_property
     def exposures_with_source(self) -> DataFrame:
-        return identity.exposures_with_source(self.silver("impressions"), self.identity_map)
+        return identity.exposures_with_source(self.silver("impressions"), self.resolution_map)
 
     @cached_property
     def member_exposures(self) -> DataFrame:
