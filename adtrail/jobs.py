@@ -394,3 +394,10 @@ PREVIEW_ORDER = ["ingested_at", "req_time", "cookie_token", "campaignid", "creat
 def preview_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The first five raw impressions in load, time and token order."""
     return profiling.preview_rows(_raw(spark, folder, "impressions"), 5, PREVIEW_ORDER)
+
+
+def attributed_revenue_by_match_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Attributed lines and revenue by the token type that linked the credited member."""
+    m = model(spark, folder)
+    return identity_reports.attributed_revenue_by_match_source(m.attributed_conversions,
+                                                               m.exposures_with_source)

@@ -126,3 +126,31 @@ def token_mapping_conflicts(raw_maps: dict[str, DataFrame],
             F.col("distinct_proxies").cast("long"), F.col("raw_rows").cast("long"),
             "kept_proxy"))
     return reduce(DataFrame.unionByName, rows)
+
+
+def attributed_revenue_by_match_source(attributed: DataFrame,
+                                       exposures_with_source: DataFrame) -> DataFrame:
+    """Attributed lines and revenue by the token type that linked the credited member.
+
+    Shows how much credit rests on cookies versus TTD ids versus device ids.
+    A credited (impression, member) pair can be reached through several
+    waterfall rows; its source is the highest-priority one (cookie, then ttd,
+    then device), so every attributed line counts exactly once.
+    """
+    rank = (F.when(F.col("match_source") == "cookie", 0)
+            .when(F.col("match_source") == "ttd", 1).otherwise(2))
+    best = (exposures_with_source.groupBy("impression_id", "member_token")
+            .agg(F.min(rank).alias("_rank")))
+    names = F.element_at(F.array(*[F.lit(t) for t in TOKEN_TYPES]), F.col("_rank") + 1)
+    lines = attributed.join(best, ["impression_id", "member_token"], "left") \
+        .select(names.alias("match_source"), "member_token", "total_sales_amount")
+    agg = lines.groupBy("match_source").agg(
+        F.count(F.lit(1)).alias("attributed_lines"),
+        F.count_distinct("member_token").alias("attributed_customers"),
+        F.sum("total_sales_amount").cast("decimal(20,2)").alias("attributed_revenue"))
+    full = _all_types(attributed.sparkSession, agg, "match_source")
+    return full.select("match_source",
+                       F.coalesce("attributed_lines", F.lit(0)).cast("long").alias("attributed_lines"),
+                       F.coalesce("attributed_customers", F.lit(0)).cast("long")
+                       .alias("attributed_customers"),
+                       "attributed_revenue")

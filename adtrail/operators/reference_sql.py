@@ -338,3 +338,19 @@ CHECK_NOT_NULL_SQL = "select * from purchases where item_scan_timestamp is null"
 CHECK_UNIQUE_SQL = """
 select cookie_token as unique_field, count(*) as n_records from cookie_proxy
 where cookie_token is not null group by cookie_token having count(*) > 1"""
+
+ATTRIBUTED_REVENUE_BY_MATCH_SOURCE_SQL = _with("attributed_conversions") + """
+, best as (
+  select impression_id, member_token,
+    min(case match_source when 'cookie' then 0 when 'ttd' then 1 else 2 end) as r
+  from exposures_with_source group by impression_id, member_token),
+lines as (
+  select case b.r when 0 then 'cookie' when 1 then 'ttd' else 'device' end as match_source,
+    a.member_token, a.total_sales_amount
+  from attributed_conversions a join best b
+    on a.impression_id = b.impression_id and a.member_token = b.member_token)
+select s.match_source, count(l.member_token) as attributed_lines,
+  count(distinct l.member_token) as attributed_customers, sum(l.total_sales_amount) as attributed_revenue
+from (select unnest(['cookie', 'ttd', 'device']) as match_source) s
+left join lines l on l.match_source = s.match_source group by s.match_source""".replace(
+    "\n, best as", ",\nbest as", 1)

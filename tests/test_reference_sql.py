@@ -45,6 +45,7 @@ CASES = {
     "daily_attributed_revenue": ref.DAILY_ATTRIBUTED_REVENUE_SQL,
     "check_not_null": ref.CHECK_NOT_NULL_SQL,
     "check_unique": ref.CHECK_UNIQUE_SQL,
+    "attributed_revenue_by_match_source": ref.ATTRIBUTED_REVENUE_BY_MATCH_SOURCE_SQL,
 }
 
 
