@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# rsd 0.01 keeps a 5% tolerance above five standard deviations; 0.004 does
-# the same for 2%.
+# rsd 0.01 keeps a 5% tolerance above five standard deviations; 0.005 gives
+# 2^16 registers (an actual rsd of 0.0043), keeping 2% above four.
 REACH_RSD = 0.01
-DAILY_RSD = 0.004
+DAILY_RSD = 0.005
 QUANTILE_ACCURACY = 10_000
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.functions import safe_ratio
-from adtrail.operators.identity import IMPRESSION_TOKEN_COLUMN, MAP_TOKEN_COLUMN, TOKEN_TYPES
+from adtrail.operators.identity import IMPRESSION_TOKEN_COLUMN, MAP_TOKEN_COLUMN, TOKEN_TYPES, \
+    token_join_key
 from adtrail.operators.feeds import lower_columns
 
 
@@ -68,9 +69,11 @@ def unresolved_impressions(silver_impressions: DataFrame, idmap: DataFrame,
     flagged = open_
     for t in TOKEN_TYPES:
         k = known.where(F.col("token_type") == t).select(
-            F.col("token_identifier").alias(f"_{t}_known"))
-        col = IMPRESSION_TOKEN_COLUMN[t]
-        flagged = flagged.join(k, flagged[col] == k[f"_{t}_known"], "left")
+            token_join_key(F.col("token_identifier")).alias(f"_{t}_key"),
+            F.lit(True).alias(f"_{t}_known"))
+        probe = token_join_key(F.col(IMPRESSION_TOKEN_COLUMN[t]), F.col("impression_id"))
+        flagged = flagged.withColumn(f"_{t}_probe", probe)
+        flagged = flagged.join(k, flagged[f"_{t}_probe"] == k[f"_{t}_key"], "left")
     no_token = reduce(lambda a, b: a & b,
                       [F.col(IMPRESSION_TOKEN_COLUMN[t]).isNull() for t in TOKEN_TYPES])
     any_known = reduce(lambda a, b: a | b,

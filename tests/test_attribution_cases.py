@@ -99,3 +99,21 @@ def test_cookie_with_null_member_falls_through(spark):
                                  IMPRESSION_SCHEMA)
     got = sorted(r.member_token for r in identity.member_exposures(imps, idmap).collect())
     assert got == ["m1", "m2"]
+
+
+def test_tied_last_touch_credits_greatest_impression(spark):
+    exposures = spark.createDataFrame(
+        [("ia", T(2024, 1, 5), "c1", "p", "cr", "s", "Web", "m1"),
+         ("ib", T(2024, 1, 5), "c2", "p", "cr", "s", "Web", "m1"),
+         ("ib", T(2024, 1, 5), "c0", "p", "cr", "s", "Web", "m1"),
+         ("ic", T(2024, 1, 4), "c3", "p", "cr", "s", "Web", "m1")],
+        "impression_id string, exposure_timestamp timestamp_ntz, campaign_id string, "
+        "partner_id string, creative_id string, site_name string, platform string, "
+        "member_token string")
+    purchases = spark.createDataFrame([("n1", "T1", T(2024, 1, 6), "sku", Decimal("1.00"), "m1")],
+                                      PURCHASE_SCHEMA)
+    credited = attribution.attributed_conversions(purchases, exposures).first()
+    assert (credited.impression_id, credited.campaign_id) == ("ib", "c2")
+    tied = attribution.tied_last_touches(purchases, exposures).collect()
+    assert [(r.purchase_line_item_id, r.tied_impressions, r.credited_impression_id)
+            for r in tied] == [("n1", 2, "ib")]
