@@ -157,25 +157,25 @@ def unattributed_sales(spark: SparkSession, folder: str) -> DataFrame:
 def lookback_touch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Exposures inside each line's 14-day lookback: count, first and last."""
     m = model(spark, folder)
-    return attribution.lookback_touch_counts(m.silver("purchases"), m.member_exposures)
+    return attribution.lookback_touch_counts(m.silver("purchases"), m.touch_exposures)
 
 
 def tied_last_touches(spark: SparkSession, folder: str) -> DataFrame:
     """Attributed lines whose latest touch time is shared by several impressions."""
     m = model(spark, folder)
-    return attribution.tied_last_touches(m.silver("purchases"), m.member_exposures)
+    return attribution.tied_last_touches(m.silver("purchases"), m.touch_exposures)
 
 
 def stale_exposure_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines whose member was exposed before, but not inside the lookback."""
     m = model(spark, folder)
-    return attribution.stale_exposure_lines(m.silver("purchases"), m.member_exposures)
+    return attribution.stale_exposure_lines(m.silver("purchases"), m.touch_exposures)
 
 
 def lookback_window_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """Attributed lines, customers and revenue for lookbacks of 1 to 28 days."""
     m = model(spark, folder)
-    return attribution.lookback_window_sensitivity(m.silver("purchases"), m.member_exposures)
+    return attribution.lookback_window_sensitivity(m.silver("purchases"), m.touch_exposures)
 
 
 # -- gold reports ----------------------------------------------------------------------

@@ -223,13 +223,29 @@ def silver_from_bronze(bronze_df: DataFrame, spec: FeedSpec) -> DataFrame:
     return kept.select(*spec.silver_columns)
 
 
-def silver(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+def silver(raw: DataFrame, spec: FeedSpec, columns: list[str] | None = None) -> DataFrame:
     """Silver straight from raw: the rank-1 copy of each key.
 
     Equivalent to ``silver_from_bronze(bronze(raw))`` but planned as a top-1
     window, which Spark pre-limits per map task before the shuffle.
+
+    With ``columns``, only those silver columns are returned, and the winner
+    is chosen on the shortest prefix of the occurrence order that covers
+    them.  Rows that tie on that prefix agree on every requested column, so
+    the projection is exactly that of the full silver table, while the
+    columns after the prefix are never read or shuffled.
     """
     t = typed(raw, spec)
+    wanted = list(columns) if columns else spec.silver_columns
     if not spec.rank_column:
-        return t.select(*spec.silver_columns)
-    return keep_first(t, list(spec.group_keys), spec.rank_order(t)).select(*spec.silver_columns)
+        return t.select(*wanted)
+    order = spec.rank_order(t)
+    if columns:
+        keys = set(spec.group_keys)
+        need = [c for c in wanted if c not in keys]
+        last = max((i for i, k in enumerate(order) if k.column in need), default=-1)
+        order = order[:max(last + 1, 1)]
+        missing = [c for c in need if c not in {k.column for k in order}]
+        if missing:
+            raise ValueError(f"not silver columns of {spec.name}: {missing}")
+    return keep_first(t, list(spec.group_keys), order).select(*wanted)

@@ -12,12 +12,18 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adtrail.operators import attribution, feeds, identity, reporting
 from adtrail.operators.asof import DEFAULT_BUCKET_MINUTES
 from adtrail.session import materialize
 
 
+# Silver impression columns last-touch attribution needs.
+TOUCH_IMPRESSION_COLUMNS = ("impression_id", "request_timestamp", "campaign_id", "partner_id",
+                            "creative_id", "cookie_token", "ttd_id_token", "device_id_token")
+
+
 class Model:
     """Bronze, silver and gold tables over a set of raw feeds."""
 
@@ -43,12 +49,16 @@ class Model:
                                               skew_safe=self.skew_safe)
         return self._bronze[name]
 
-    def silver(self, name: str) -> DataFrame:
+    def silver(self, name: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+        """Silver table ``name``; with ``columns``, just those (see ``feeds.silver``)."""
         if name in self._silver_override:
-            return self._silver_override[name]
-        if name not in self._silver:
-            self._silver[name] = feeds.silver(self.raw[name], feeds.FEEDS[name])
-        return self._silver[name]
+            stored = self._silver_override[name]
+            return stored.select(*columns) if columns else stored
+        cache_key = (name, columns)
+        if cache_key not in self._silver:
+            self._silver[cache_key] = feeds.silver(self.raw[name], feeds.FEEDS[name],
+                                                   list(columns) if columns else None)
+        return self._silver[cache_key]
 
     # -- identity --------------------------------------------------------------
     @cached_property
@@ -78,12 +88,26 @@ class Model:
     def member_exposures(self) -> DataFrame:
         return self.exposures_with_source.select(*identity.EXPOSURE_COLUMNS)
 
+    @cached_property
+    def touch_exposures(self) -> DataFrame:
+        """Exposures with just what attribution reads (no site or platform).
+
+        Built from silver impressions projected to those columns, so the long
+        site and source-file texts are never read or shuffled on this path.
+        """
+        imps = self.silver("impressions", TOUCH_IMPRESSION_COLUMNS)
+        wf = identity.waterfall(imps, self.resolution_map)
+        member = F.coalesce("cookie_member", "ttd_member", "device_member")
+        return wf.where(member.isNotNull()).select(
+            "impression_id", F.col("request_timestamp").alias("exposure_timestamp"),
+            "campaign_id", "partner_id", "creative_id", member.alias("member_token"))
+
     # -- attribution and reports --------------------------------------------
     @cached_property
     def attributed_conversions(self) -> DataFrame:
         """Credited lines, written once: most reports read them in two branches."""
         return materialize(attribution.attributed_conversions(
-            self.silver("purchases"), self.member_exposures, lookback_days=self.lookback_days,
+            self.silver("purchases"), self.touch_exposures, lookback_days=self.lookback_days,
             bucket_minutes=self.bucket_minutes))
 
     @cached_property

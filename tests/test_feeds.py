@@ -91,3 +91,13 @@ def test_empty_bronze_gives_null_share(spark):
     row = quality.data_quality_diagnostics(counts).first()
     assert (row.bronze_row_count, row.silver_row_count, row.duplicate_volume_percentage) == (0, 0, None)
     assert counts.where(F.col("source_table") == "cookie_proxy").count() == 1
+
+
+def test_projected_silver_equals_projection_of_full_silver(spark):
+    from tests.conftest import data_folder
+    raw = spark.read.parquet(data_folder("odd") + "/impressions.parquet")
+    cols = ["impression_id", "request_timestamp", "campaign_id", "cookie_token", "ttd_id_token",
+            "device_id_token"]
+    full = feeds.silver(raw, feeds.IMPRESSIONS).select(*cols)
+    part = feeds.silver(raw, feeds.IMPRESSIONS, cols)
+    assert sorted(map(tuple, part.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
