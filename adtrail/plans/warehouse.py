@@ -7,6 +7,8 @@ executor only recomputes from the last stored layer.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,19 @@ from adtrail.operators import feeds, identity, quality, reporting
 from adtrail.operators.feeds import FEEDS, IMPRESSIONS
 from adtrail.operators.ranking import keep_first, number_within_groups
 from adtrail.plans.model import Model
-from adtrail.sources.tables import TableStore, VersionedTable
+from adtrail.sources.tables import TableStore, VersionedTable, list_children
 
 BRONZE_IMPRESSIONS = "bronze_impressions"
+# Stored bronze impressions are partitioned by the calendar date of the load,
+# so the latest load is found from folder names and read from one partition.
+LOAD_PARTITION = "load_date"
+_DATE_FOLDER = re.compile(rf"^{LOAD_PARTITION}=(\d{{4}}-\d{{2}}-\d{{2}})$")
+
+
+def read_bronze_impressions(spark: SparkSession, store: TableStore,
+                            table: str = BRONZE_IMPRESSIONS) -> DataFrame:
+    """Stored bronze impressions without the load-date partition column."""
+    return store.read(spark, "bronze", table).drop(LOAD_PARTITION)
 
 
 # -- incremental impressions -------------------------------------------------
@@ -29,7 +41,14 @@ def stored_high_water_mark(spark: SparkSession, store: TableStore,
     """
     if not store.exists(spark, "bronze", table):
         return None
-    return store.read(spark, "bronze", table).agg(F.max("ingested_at")).first()[0]
+    path = store.path("bronze", table)
+    dates = sorted(m.group(1) for m in
+                   (_DATE_FOLDER.match(n) for n in list_children(spark, path)) if m)
+    stored = spark.read.parquet(path)
+    if dates:
+        # Only the newest load-date folder can hold the maximum.
+        stored = stored.where(F.col(LOAD_PARTITION) == F.lit(dates[-1]).cast("date"))
+    return stored.agg(F.max("ingested_at")).first()[0]
 
 
 def new_impression_rows(spark: SparkSession, raw_impressions: DataFrame, store: TableStore,
@@ -58,7 +77,7 @@ def _stored_ids_near(spark: SparkSession, store: TableStore, table: str,
     which Parquet statistics prune.
     """
     bounds = batch.agg(F.min("request_timestamp"), F.max("request_timestamp")).first()
-    stored = store.read(spark, "bronze", table)
+    stored = read_bronze_impressions(spark, store, table)
     in_range = F.col("request_timestamp").isNull()
     if bounds[0] is not None:
         in_range = in_range | F.col("request_timestamp").between(
@@ -81,7 +100,9 @@ def incremental_impressions_load(spark: SparkSession, raw_impressions: DataFrame
         ranked = ranked.join(_stored_ids_near(spark, store, table, batch), "impression_id",
                              "left_anti").select(*IMPRESSIONS.bronze_columns)
     seen = Observation("appended")
-    store.append(ranked.observe(seen, F.count(F.lit(1)).alias("rows")), "bronze", table)
+    counted = ranked.observe(seen, F.count(F.lit(1)).alias("rows"))
+    store.append(counted.withColumn(LOAD_PARTITION, F.to_date("ingested_at")), "bronze", table,
+                 partition_by=[LOAD_PARTITION])
     return int(seen.get["rows"])
 
 
@@ -103,6 +124,7 @@ def refresh_warehouse(spark: SparkSession, store: TableStore, *, skew_safe: bool
             store.replace(feeds.bronze(raw[name], spec, skew_safe=skew_safe), "bronze",
                           f"bronze_{name}")
     bronze = {n: store.read(spark, "bronze", f"bronze_{n}") for n in FEEDS}
+    bronze["impressions"] = read_bronze_impressions(spark, store)
     for name, spec in FEEDS.items():
         store.replace(feeds.silver_from_bronze(bronze[name], spec), "silver", f"silver_{name}")
     silver = {n: store.read(spark, "silver", f"silver_{n}") for n in FEEDS}

@@ -65,9 +65,13 @@ class TableStore:
         """Overwrite a table with ``df`` (not atomic on plain Parquet)."""
         df.write.mode("overwrite").parquet(self.path(layer, name))
 
-    def append(self, df: DataFrame, layer: str, name: str) -> None:
-        """Add rows to a table without any key check."""
-        df.write.mode("append").parquet(self.path(layer, name))
+    def append(self, df: DataFrame, layer: str, name: str,
+               partition_by: list[str] | None = None) -> None:
+        """Add rows to a table without any key check, optionally into partition folders."""
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path(layer, name))
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
