@@ -11,4 +11,5 @@ from adtrail.functions.expressions import (
     strict_cast,
     surrogate_key,
     wall_clock,
+    wall_clock_literal,
 )

@@ -97,3 +97,14 @@ def bucket_index(ts: str | Column, minutes: int) -> Column:
     """
     since = F.timestamp_diff("MINUTE", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
     return F.floor(since / F.lit(minutes)).cast("long")
+
+
+def wall_clock_literal(value) -> Column:
+    """A timestamp_ntz literal from a naive datetime read back from Spark.
+
+    Goes through text, so neither the driver's local zone nor the session
+    zone shifts it (a bare ``lit(datetime)`` would be zone-aware).
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

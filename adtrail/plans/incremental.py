@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.functions import lookback_start
+from adtrail.functions import lookback_start, wall_clock_literal
 from adtrail.operators import attribution, feeds, identity
 from adtrail.operators.asof import DEFAULT_BUCKET_MINUTES
 from adtrail.operators.feeds import IMPRESSIONS, PURCHASES
@@ -136,7 +136,7 @@ def refresh_attribution(spark: SparkSession, state: AttributionState,
     since = redo.agg(F.min(lookback_start("item_scan_timestamp", lookback_days))).first()[0]
     relevant = exposures.join(members, "member_token", "left_semi")
     if since is not None:
-        relevant = relevant.where(F.col("exposure_timestamp") >= F.lit(since).cast("timestamp_ntz"))
+        relevant = relevant.where(F.col("exposure_timestamp") >= wall_clock_literal(since))
     recomputed = attribution.attributed_conversions(redo, relevant, lookback_days=lookback_days,
                                                     bucket_minutes=bucket_minutes)
     old_attr = previous("attribution")

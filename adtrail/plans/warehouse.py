@@ -12,6 +12,8 @@ import re
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from adtrail.functions import wall_clock_literal
+
 from adtrail.operators import feeds, identity, quality, reporting
 from adtrail.operators.feeds import FEEDS, IMPRESSIONS
 from adtrail.operators.ranking import keep_first, number_within_groups
@@ -58,7 +60,7 @@ def new_impression_rows(spark: SparkSession, raw_impressions: DataFrame, store:
     mark = stored_high_water_mark(spark, store, table)
     if mark is None:
         return typed
-    return typed.where(F.col("ingested_at") > F.lit(mark).cast("timestamp_ntz"))
+    return typed.where(F.col("ingested_at") > wall_clock_literal(mark))
 
 
 def rank_impression_batch(typed: DataFrame, *, skew_safe: bool = True) -> DataFrame:
@@ -81,7 +83,7 @@ def _stored_ids_near(spark: SparkSession, store: TableStore, table: str,
     in_range = F.col("request_timestamp").isNull()
     if bounds[0] is not None:
         in_range = in_range | F.col("request_timestamp").between(
-            F.lit(bounds[0]).cast("timestamp_ntz"), F.lit(bounds[1]).cast("timestamp_ntz"))
+            wall_clock_literal(bounds[0]), wall_clock_literal(bounds[1]))
     return stored.where(in_range).select("impression_id").distinct()
 
 

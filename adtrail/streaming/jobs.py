@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from adtrail.functions import wall_clock_literal
+
 from adtrail.operators import feeds
 from adtrail.operators.feeds import IMPRESSIONS, PURCHASES
 from adtrail.operators.ranking import keep_first, number_within_groups
@@ -112,7 +114,8 @@ def stream_impression_dedup(spark: SparkSession, source: str, target: str, check
             bounds = typed.agg(F.min("request_timestamp"), F.max("request_timestamp")).first()
             near = F.col("request_timestamp").isNull()
             if bounds[0] is not None:
-                near = near | F.col("request_timestamp").between(F.lit(bounds[0]), F.lit(bounds[1]))
+                near = near | F.col("request_timestamp").between(
+                    wall_clock_literal(bounds[0]), wall_clock_literal(bounds[1]))
             stored_keys = stored.where(near).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
             cond = None
             for k in keys:

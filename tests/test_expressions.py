@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtrail.functions import flag_to_int, money_or_zero, safe_ratio, strict_cast, surrogate_key, \
-    wall_clock
+    wall_clock, wall_clock_literal
 
 
 def test_surrogate_key_writes_null_marker(spark):
@@ -51,3 +51,14 @@ def test_safe_ratio_rounds_half_away_and_handles_zero(spark):
     df2 = spark.createDataFrame([(1, 3)], "n long, d long")
     assert df2.select(safe_ratio("n", "d", 2, factor=100)).first()[0] == Decimal("33.33")
     assert df2.select(F.lit(1)).count() == 1
+
+
+def test_wall_clock_literal_is_zone_free(spark):
+    value = dt.datetime(2026, 3, 29, 2, 30, 0, 123456)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Australia/Sydney")
+        got = spark.range(1).select(wall_clock_literal(value).alias("t")).first().t
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == value
