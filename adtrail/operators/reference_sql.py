@@ -354,3 +354,264 @@ select s.match_source, count(l.member_token) as attributed_lines,
 from (select unnest(['cookie', 'ttd', 'device']) as match_source) s
 left join lines l on l.match_source = s.match_source group by s.match_source""".replace(
     "\n, best as", ",\nbest as", 1)
+
+
+def _then(sql: str) -> str:
+    """Extra CTEs after a ``_with`` clause: turn a leading ', name as' into a proper list."""
+    return sql.replace("\n, ", ",\n", 1)
+
+
+TOP_CAMPAIGNS_BY_ATTRIBUTED_REVENUE_SQL = _with("attributed_conversions") + """
+select cast(row_number() over (order by attributed_revenue desc, campaign_id) as int) as revenue_rank,
+  campaign_id, attributed_revenue, attributed_lines from (
+  select campaign_id, coalesce(sum(total_sales_amount), 0) as attributed_revenue,
+    count(*) as attributed_lines
+  from attributed_conversions where campaign_id is not null group by campaign_id) x
+qualify revenue_rank <= 10"""
+
+TOP_PRODUCTS_BY_ATTRIBUTED_REVENUE_SQL = _with("attributed_conversions") + """
+select cast(row_number() over (order by attributed_revenue desc, product_token) as int) as revenue_rank,
+  product_token, attributed_revenue, attributed_lines, credited_campaigns from (
+  select product_token, coalesce(sum(total_sales_amount), 0) as attributed_revenue,
+    count(*) as attributed_lines, count(distinct campaign_id) as credited_campaigns
+  from attributed_conversions where product_token is not null group by product_token) x
+qualify revenue_rank <= 20"""
+
+
+def _cohort_split_sql(dim_sql: str, dim_name: str) -> str:
+    return _then(_with("attributed_conversions") + f"""
+, tagged as (
+  select {dim_sql} as {dim_name}, p.transaction_token, p.total_sales_amount, p.member_token,
+    case when a.purchase_line_item_id is not null then 'Exposed Cohort'
+         else 'Non-Exposed Cohort' end as consumer_segment
+  from silver_purchases p left join attributed_conversions a
+    on p.purchase_line_item_id = a.purchase_line_item_id),
+grid as (
+  select d.{dim_name}, s.consumer_segment
+  from (select distinct {dim_name} from tagged) d,
+       (select unnest(['Exposed Cohort', 'Non-Exposed Cohort']) as consumer_segment) s),
+figures as (
+  select g.{dim_name}, g.consumer_segment, count(distinct t.member_token) as total_customers,
+    count(distinct t.transaction_token) as total_orders, sum(t.total_sales_amount) as total_revenue
+  from grid g left join tagged t on g.{dim_name} is not distinct from t.{dim_name}
+    and g.consumer_segment = t.consumer_segment
+  group by g.{dim_name}, g.consumer_segment)
+select {dim_name}, consumer_segment, total_customers, total_orders, total_revenue,
+  {_ratio('cast(total_revenue * 100 as hugeint)', 'total_orders', 2)} as average_order_value,
+  {_ratio('total_orders * 1000', 'total_customers', 3)} as purchase_frequency,
+  {_ratio('cast(total_revenue * 100 as hugeint)', 'total_customers', 2)} as revenue_per_customer
+from figures""")
+
+
+COHORT_SUMMARY_BY_CHANNEL_SQL = _cohort_split_sql("upper(trim(p.channel_type, ' '))", "channel")
+COHORT_SUMMARY_BY_MONTH_SQL = _cohort_split_sql(
+    "cast(date_trunc('month', p.item_scan_timestamp) as date)", "scan_month")
+
+MEMBER_PURCHASE_SUMMARY_SQL = _then(_with("attributed_conversions") + """
+, seen as (select member_token, count(distinct impression_id) as exposures
+           from member_exposures group by member_token)
+select p.member_token, count(distinct p.transaction_token) as orders, count(*) as lines,
+  sum(p.total_sales_amount) as revenue, count(a.purchase_line_item_id) as attributed_lines,
+  sum(a.total_sales_amount) as attributed_revenue, coalesce(max(s.exposures), 0) as exposures,
+  min(p.item_scan_timestamp) as first_scan, max(p.item_scan_timestamp) as last_scan
+from silver_purchases p
+left join attributed_conversions a on p.purchase_line_item_id = a.purchase_line_item_id
+left join seen s on p.member_token = s.member_token
+where p.member_token is not null group by p.member_token""")
+
+EXPOSURE_FREQUENCY_CONVERSION_SQL = _then(_with("attributed_conversions") + f"""
+, seen as (
+  select e.member_token, count(distinct e.impression_id) as n,
+    max(case when c.member_token is not null then 1 else 0 end) as conv
+  from member_exposures e
+  left join (select distinct member_token from attributed_conversions) c
+    on e.member_token = c.member_token
+  group by e.member_token),
+bucketed as (
+  select case when n = 1 then '1' when n <= 3 then '2-3' when n <= 7 then '4-7'
+              when n <= 15 then '8-15' else '16+' end as frequency_bucket, conv from seen),
+counts as (
+  select b.frequency_bucket, count(x.conv) as members, coalesce(sum(x.conv), 0) as converting_members
+  from (select unnest(['1', '2-3', '4-7', '8-15', '16+']) as frequency_bucket) b
+  left join bucketed x on x.frequency_bucket = b.frequency_bucket group by b.frequency_bucket)
+select frequency_bucket, members, cast(converting_members as bigint) as converting_members,
+  {_ratio('converting_members * 10000', 'members', 4)} as conversion_rate
+from counts""")
+
+ORPHAN_IDENTITY_TOKENS_SQL = _then(_with("silver_device_match") + f"""
+, maps as (
+  select 'cookie' as token_type, cookie_token as tok from silver_cookie_proxy
+  union select 'ttd', ttd_id_token from silver_ttd_match
+  union select 'device', device_id_token from silver_device_match),
+seen as (
+  select 'cookie' as token_type, cookie_token as tok from silver_impressions
+  union select 'ttd', ttd_id_token from silver_impressions
+  union select 'device', device_id_token from silver_impressions),
+counts as (
+  select m.token_type, count(*) as map_tokens, count(s.tok) as seen_tokens
+  from maps m left join seen s on m.token_type = s.token_type and m.tok = s.tok
+  where m.tok is not null group by m.token_type)
+select t.token_type, coalesce(map_tokens, 0) as map_tokens, coalesce(seen_tokens, 0) as seen_tokens,
+  coalesce(map_tokens, 0) - coalesce(seen_tokens, 0) as unseen_tokens,
+  {_ratio('(map_tokens - seen_tokens) * 10000', 'map_tokens', 4)} as unseen_share
+from (select unnest(['cookie', 'ttd', 'device']) as token_type) t
+left join counts c on c.token_type = t.token_type""")
+
+TOKEN_MAPPING_CONFLICTS_SQL = _then(_with("silver_device_match") + """
+, raw as (
+  select 'cookie' as token_type, cookie_token as tok, proxy_token from cookie_proxy
+  union all select 'ttd', ttd_id_token, proxy_token from ttd_match
+  union all select 'device', device_id_token, proxy_token from device_match),
+kept as (
+  select 'cookie' as token_type, cookie_token as tok, proxy_token from silver_cookie_proxy
+  union all select 'ttd', ttd_id_token, proxy_token from silver_ttd_match
+  union all select 'device', device_id_token, proxy_token from silver_device_match)
+select r.token_type, r.tok as token_identifier, count(distinct r.proxy_token) as distinct_proxies,
+  count(*) as raw_rows, max(k.proxy_token) as kept_proxy
+from raw r left join kept k on r.token_type = k.token_type and r.tok = k.tok
+where r.tok is not null group by r.token_type, r.tok having count(distinct r.proxy_token) > 1""")
+
+CROSS_DEVICE_REACH_SQL = _then(_with("exposures_with_source") + """
+, sets as (
+  select member_token, concat_ws('+',
+    case when bool_or(match_source = 'cookie') then 'cookie' end,
+    case when bool_or(match_source = 'ttd') then 'ttd' end,
+    case when bool_or(match_source = 'device') then 'device' end) as source_set
+  from exposures_with_source group by member_token)
+select s.source_set, count(distinct s.member_token) as members,
+  count(distinct e.impression_id) as impressions
+from sets s join exposures_with_source e on s.member_token = e.member_token
+group by s.source_set""")
+
+UNRESOLVED_IMPRESSIONS_SQL = _then(_with("member_exposures") + """
+, open as (
+  select * from silver_impressions
+  where impression_id not in (select impression_id from member_exposures)),
+reasons as (
+  select impression_id,
+    case when cookie_token is null and ttd_id_token is null and device_id_token is null
+           then 'no_token'
+         when not exists (select 1 from identity_map m where m.token_type = 'cookie'
+                            and m.token_identifier = o.cookie_token)
+          and not exists (select 1 from identity_map m where m.token_type = 'ttd'
+                            and m.token_identifier = o.ttd_id_token)
+          and not exists (select 1 from identity_map m where m.token_type = 'device'
+                            and m.token_identifier = o.device_id_token)
+           then 'unknown_token'
+         else 'no_member' end as reason
+  from open o)
+select r.reason, count(x.impression_id) as impressions
+from (select unnest(['no_token', 'unknown_token', 'no_member']) as reason) r
+left join reasons x on x.reason = r.reason group by r.reason""")
+
+FLAG_VALUE_AUDIT_SQL = """
+with flags as (
+  select 'has_cookie' as flag_column, has_cookie as raw_value, cookie_token is not null as present
+  from impressions
+  union all select 'has_ttd_id', has_ttd_id, ttd_id_token is not null from impressions
+  union all select 'has_device_id', has_device_id, device_id_token is not null from impressions)
+select flag_column, raw_value, case when raw_value = '1' then 1 else 0 end as typed_value,
+  count(*) as row_count, count(*) filter (where present) as token_present_rows
+from flags group by flag_column, raw_value"""
+
+PURCHASE_AMOUNT_AUDIT_SQL = f"""
+with amounts as (
+  select 'total_discount_amount' as amount_column, total_discount_amount as raw from purchases
+  union all select 'total_markdown_amount', total_markdown_amount from purchases),
+typed as (
+  select amount_column,
+    case when raw is null then 'null' when raw = 'NaN' then 'nan' when raw = '' then 'empty'
+         else 'number' end as outcome, {_money('raw')} as v
+  from amounts),
+grid as (
+  select c.amount_column, o.outcome
+  from (select unnest(['total_discount_amount', 'total_markdown_amount']) as amount_column) c,
+       (select unnest(['null', 'nan', 'empty', 'number']) as outcome) o)
+select g.amount_column, g.outcome, count(t.outcome) as row_count,
+  case when g.outcome = 'null' then null else coalesce(sum(t.v), 0) end as typed_sum
+from grid g left join typed t on g.amount_column = t.amount_column and g.outcome = t.outcome
+group by g.amount_column, g.outcome"""
+
+PURCHASE_LINE_KEY_CONFLICTS_SQL = _then(_with("bronze_purchases") + """
+, texts as (
+  select transaction_token, cast(line_item_number as int) as line_item_number,
+    count(distinct coalesce(line_item_number, chr(0))) as raw_texts
+  from purchases group by 1, 2),
+lines as (
+  select transaction_token, line_item_number, count(distinct purchase_line_item_id) as distinct_ids,
+    count(*) as raw_rows,
+    max(purchase_line_item_id) filter (where purchase_occurrence_rank = 1) as kept_id
+  from bronze_purchases group by transaction_token, line_item_number
+  having count(distinct purchase_line_item_id) > 1)
+select l.transaction_token, l.line_item_number, t.raw_texts, l.distinct_ids, l.raw_rows, l.kept_id
+from lines l join texts t on l.transaction_token is not distinct from t.transaction_token
+  and l.line_item_number is not distinct from t.line_item_number""")
+
+RESCANNED_PURCHASE_LINES_SQL = _with("bronze_purchases") + """
+select transaction_token, line_item_number, count(*) as raw_rows,
+  count(distinct item_scan_timestamp) as distinct_scans,
+  bool_or(item_scan_timestamp is null) as has_null_scan,
+  min(item_scan_timestamp) as first_scan, max(item_scan_timestamp) as last_scan,
+  count(distinct coalesce(cast(total_sales_amount as varchar), chr(0))) > 1 as amount_changed,
+  max(total_sales_amount) filter (where purchase_occurrence_rank = 1) as kept_amount
+from bronze_purchases group by transaction_token, line_item_number having count(*) > 1"""
+
+FEED_FRESHNESS_SQL = "\nunion all\n".join(
+    f"""select '{feed}' as feed, count(*) as row_count, count(distinct ingested_at) as loads,
+  max({_ts('ingested_at')}) as latest_load,
+  {f'max({_ts(event)})' if event else 'cast(null as timestamp)'} as latest_event
+from {feed}"""
+    for feed, event in (("impressions", "req_time"), ("cookie_proxy", "last_seen_req_time"),
+                        ("ttd_match", None), ("device_match", None), ("member_proxy", None),
+                        ("purchases", "item_scan_timestamp")))
+
+LATE_IMPRESSION_ARRIVALS_SQL = _with("typed_impressions") + """
+select ingested_at, count(*) as rows,
+  count(*) filter (where request_timestamp < ingested_at - interval 48 hour) as late_rows,
+  min(request_timestamp) as min_request_timestamp, max(request_timestamp) as max_request_timestamp
+from typed_impressions group by ingested_at"""
+
+IMPRESSION_RELOAD_COPIES_SQL = _then(_with("typed_impressions") + """
+, per_load as (
+  select file_source_name, ingested_at, count(*) as n from typed_impressions
+  group by file_source_name, ingested_at)
+select file_source_name, count(*) as loads, min(ingested_at) as first_load,
+  max(ingested_at) as last_load, arg_min(n, ingested_at) as first_load_rows,
+  sum(n) - arg_min(n, ingested_at) as repeated_rows
+from per_load group by file_source_name having count(*) > 1""")
+
+RUN_DATA_TESTS_SQL = _with("silver_purchases") + "\nunion all\n".join(
+    f"""select '{table}' as table_name, '{column}' as column_name, '{test}' as test,
+  {('(select count(*) from ' + table + ' where ' + column + ' is null)') if test == 'not_null' else
+   ('(select count(*) from (select ' + column + ' from ' + table + ' where ' + column +
+    ' is not null group by ' + column + ' having count(*) > 1) d)')} as failures,
+  case when {('(select count(*) from ' + table + ' where ' + column + ' is null)') if test == 'not_null' else
+   ('(select count(*) from (select ' + column + ' from ' + table + ' where ' + column +
+    ' is not null group by ' + column + ' having count(*) > 1) d)')} = 0 then 'pass' else 'warn' end as status"""
+    for table, column, tests in (
+        ("bronze_impressions", "impression_id", ("not_null",)),
+        ("bronze_cookie_proxy", "cookie_token", ("not_null", "unique")),
+        ("bronze_ttd_match", "ttd_id_token", ("not_null", "unique")),
+        ("bronze_device_match", "device_id_token", ("not_null", "unique")),
+        ("bronze_member_proxy", "member_proxy_id", ("not_null", "unique")),
+        ("bronze_purchases", "purchase_line_item_id", ("not_null", "unique")),
+        ("silver_cookie_proxy", "cookie_token", ("not_null", "unique")),
+        ("silver_ttd_match", "ttd_id_token", ("not_null", "unique")),
+        ("silver_device_match", "device_id_token", ("not_null", "unique")),
+        ("silver_purchases", "purchase_line_item_id", ("not_null", "unique")))
+    for test in tests)
+
+IMPRESSION_COLUMNS = ("req_time", "campaignid", "partnerid", "creative", "sitename", "platform",
+                      "sourcefile", "adgroupid", "devicetype", "cookie_token", "ttd_id_token",
+                      "device_id_token", "has_cookie", "has_ttd_id", "has_device_id",
+                      "ingested_at", "file_source_name")
+
+PROFILE_COLUMN_NULLS_SQL = "\nunion all\n".join(
+    f"select '{c}' as column_name, bool_or({c} is null) as has_nulls from impressions"
+    for c in IMPRESSION_COLUMNS)
+
+COLUMN_PROFILE_STATS_SQL = "\nunion all\n".join(
+    f"""select '{c}' as column_name, count(*) - count({c}) as null_count, count({c}) as non_null_count,
+  count(distinct {c}) as distinct_count, cast(min(length({c})) as int) as min_length,
+  cast(max(length({c})) as int) as max_length, count(*) filter (where {c} = '') as empty_count
+from impressions""" for c in IMPRESSION_COLUMNS)

@@ -46,6 +46,26 @@ CASES = {
     "check_not_null": ref.CHECK_NOT_NULL_SQL,
     "check_unique": ref.CHECK_UNIQUE_SQL,
     "attributed_revenue_by_match_source": ref.ATTRIBUTED_REVENUE_BY_MATCH_SOURCE_SQL,
+    "top_campaigns_by_attributed_revenue": ref.TOP_CAMPAIGNS_BY_ATTRIBUTED_REVENUE_SQL,
+    "top_products_by_attributed_revenue": ref.TOP_PRODUCTS_BY_ATTRIBUTED_REVENUE_SQL,
+    "cohort_summary_by_channel": ref.COHORT_SUMMARY_BY_CHANNEL_SQL,
+    "cohort_summary_by_month": ref.COHORT_SUMMARY_BY_MONTH_SQL,
+    "member_purchase_summary": ref.MEMBER_PURCHASE_SUMMARY_SQL,
+    "exposure_frequency_conversion": ref.EXPOSURE_FREQUENCY_CONVERSION_SQL,
+    "orphan_identity_tokens": ref.ORPHAN_IDENTITY_TOKENS_SQL,
+    "token_mapping_conflicts": ref.TOKEN_MAPPING_CONFLICTS_SQL,
+    "cross_device_reach": ref.CROSS_DEVICE_REACH_SQL,
+    "unresolved_impressions": ref.UNRESOLVED_IMPRESSIONS_SQL,
+    "flag_value_audit": ref.FLAG_VALUE_AUDIT_SQL,
+    "purchase_amount_audit": ref.PURCHASE_AMOUNT_AUDIT_SQL,
+    "purchase_line_key_conflicts": ref.PURCHASE_LINE_KEY_CONFLICTS_SQL,
+    "rescanned_purchase_lines": ref.RESCANNED_PURCHASE_LINES_SQL,
+    "feed_freshness": ref.FEED_FRESHNESS_SQL,
+    "late_impression_arrivals": ref.LATE_IMPRESSION_ARRIVALS_SQL,
+    "impression_reload_copies": ref.IMPRESSION_RELOAD_COPIES_SQL,
+    "run_data_tests": ref.RUN_DATA_TESTS_SQL,
+    "profile_column_nulls": ref.PROFILE_COLUMN_NULLS_SQL,
+    "column_profile_stats": ref.COLUMN_PROFILE_STATS_SQL,
 }
 
 
