@@ -615,3 +615,19 @@ COLUMN_PROFILE_STATS_SQL = "\nunion all\n".join(
   count(distinct {c}) as distinct_count, cast(min(length({c})) as int) as min_length,
   cast(max(length({c})) as int) as max_length, count(*) filter (where {c} = '') as empty_count
 from impressions""" for c in IMPRESSION_COLUMNS)
+
+PURCHASE_COLUMNS = ("transaction_date", "item_scan_timestamp", "transaction_token",
+                    "line_item_number", "store_id", "channel_type", "product_token",
+                    "total_basket_quantity", "total_sales_amount", "total_discount_amount",
+                    "total_markdown_amount", "member_token", "ingested_at", "file_source_name")
+
+PROFILE_COLUMN_TYPES_SQL = "\nunion all\n".join(
+    f"""select '{c}' as column_name, case
+  when count({c}) = 0 then 'string'
+  when count(*) filter (where regexp_full_match({c}, '[+-]?[0-9]+')
+                          and try_cast({c} as bigint) is not null) = count({c}) then 'bigint'
+  when count(*) filter (where regexp_full_match({c},
+         '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')) = count({c}) then 'double'
+  when count(*) filter (where lower({c}) in ('true', 'false')) = count({c}) then 'boolean'
+  else 'string' end as inferred_type
+from purchases""" for c in PURCHASE_COLUMNS)

@@ -85,3 +85,42 @@ def test_attribution_ignores_input_partitioning(spark):
     a = Model(raw, bucket_minutes=60).attributed_conversions
     b = Model(shuffled, bucket_minutes=360).attributed_conversions
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+def test_identity_components_match_union_find(spark):
+    folder = data_folder("odd")
+    got = {r.node_key: (r.component_key, r.component_size)
+           for r in jobs.identity_components(spark, folder).collect()}
+    m = Model(read_raw_tables(spark, folder))
+    links = []
+    for kind, name, col in (("cookie", "cookie_proxy", "cookie_token"),
+                            ("ttd", "ttd_match", "ttd_id_token"),
+                            ("device", "device_match", "device_id_token")):
+        for r in m.silver(name).collect():
+            if r[col] is not None and r.proxy_token is not None:
+                links.append((f"{kind}:{r[col]}", f"proxy:{r.proxy_token}"))
+    for r in m.silver("member_proxy").collect():
+        if r.proxy_token is not None and r.member_token is not None:
+            links.append((f"proxy:{r.proxy_token}", f"member:{r.member_token}"))
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in links:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for node in parent:
+        groups.setdefault(find(node), []).append(node)
+    expected = {}
+    for members in groups.values():
+        least = min(members)
+        for node in members:
+            expected[node] = (least, len(members))
+    assert got == expected

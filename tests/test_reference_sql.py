@@ -66,6 +66,7 @@ CASES = {
     "run_data_tests": ref.RUN_DATA_TESTS_SQL,
     "profile_column_nulls": ref.PROFILE_COLUMN_NULLS_SQL,
     "column_profile_stats": ref.COLUMN_PROFILE_STATS_SQL,
+    "profile_column_types": ref.PROFILE_COLUMN_TYPES_SQL,
 }
 
 
