@@ -8,8 +8,6 @@ with a cross join.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -282,7 +280,3 @@ def member_exposure_recency(exposures: DataFrame) -> DataFrame:
         F.min("exposure_timestamp").alias("first_exposure"),
         F.max("exposure_timestamp").alias("last_exposure"))
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """UNION ALL by column name."""
-    return reduce(DataFrame.unionByName, frames)
