@@ -69,14 +69,14 @@ def keep_first(df: DataFrame, keys: list[str], order: list[OrderKey]) -> DataFra
 
 def find_hot_keys(df: DataFrame, keys: list[str], *, share: float = 0.01,
                   min_rows: int = 2_000_000, sample_rows: int = 1_000_000,
-                  seed: int = 17) -> list[tuple]:
+                  seed: int = 17, known_rows: int | None = None) -> list[tuple]:
     """Keys that hold at least ``share`` of the rows, estimated from a sample.
 
     At most ``1 / share`` keys can qualify, so the collected list has a fixed
     bound.  Tables too small for any key to reach ``min_rows`` are skipped
-    after a row count.
+    after a row count (``known_rows`` when the caller already has it).
     """
-    total = df.count()
+    total = df.count() if known_rows is None else known_rows
     if total == 0 or total * share < min_rows:
         return []
     fraction = min(1.0, sample_rows / total)
@@ -119,7 +119,7 @@ def _number_by_global_sort(df: DataFrame, keys: list[str], order: list[OrderKey]
 
 def number_within_groups(df: DataFrame, keys: list[str], order: list[OrderKey],
                          rank_col: str, *, skew_safe: bool = True, share: float = 0.01,
-                         min_rows: int = 2_000_000) -> DataFrame:
+                         min_rows: int = 2_000_000, known_rows: int | None = None) -> DataFrame:
     """Add ``rank_col`` = 1..n within each group of ``keys`` under ``order``.
 
     NULL keys form one group.  With ``skew_safe`` the keys are sampled first;
@@ -132,7 +132,7 @@ def number_within_groups(df: DataFrame, keys: list[str], order: list[OrderKey],
 
     if not skew_safe:
         return windowed(df)
-    hot = find_hot_keys(df, keys, share=share, min_rows=min_rows)
+    hot = find_hot_keys(df, keys, share=share, min_rows=min_rows, known_rows=known_rows)
     if not hot:
         return windowed(df)
     spark = df.sparkSession

@@ -63,22 +63,22 @@ def new_impression_rows(spark: SparkSession, raw_impressions: DataFrame, store:
     return typed.where(F.col("ingested_at") > wall_clock_literal(mark))
 
 
-def rank_impression_batch(typed: DataFrame, *, skew_safe: bool = True) -> DataFrame:
+def rank_impression_batch(typed: DataFrame, *, skew_safe: bool = True,
+                          known_rows: int | None = None) -> DataFrame:
     """Occurrence ranks computed within this batch only (a reload restarts at 1)."""
     return number_within_groups(typed, list(IMPRESSIONS.group_keys),
                                 IMPRESSIONS.rank_order(typed), IMPRESSIONS.rank_column,
-                                skew_safe=skew_safe).select(*IMPRESSIONS.bronze_columns)
+                                skew_safe=skew_safe, known_rows=known_rows
+                                ).select(*IMPRESSIONS.bronze_columns)
 
 
-def _stored_ids_near(spark: SparkSession, store: TableStore, table: str,
-                     batch: DataFrame) -> DataFrame:
+def _stored_ids_near(spark: SparkSession, store: TableStore, table: str, bounds) -> DataFrame:
     """Stored impression ids that could equal an id of ``batch``.
 
     The id hashes the raw time text, so equal ids have equal request times:
     only stored rows inside the batch's time range (or with no time) are read,
     which Parquet statistics prune.
     """
-    bounds = batch.agg(F.min("request_timestamp"), F.max("request_timestamp")).first()
     stored = read_bronze_impressions(spark, store, table)
     in_range = F.col("request_timestamp").isNull()
     if bounds[0] is not None:
@@ -97,10 +97,14 @@ def incremental_impressions_load(spark: SparkSession, raw_impressions: DataFrame
     adds nothing.  Rerunning the same load appends nothing.
     """
     batch = new_impression_rows(spark, raw_impressions, store, table)
-    ranked = rank_impression_batch(batch, skew_safe=skew_safe)
+    # One pass gives the row count (for hot-key detection) and the time range
+    # (for pruning the stored ids).
+    stats = batch.agg(F.count(F.lit(1)), F.min("request_timestamp"),
+                      F.max("request_timestamp")).first()
+    ranked = rank_impression_batch(batch, skew_safe=skew_safe, known_rows=stats[0])
     if skip_known_ids and store.exists(spark, "bronze", table):
-        ranked = ranked.join(_stored_ids_near(spark, store, table, batch), "impression_id",
-                             "left_anti").select(*IMPRESSIONS.bronze_columns)
+        ranked = ranked.join(_stored_ids_near(spark, store, table, (stats[1], stats[2])),
+                             "impression_id", "left_anti").select(*IMPRESSIONS.bronze_columns)
     seen = Observation("appended")
     counted = ranked.observe(seen, F.count(F.lit(1)).alias("rows"))
     store.append(counted.withColumn(LOAD_PARTITION, F.to_date("ingested_at")), "bronze", table,
