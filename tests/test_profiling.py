@@ -28,3 +28,14 @@ def test_column_stats_count_lengths_in_code_points(spark):
     r = profiling.column_profile_stats(df).first()
     assert (r.null_count, r.non_null_count, r.distinct_count, r.min_length, r.max_length,
             r.empty_count) == (1, 4, 3, 0, 2, 1)
+
+
+def test_preview_returns_the_first_rows_in_order(spark):
+    import adtrail.jobs as jobs
+    from tests.conftest import data_folder, duckdb_over
+    folder = data_folder("odd")
+    order = jobs.PREVIEW_ORDER
+    got = [tuple(r[c] for c in order) for r in jobs.preview_feed_rows(spark, folder).collect()]
+    sql = ("select " + ", ".join(order) + " from impressions order by "
+           + ", ".join(f"{c} asc nulls last" for c in order) + " limit 5")
+    assert got == duckdb_over(folder).sql(sql).fetchall()
