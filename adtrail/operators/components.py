@@ -1,13 +1,13 @@
 """Connected identity clusters over token, proxy and member links.
 
-Min-label propagation: every node starts labelled with its own key, and each
-round every node takes the least label among itself and its neighbours.  A
-round is a join of the edge list with the labels and a ``min`` aggregate (map
-side combined), so a node with millions of links never gathers them in one
-task.  The labels are checkpointed to the shared checkpoint folder after each
-round, which keeps the plan and the lineage from growing with the rounds.
-Rounds stop when no label changes; the count of changed labels is the only
-value that reaches the driver.
+Components are found by alternating two star contractions.  Each node looks up
+the least node it is linked with and re-links its other neighbours to it, first
+the greater ones, then the lesser ones, until every component is a star around
+its least node.  Chains shrink by a factor each time, so the number of rounds
+follows the logarithm of the longest chain.  A round is two grouped minimums
+(combined map-side) joined back to the links; a node with millions of links is
+never gathered in one task.  Links are checkpointed to the shared checkpoint
+folder each round, and only a row count and a checksum reach the driver.
 """
 
 from __future__ import annotations
@@ -37,26 +37,50 @@ def identity_links(silver_maps: dict[str, DataFrame], silver_member_proxy: DataF
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node_key, component_key): the least node key reachable from each node."""
-    spark = links.sparkSession
-    require_checkpoint_dir(spark)
-    both = links.select("src", "dst").unionByName(
-        links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = both.select(F.col("src").alias("node_key")).distinct() \
-        .withColumn("component_key", F.col("node_key")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node_key", "src"), "src") \
-            .select(F.col("dst").alias("node_key"), "component_key")
-        updated = (offers.unionByName(labels).groupBy("node_key")
-                   .agg(F.min("component_key").alias("component_key"))).checkpoint(eager=True)
-        changed = (updated.join(labels.withColumnRenamed("component_key", "_old"), "node_key")
-                   .where(F.col("component_key") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity components did not settle within {max_rounds} rounds")
+def _lowest(pairs: DataFrame) -> DataFrame:
+    """Each pair (src, dst) with ``low``: the least node among src and all that src is paired with."""
+    lowest = pairs.groupBy("src").agg(F.min("dst").alias("_low"))
+    return pairs.join(lowest, "src").select("src", "dst", F.least("src", "_low").alias("low"))
+
+
+def _state(links: DataFrame) -> tuple:
+    """Row count and an order-free checksum: the same twice means nothing changed."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")),
+                           F.bit_xor(F.xxhash64("dst", "src"))).first())
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node_key, component_key): the least node key reachable from each node.
+
+    ``links`` has the columns src and dst of one orderable type; rows with a
+    NULL end are ignored, and a node linked only with itself is its own
+    component.  Runs until nothing changes; a chain of n links takes a number
+    of rounds that grows with the logarithm of n.
+    """
+    require_checkpoint_dir(links.sparkSession)
+    links = links.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL") \
+        .distinct().checkpoint()
+    nodes = links.select(F.col("src").alias("node_key")).unionByName(
+        links.select(F.col("dst").alias("node_key"))).distinct()
+    edges = links.where("src <> dst").select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    before = None
+    while True:
+        # Every node hands its greater neighbours to the least node it knows ...
+        both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        edges = _lowest(both).where("dst > src").select(F.col("dst").alias("src"),
+                                                        F.col("low").alias("dst")).distinct()
+        # ... then hands it its lesser neighbours, and itself.
+        edges = _lowest(edges).select(F.explode(F.array(
+            F.struct(F.col("dst").alias("src"), F.col("low").alias("dst")),
+            F.struct("src", F.col("low").alias("dst")))).alias("_e")) \
+            .select("_e.*").where("src <> dst").distinct().checkpoint()
+        after = _state(edges)
+        if after == before:
+            break
+        before = after
+    return nodes.join(edges.withColumnRenamed("src", "node_key"), "node_key", "left").select(
+        "node_key", F.coalesce("dst", "node_key").alias("component_key"))
 
 
 def identity_components(silver_maps: dict[str, DataFrame],
