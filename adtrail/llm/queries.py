@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtrail.llm import quality_rules, subword_classifier
+from adtrail.llm.labelled import labelled_sample
+from adtrail.llm.license_scan import find_licenses
 from adtrail.llm.packing import pack
 from adtrail.llm.sharding import assign_shards
 from adtrail.llm.similarity_join import similar_documents
 from adtrail.llm.token_ids import decode, encode
 from adtrail.llm.url_filter import Rule, judge_urls
+from adtrail.llm.vector_search import nearest
 
 #: Which hosts and paths are crawled.
 URL_RULES = (
@@ -22,6 +26,14 @@ URL_RULES = (
     Rule("block", "com", "/de/"),
 )
 
+#: The notices by which a text names its license.
+LICENSE_NOTICES = (
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("MIT", "Released under the MIT License."),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+)
+
 
 def tokenizer_file(name: str) -> str:
     """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -32,6 +44,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each license whose notice a document holds."""
+    return find_licenses(table(spark, folder, "documents"), LICENSE_NOTICES)
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens."""
     pieces = pack(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
@@ -60,6 +77,32 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth embedding."""
+    return nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def ruled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of words, symbols, repeated lines and repeated words, and whether the document stays."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    trees = quality_rules.fit(labelled_sample(docs, table(spark, folder, "labels"), quality_rules.ROWS_PER_CLASS))
+    return quality_rules.judge(docs, trees).drop("text")
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept from training; a NULL id never has a label."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that a document is of good quality, learned from two thirds of the labels."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+    model = subword_classifier.fit(labelled_sample(docs, labels, subword_classifier.ROWS_PER_CLASS))
+    return subword_classifier.score(docs, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The component of each document under links of 75 % shared five-word shingles."""
     return similar_documents(table(spark, folder, "documents"))
