@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 #: The chance that a passage at the limit of ``share`` shares no band with its template.
 MISS = 0.001
 
+#: Longer templates are looked up by pieces of so many n-grams, each a template of its own.
+PIECE = 12
+
 #: Templates are held by every task, so their number is bounded.
 MOST_TEMPLATES = 5000
 
@@ -61,14 +64,18 @@ def ngrams(text: Column) -> Column:
             *[F.get(h, i + (k - 1)) for k in range(WORDS)]))).otherwise(F.array().cast("array<bigint>")))
 
 
-def _band(grams: Column, number: int) -> Column:
+def _band(grams: Column | str, number: int) -> Column:
+    """The n-grams hashed anew for one band."""
     return F.transform(grams, lambda g: F.xxhash64(g, F.lit(number)))
 
 
-def _windows(grams: Column, window: Window, use: Callable[[Column, Column], Column]) -> Column:
-    """``use(start, n-grams)`` of each window; starts count from 1."""
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(grams)), F.lit(window.step))
-    return F.transform(starts, lambda i: use(i, F.slice(grams, i, window.width)))
+def _starts(grams: Column, window: Window) -> Column:
+    return F.sequence(F.lit(0), F.size(grams) - 1, F.lit(window.step))
+
+
+def _inside(grams: Column, start: Column, window: Window) -> list[Column]:
+    """The window's n-grams; NULL behind the end of the text."""
+    return [F.get(grams, start + k) for k in range(window.width)]
 
 
 def find_licenses(docs: DataFrame, templates: Iterable[tuple[str, str]], share: float = 0.75,
@@ -84,47 +91,45 @@ def find_licenses(docs: DataFrame, templates: Iterable[tuple[str, str]], share:
     if len(templates) > MOST_TEMPLATES:
         raise ValueError(f"at most {MOST_TEMPLATES} templates, not {len(templates)}")
     spark = docs.sparkSession
-    known = [(r["license"], sorted(set(r["grams"]))) for r in spark.createDataFrame(
-        templates, "license string, text string").select("license", ngrams(F.col("text")).alias("grams")).collect()]
-    known = [(name, grams) for name, grams in known if grams]
-    windows = {size: window_for(size, share) for size in sorted({len(g) for _, g in known})}
-    most = max((w.bands for w in windows.values()), default=0)
+    known = [(r["license"], sorted(set(r["grams"][k : k + PIECE]))) for r in spark.createDataFrame(
+        templates, "license string, text string").select("license", ngrams(F.col("text")).alias("grams")).collect()
+        for k in range(0, len(r["grams"]), PIECE)]
+    if not known:
+        return docs.limit(0).select(id_column, F.lit("").alias("license"), F.lit(0.0).alias("share"),
+                                    F.lit(0).alias("first_word"), F.lit(0).cast("long").alias("passages"))
+    windows = [window_for(size, share) for size in sorted({len(g) for _, g in known})]
+    bands = range(max(w.bands for w in windows))
     values = spark.createDataFrame([(name, len(grams), grams) for name, grams in known],
-                                   "license string, size int, template array<bigint>")
-    values = values.select("*", *[F.array_min(_band(F.col("template"), b)).alias(f"b{b}") for b in range(most)])
-    kept = values.collect()
-
-    def hit(grams: Column, band: int) -> Column:
-        """Whether a window shares this band with a template."""
-        def minima(hashed: Column) -> Column:
+                                   "license string, size int, template array<bigint>") \
+        .withColumn("minima", F.array(*[F.array_min(_band("template", b)) for b in bands]))
+    kept = values.select("size", "minima").collect()
+    minima = {w.size: [r["minima"] for r in kept if r["size"] == w.size] for w in windows}
+
+    def hit(band: int) -> Callable[[Column], Column]:
+        """Whether any window shares this band with a template of its size."""
+        def check(hashed: Column) -> Column:
             found = F.lit(False)
-            for size, window in windows.items():
-                if band < window.bands:
-                    own = F.array(*[F.lit(r[f"b{band}"]) for r in kept if r["size"] == size])
-                    least = hashed if window.width == 1 else _windows(hashed, window, lambda _, part: F.array_min(part))
-                    found = found | F.arrays_overlap(least, own)
+            for window in (w for w in windows if band < w.bands):
+                least = hashed if window.width == 1 else F.transform(
+                    _starts(hashed, window), lambda i: F.least(*_inside(hashed, i, window)))
+                found = found | F.arrays_overlap(least, F.array(*[F.lit(m[band]) for m in minima[window.size]]))
             return found
-        return _let(_band(grams, band), minima)
-
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    if not known:
-        texts = texts.limit(0)
-    hits = _let(ngrams(F.col("text")), lambda g: reduce(Column.__or__, [hit(g, b) for b in range(most)], F.lit(False)))
-    grams = texts.where(hits).select("id", ngrams(F.col("text")).alias("grams"))
-
-    found = []
-    for size, window in windows.items():
-        cut = grams.select("id", F.explode(_windows(F.col("grams"), window, lambda i, part: F.struct(
-            (i - 1).alias("first_word"), part.alias("window")))).alias("w")).select("id", "w.*")
-        bands = cut.select("*", F.posexplode(F.array(*[F.array_min(_band(F.col("window"), b)) for b in range(window.bands)]))
-                           .alias("band", "value"))
-        own = values.where(F.col("size") == size).select("license", "template", F.posexplode(
-            F.array(*[f"b{b}" for b in range(window.bands)])).alias("band", "value"))
-        found.append(bands.join(F.broadcast(own), ["band", "value"]).select(
-            "id", "license", "first_word", (F.size(F.array_intersect("window", "template")) / size).alias("share"))
-            .where(F.col("share") >= share))
-    if not found:
-        found = [grams.select("id", F.lit("").alias("license"), F.lit(0).alias("first_word"), F.lit(0.0).alias("share"))]
-    return reduce(DataFrame.unionByName, found).groupBy("id", "license").agg(
-        F.max("share").alias("share"), F.min("first_word").alias("first_word"),
-        F.count_distinct("first_word").alias("passages")).withColumnRenamed("id", id_column)
+        return check
+
+    grams = docs.select(F.col(id_column).alias("id"), ngrams(F.col(text_column).cast("string")).alias("grams")) \
+        .where((F.size("grams") > 0) & _let(F.col("grams"), lambda g: reduce(
+            Column.__or__, [_let(_band(g, b), hit(b)) for b in bands])))
+
+    def cut(window: Window) -> Column:
+        return F.transform(_starts(F.col("grams"), window), lambda i: F.struct(
+            F.lit(window.size).alias("size"), i.alias("first_word"),
+            F.array_compact(F.array(*_inside(F.col("grams"), i, window))).alias("window")))
+
+    own = values.select("license", "size", "template", F.posexplode("minima").alias("band", "value"))
+    return grams.select("id", F.explode(F.concat(*map(cut, windows))).alias("w")).select("id", "w.*") \
+        .select("*", F.posexplode(F.array(*[F.array_min(_band("window", b)) for b in bands])).alias("band", "value")) \
+        .join(F.broadcast(own), ["size", "band", "value"]) \
+        .withColumn("share", F.size(F.array_intersect("window", "template")) / F.col("size")) \
+        .where(F.col("share") >= share).groupBy("id", "license").agg(
+            F.max("share").alias("share"), F.min("first_word").alias("first_word"),
+            F.count_distinct("first_word").alias("passages")).withColumnRenamed("id", id_column)
