@@ -68,14 +68,11 @@ def _tries(n):
     return np.maximum(1, n // 20)
 
 
-def _measure(size: int, percent: int):
-    """(id, key, text) to (id, key, n, low): the set's size and its low n-grams."""
+def _measure(size: int):
+    """(id, key, text) to (id, key, n): the set's size."""
     def work(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        sets = list(ngram_sets(rows.column("text"), size))
-        n = np.array([len(s) for s in sets], np.int64)
-        width = np.minimum(n, n - _least_shared(n, percent) + _tries(n))
-        yield batch({"id": rows.column("id"), "key": rows.column("key"), "n": n,
-                     "low": binary_array([s[:w] for s, w in zip(sets, width)])})
+        yield batch({"id": rows.column("id"), "key": rows.column("key"),
+                     "n": np.array([len(s) for s in ngram_sets(rows.column("text"), size)], np.int64)})
     return per_batch(work)
 
 
@@ -88,26 +85,30 @@ def _unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values, np.diff(offsets) // 8
 
 
-def _ask(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """(key, low) to (gram, key, found).
+def _ask(size: int, percent: int):
+    """(key, text) to (gram, key, found) for the low n-grams of each set.
 
     found > 0: so many n-grams of this document were seen in another one of the
     same batch.  0: this n-gram was seen in no other yet.  -1: it was; the row only
     tells other batches.  A frequent n-gram thus leaves a batch as one row.
     """
-    grams, counts = _unpack(rows.column("low"))
-    keys = np.repeat(rows.column("key").to_numpy(), counts)
-    order = np.lexsort((keys, grams))
-    grams, keys = grams[order], keys[order]
-    fresh = np.ones(len(grams), bool)
-    fresh[1:] = (grams[1:] != grams[:-1]) | (keys[1:] != keys[:-1])
-    grams, keys = grams[fresh], keys[fresh]
-    first = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1]))) if len(grams) else np.zeros(0, np.int64)
-    sizes = np.diff(np.append(first, len(grams)))
-    shared, found = np.unique(keys[np.repeat(sizes > 1, sizes)], return_counts=True)
-    yield batch({"gram": np.concatenate((grams[first].view(np.int64), mix(shared.view(np.uint64)).view(np.int64))),
-                 "key": np.concatenate((keys[first], shared)),
-                 "found": np.concatenate((-(sizes > 1).astype(np.int64), found))})
+    def work(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        low = [s[: len(s) - _least_shared(len(s), percent) + _tries(len(s))].copy()
+               for s in ngram_sets(rows.column("text"), size)]
+        keys, grams = np.repeat(rows.column("key").to_numpy(), [len(s) for s in low]), np.concatenate(low)
+        order = np.lexsort((keys, grams))
+        grams, keys = grams[order], keys[order]
+        fresh = np.ones(len(grams), bool)
+        fresh[1:] = (grams[1:] != grams[:-1]) | (keys[1:] != keys[:-1])
+        grams, keys = grams[fresh], keys[fresh]
+        first = np.flatnonzero(np.concatenate((np.ones(min(1, len(grams)), bool), grams[1:] != grams[:-1])))
+        sizes = np.diff(np.append(first, len(grams)))
+        shared, found = np.unique(keys[np.repeat(sizes > 1, sizes)], return_counts=True)
+        # A document's rows stay together, so that they compress well in the shuffle.
+        first, many = (a[np.argsort(keys[first], kind="stable")] for a in (first, sizes > 1))
+        yield batch({"gram": np.concatenate((grams[first].view(np.int64), mix(shared.view(np.uint64)).view(np.int64))),
+                     "key": np.concatenate((keys[first], shared)), "found": np.concatenate((-many.astype(np.int64), found))})
+    return per_batch(work)
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,6 +191,19 @@ def _pairs(joined: DataFrame) -> DataFrame:
                          F.greatest("a.key", "b.key").alias("dst")).distinct()
 
 
+def _likely(texts: DataFrame, hopeful: DataFrame) -> DataFrame:
+    """The texts whose key may be in ``hopeful``, so that few others travel to the exact join.
+
+    The keys set bits in a map of 2**26, which bounds what is broadcast; the more of
+    them are set, the more other texts pass.
+    """
+    word, bit = (lambda key: F.pmod(key, F.lit(2**20)).cast("int")), lambda key: F.shiftrightunsigned(key, 58).cast("int")
+    words = hopeful.groupBy(word(F.col("key")).alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 58) as int))")).alias("_bits"))
+    return texts.withColumn("_word", word(F.col("key"))).join(F.broadcast(words), "_word") \
+        .where(F.getbit("_bits", bit(F.col("key"))) == 1).drop("_word", "_bits")
+
+
 def text_key(text: Column | str) -> Column:
     """What stands for a text in the join: equal texts have equal keys; NULL counts as empty."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
@@ -207,18 +221,18 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                         F.col(text_column).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     rows = saved(texts.select("id", "key", "text").mapInArrow(
-        _measure(size, percent), f"id {id_type}, key long, n long, low binary"))
+        _measure(size), f"id {id_type}, key long, n long"))
 
-    found = (rows.where("n > 0").select("key", "low")
-             .mapInArrow(per_batch(_ask), "gram long, key long, found long")
+    found = (texts.select("key", "text")
+             .mapInArrow(_ask(size, percent), "gram long, key long, found long")
              .repartition("gram").sortWithinPartitions("gram", "key")
              .mapInArrow(_answer, "key long, found long")
              .groupBy("key").agg(F.sum("found").alias("found")))
     least = F.floor((F.col("n") * percent + 99) / 100)
-    hopeful = (rows.where("n > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n"))
-               .join(found, "key").where(F.col("found") >= F.greatest(F.lit(1), F.floor(least / 20)))
-               .select("key", "id"))
-    chosen = texts.alias("t").join(hopeful.alias("h"), (F.col("t.key") == F.col("h.key"))
+    hopeful = saved(rows.where("n > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n"))
+                    .join(found, "key").where(F.col("found") >= F.greatest(F.lit(1), F.floor(least / 20)))
+                    .select("key", "id"))
+    chosen = _likely(texts, hopeful).alias("t").join(hopeful.alias("h"), (F.col("t.key") == F.col("h.key"))
                                    & F.col("t.id").eqNullSafe(F.col("h.id")), "left_semi")
     sets = saved(chosen.select("key", "text").mapInArrow(_pack(size), "key long, n long, grams binary")
                  .groupBy("key").agg(F.first("n").alias("n"), F.first("grams").alias("grams")))
