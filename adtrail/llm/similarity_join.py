@@ -65,7 +65,7 @@ def _least_shared(n, percent: int):
 
 def _tries(n):
     """How many low n-grams more than the lowest possible first shared one are looked at."""
-    return np.maximum(1, n // 20)
+    return np.maximum(1, n // 10)
 
 
 def _measure(size: int):
@@ -218,7 +218,8 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     says.  Ids may repeat or be NULL.
     """
     texts = docs.select(F.col(id_column).alias("id"), text_key(text_column).alias("key"),
-                        F.col(text_column).cast("string").alias("text"))
+                        F.col(text_column).cast("string").alias("text")) \
+        .withColumn("row", F.xxhash64("id"))
     id_type = texts.schema["id"].dataType.simpleString()
     rows = saved(texts.select("id", "key", "text").mapInArrow(
         _measure(size), f"id {id_type}, key long, n long"))
@@ -229,13 +230,13 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
              .mapInArrow(_answer, "key long, found long")
              .groupBy("key").agg(F.sum("found").alias("found")))
     least = F.floor((F.col("n") * percent + 99) / 100)
-    hopeful = saved(rows.where("n > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n"))
-                    .join(found, "key").where(F.col("found") >= F.greatest(F.lit(1), F.floor(least / 20)))
-                    .select("key", "id"))
-    chosen = _likely(texts, hopeful).alias("t").join(hopeful.alias("h"), (F.col("t.key") == F.col("h.key"))
-                                   & F.col("t.id").eqNullSafe(F.col("h.id")), "left_semi")
-    sets = saved(chosen.select("key", "text").mapInArrow(_pack(size), "key long, n long, grams binary")
-                 .groupBy("key").agg(F.first("n").alias("n"), F.first("grams").alias("grams")))
+    # Of the rows that hold a text one is looked up again, so a text with many copies travels once.
+    hopeful = saved(rows.where("n > 0").withColumn("row", F.xxhash64("id"))
+                    .groupBy("key").agg(F.min("row").alias("row"), F.first("n").alias("n"))
+                    .join(found, "key").where(F.col("found") >= F.greatest(F.lit(1), F.floor(least / 10)))
+                    .select("key", "row"))
+    chosen = _likely(texts, hopeful).join(hopeful, ["key", "row"]).groupBy("key", "row").agg(F.first("text").alias("text"))
+    sets = saved(chosen.select("key", "text").mapInArrow(_pack(size), "key long, n long, grams binary"))
 
     grams = sets.mapInArrow(per_batch(_spread), "gram long, key long, n long")
     known = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
