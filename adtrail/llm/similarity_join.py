@@ -11,8 +11,9 @@ of those links, and it is exact: no candidate is dropped or capped.
    from rare to frequent, linked documents share one within their prefixes, the
    rarest ``n - ceil(n * percent / 100) + 1``.
 3. *Pivots.*  All documents with a prefix n-gram are first compared with one of
-   them only.  A group of k near copies thus costs k comparisons, not k * k.
-4. *The rest.*  Documents that did not join their pivot's component are paired
+   them only, then those left with another one, until that links few more.  A
+   group of k near copies thus costs a few times k comparisons, not k * k.
+4. *The rest.*  Documents that are not in their last pivot's component are paired
    with all others of the n-gram, as far as the length and positional filters
    allow.  Each pair is verified once, after a suffix filter.
 
@@ -22,6 +23,7 @@ about one in 10^19 a pair.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -175,6 +177,13 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                  .select("src", "dst", "a", "b").mapInArrow(_verify(percent), "src long, dst long"))
 
 
+def _joined(near: DataFrame | None, links: DataFrame) -> DataFrame:
+    """The components of what was connected before and the new links."""
+    if near is not None:
+        links = near.select(F.col("node_key").alias("src"), F.col("component_key").alias("dst")).unionByName(links)
+    return saved(connected_components(links))
+
+
 def _filters(a: str, b: str, percent: int) -> Column:
     """Length and positional filter for two prefix rows that share an n-gram.
 
@@ -246,24 +255,31 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                    .where(F.col("left") >= F.floor((F.col("n") * percent + 99) / 100))
                    .select("gram", "key", "n", F.col("left").cast("long").alias("left")))
 
-    pivots = prefix.groupBy("gram").agg(F.min(F.struct("key", "n", "left")).alias("p"), F.count(F.lit(1)).alias("df")) \
-        .where("df > 1").select("gram", "p.*")
-    tried = saved(_pairs(prefix.alias("a").join(pivots.alias("b"), "gram").where("a.key <> b.key")
-                         .where(_filters("a", "b", percent))))
-    links = _links(tried, sets, percent)
-    near = saved(connected_components(links))
-
-    placed = prefix.join(near.withColumnRenamed("node_key", "key"), "key", "left") \
-        .withColumn("component", F.coalesce("component_key", "key")).drop("component_key")
-    placed = saved(placed)
-    heads = placed.groupBy("gram").agg(F.min(F.struct("key", "component")).alias("p")) \
-        .select("gram", F.col("p.component").alias("head"))
-    apart = placed.join(heads, "gram").where("component <> head").drop("head")
+    placed, near, tried, most = prefix.withColumn("component", F.col("key")), None, None, 0
+    for turn in itertools.count():
+        # Another pivot each time, until that links few more; the rest is paired exactly below.
+        pivots = placed.groupBy("gram").agg(F.min_by(F.struct("key", "n", "left", "component"), F.xxhash64("key", F.lit(turn)))
+                                            .alias("p")).select("gram", "p.*")
+        pairs = _pairs(placed.alias("a").join(pivots.alias("b"), "gram").where("a.component <> b.component")
+                       .where(_filters("a", "b", percent)))
+        pairs = saved(pairs.join(tried, ["src", "dst"], "left_anti") if tried else pairs)
+        tried = tried.unionByName(pairs) if tried else pairs
+        links = _links(pairs, sets, percent)
+        near = _joined(near, links)
+        placed = saved(prefix.join(near.withColumnRenamed("node_key", "key"), "key", "left").select(
+            *prefix.columns, F.coalesce("component_key", "key").alias("component")))
+        found = links.count()
+        most = max(most, found)
+        if found * 20 <= most:
+            break
+
+    heads = placed.groupBy("gram").agg(F.min("component").alias("head"), F.max("component").alias("other")) \
+        .where("head <> other").join(pivots.select("gram", "key"), "gram") \
+        .join(placed.select("gram", "key", F.col("component").alias("own")), ["gram", "key"]).select("gram", "own")
+    apart = placed.join(heads, "gram").where("component <> own").drop("own")
     rest = _pairs(apart.alias("a").join(placed.alias("b"), "gram").where("a.component <> b.component")
                   .where(_filters("a", "b", percent))).join(tried, ["src", "dst"], "left_anti")
-    more = _links(rest, sets, percent)
-    final = connected_components(near.select(F.col("node_key").alias("src"), F.col("component_key").alias("dst"))
-                                 .unionByName(more))
+    final = _joined(near, _links(rest, sets, percent))
     return rows.select("id", "key", "n").join(final.withColumnRenamed("node_key", "key"), "key", "left") \
         .select("id", "key", "n", F.coalesce("component_key", "key").alias("component"))
 
