@@ -27,10 +27,10 @@ def approx_campaign_reach(exposures: DataFrame, rsd: float = REACH_RSD) -> DataF
 def approx_daily_reach(exposures: DataFrame, rsd: float = DAILY_RSD) -> DataFrame:
     """Estimated distinct exposed members per day, with the exact row count.
 
-    Exposures without a time form one NULL-date row, so row counts add up to
-    the exposure table.
+    Exposures without a time belong to no day and are left out.
     """
-    return (exposures.groupBy(F.to_date("exposure_timestamp").alias("exposure_date"))
+    return (exposures.where(F.col("exposure_timestamp").isNotNull())
+            .groupBy(F.to_date("exposure_timestamp").alias("exposure_date"))
             .agg(F.approx_count_distinct("member_token", rsd).cast("double")
                  .alias("members_estimate"),
                  F.count(F.lit(1)).alias("exposure_rows")))

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Literal shapes, matched on the untrimmed text.
-BIGINT_TEXT = r"^[+-]?[0-9]+$"
-DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+BIGINT_TEXT = r"\A[+-]?[0-9]+\z"
+DOUBLE_TEXT = r"\A[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 # White space stripped around a value before the JSON test: Java's \s plus the
 # Unicode separators a Python str.strip() also removes.
 _SPACE = r"[\s\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\u001c-\u001f]"
@@ -82,7 +82,10 @@ def looks_like_json(c: Column) -> Column:
     """Stripped text wrapped in {} or [] that parses as JSON."""
     s = F.regexp_replace(c, EDGE_SPACE, "")
     wrapped = (s.startswith("{") & s.endswith("}")) | (s.startswith("[") & s.endswith("]"))
-    return F.coalesce(wrapped & F.try_parse_json(s).isNotNull(), F.lit(False))
+    # The parser stops at the end of the first value; inside another value, text behind it fails.
+    whole = F.try_parse_json(F.concat(F.lit("["), s, F.lit("]"))).isNotNull() \
+        & F.try_parse_json(F.concat(F.lit('{"v":'), s, F.lit("}"))).isNotNull()
+    return F.coalesce(wrapped & whole, F.lit(False))
 
 
 def detect_json_columns(df: DataFrame, order_by: list[str] | None = None) -> DataFrame:

@@ -35,7 +35,7 @@ def test_campaign_reach_within_five_percent(model):
 
 def test_daily_reach_within_two_percent(model):
     ex = model.member_exposures
-    exact = {r.d: (r.m, r.n) for r in ex.groupBy(F.to_date("exposure_timestamp").alias("d")).agg(
+    exact = {r.d: (r.m, r.n) for r in ex.where("exposure_timestamp IS NOT NULL").groupBy(F.to_date("exposure_timestamp").alias("d")).agg(
         F.count_distinct("member_token").alias("m"), F.count(F.lit(1)).alias("n")).collect()}
     got = approx.approx_daily_reach(ex).collect()
     assert {r.exposure_date for r in got} == set(exact)

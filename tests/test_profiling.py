@@ -1,5 +1,6 @@
 """Profiles on small tables made up for the test."""
 
+from pyspark.sql import functions as F
 from adtrail.operators import profiling
 
 
@@ -39,3 +40,19 @@ def test_preview_returns_the_first_rows_in_order(spark):
     sql = ("select " + ", ".join(order) + " from impressions order by "
            + ", ".join(f"{c} asc nulls last" for c in order) + " limit 5")
     assert got == duckdb_over(folder).sql(sql).fetchall()
+
+
+def test_types_and_json_need_the_whole_text(spark):
+    from adtrail.operators.profiling import BIGINT_TEXT, DOUBLE_TEXT, looks_like_json
+    texts = ["1", "1\n", ".5", "0.5", "[1] [2]", '{"a":1} x}', '{"a": [1]}', "[1]"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", F.col("t").rlike(BIGINT_TEXT), F.col("t").rlike(DOUBLE_TEXT), looks_like_json(F.col("t"))).collect()
+    assert {r[0] for r in rows if r[1]} == {"1"}
+    assert {r[0] for r in rows if r[2]} == {"1", "0.5"}
+    assert {r[0] for r in rows if r[3]} == {'{"a": [1]}', "[1]"}
+
+
+def test_long_chain_is_one_component(spark):
+    from adtrail.operators.components import connected_components
+    links = spark.range(400).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    assert {r.component_key for r in connected_components(links).collect()} == {0}
