@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -64,9 +63,9 @@ def ngrams(text: Column) -> Column:
             *[F.get(h, i + (k - 1)) for k in range(WORDS)]))).otherwise(F.array().cast("array<bigint>")))
 
 
-def _band(grams: Column | str, number: int) -> Column:
-    """The n-grams hashed anew for one band."""
-    return F.transform(grams, lambda g: F.xxhash64(g, F.lit(number)))
+def _least(grams: str, number: int) -> Column:
+    """The n-gram whose hash for one band is the least; its value stands for the band."""
+    return F.array_min(F.transform(grams, lambda g: F.struct(F.xxhash64(g, F.lit(number)).alias("hash"), g.alias("gram"))))["gram"]
 
 
 def _starts(grams: Column, window: Window) -> Column:
@@ -101,24 +100,11 @@ def find_licenses(docs: DataFrame, templates: Iterable[tuple[str, str]], share:
     bands = range(max(w.bands for w in windows))
     values = spark.createDataFrame([(name, len(grams), grams) for name, grams in known],
                                    "license string, size int, template array<bigint>") \
-        .withColumn("minima", F.array(*[F.array_min(_band("template", b)) for b in bands]))
-    kept = values.select("size", "minima").collect()
-    minima = {w.size: [r["minima"] for r in kept if r["size"] == w.size] for w in windows}
-
-    def hit(band: int) -> Callable[[Column], Column]:
-        """Whether any window shares this band with a template of its size."""
-        def check(hashed: Column) -> Column:
-            found = F.lit(False)
-            for window in (w for w in windows if band < w.bands):
-                least = hashed if window.width == 1 else F.transform(
-                    _starts(hashed, window), lambda i: F.least(*_inside(hashed, i, window)))
-                found = found | F.arrays_overlap(least, F.array(*[F.lit(m[band]) for m in minima[window.size]]))
-            return found
-        return check
-
+        .withColumn("minima", F.array(*[_least("template", b) for b in bands]))
+    # A window shares a band with a template only if it holds the template's n-gram of that band.
+    marks = F.array(*[F.lit(m) for m in sorted({m for r in values.select("minima").collect() for m in r["minima"]})])
     grams = docs.select(F.col(id_column).alias("id"), ngrams(F.col(text_column).cast("string")).alias("grams")) \
-        .where((F.size("grams") > 0) & _let(F.col("grams"), lambda g: reduce(
-            Column.__or__, [_let(_band(g, b), hit(b)) for b in bands])))
+        .where(F.arrays_overlap("grams", marks))
 
     def cut(window: Window) -> Column:
         return F.transform(_starts(F.col("grams"), window), lambda i: F.struct(
@@ -127,7 +113,8 @@ def find_licenses(docs: DataFrame, templates: Iterable[tuple[str, str]], share:
 
     own = values.select("license", "size", "template", F.posexplode("minima").alias("band", "value"))
     return grams.select("id", F.explode(F.concat(*map(cut, windows))).alias("w")).select("id", "w.*") \
-        .select("*", F.posexplode(F.array(*[F.array_min(_band("window", b)) for b in bands])).alias("band", "value")) \
+        .where(F.arrays_overlap("window", marks)) \
+        .select("*", F.posexplode(F.array(*[_least("window", b) for b in bands])).alias("band", "value")) \
         .join(F.broadcast(own), ["size", "band", "value"]) \
         .withColumn("share", F.size(F.array_intersect("window", "template")) / F.col("size")) \
         .where(F.col("share") >= share).groupBy("id", "license").agg(
