@@ -7,7 +7,7 @@ its least node.  Chains shrink by a factor each time, so the number of rounds
 follows the logarithm of the longest chain.  A round is two grouped minimums
 (combined map-side) joined back to the links; a node with millions of links is
 never gathered in one task.  Links are checkpointed to the shared checkpoint
-folder each round, and only a row count and a checksum reach the driver.
+folder each round, and only whether another one is needed reaches the driver.
 """
 
 from __future__ import annotations
@@ -43,10 +43,12 @@ def _lowest(pairs: DataFrame) -> DataFrame:
     return pairs.join(lowest, "src").select("src", "dst", F.least("src", "_low").alias("low"))
 
 
-def _state(links: DataFrame) -> tuple:
-    """Row count and an order-free checksum: the same twice means nothing changed."""
-    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")),
-                           F.bit_xor(F.xxhash64("dst", "src"))).first())
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node either is a centre or points to one centre only."""
+    ends = F.explode(F.array(F.struct(F.col("src").alias("node"), F.col("dst").alias("centre")),
+                             F.struct(F.col("dst").alias("node"), F.col("dst").alias("centre"))))
+    return edges.select(ends.alias("_e")).select("_e.*").groupBy("node").agg(
+        F.min("centre").alias("_low"), F.max("centre").alias("_high")).where("_low <> _high").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns src and dst of one orderable type; rows with a
     NULL end are ignored, and a node linked only with itself is its own
-    component.  Runs until nothing changes; a chain of n links takes a number
+    component.  Runs until only stars are left; a chain of n links takes a number
     of rounds that grows with the logarithm of n.
     """
     require_checkpoint_dir(links.sparkSession)
@@ -64,21 +66,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.select(F.col("dst").alias("node_key"))).distinct()
     edges = links.where("src <> dst").select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
-    before = None
-    while True:
+    while not _all_stars(edges):
         # Every node hands its greater neighbours to the least node it knows ...
         both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        edges = _lowest(both).where("dst > src").select(F.col("dst").alias("src"),
-                                                        F.col("low").alias("dst")).distinct()
+        edges = _lowest(both).where("dst > src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
         # ... then hands it its lesser neighbours, and itself.
         edges = _lowest(edges).select(F.explode(F.array(
             F.struct(F.col("dst").alias("src"), F.col("low").alias("dst")),
             F.struct("src", F.col("low").alias("dst")))).alias("_e")) \
             .select("_e.*").where("src <> dst").distinct().checkpoint()
-        after = _state(edges)
-        if after == before:
-            break
-        before = after
     return nodes.join(edges.withColumnRenamed("src", "node_key"), "node_key", "left").select(
         "node_key", F.coalesce("dst", "node_key").alias("component_key"))
 
