@@ -10,12 +10,15 @@ the warehouse once (``adtrail.plans.warehouse.refresh_warehouse``) and point
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.operators import approx, attribution, components, feeds, identity_reports, \
     profiling, quality, reporting
 from adtrail.plans.model import Model
-from adtrail.sources.tables import read_raw_tables
+from adtrail.session import require_checkpoint_dir
+from adtrail.sources.tables import TableStore, read_raw_tables
 
 
 def model(spark: SparkSession, folder: str, **options) -> Model:
@@ -27,6 +30,16 @@ def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_raw_tables(spark, folder, (name,))[name]
 
 
+def _stored_gold(spark: SparkSession, df: DataFrame, name: str, store: TableStore | None) -> DataFrame:
+    """Write a gold table and return it as stored.
+
+    Without a ``store`` the table goes to a new warehouse in the shared checkpoint folder.
+    """
+    store = store or TableStore(f"{require_checkpoint_dir(spark).rstrip('/')}/warehouse-{uuid.uuid4().hex}")
+    store.replace(df, "gold", name)
+    return store.read(spark, "gold", name)
+
+
 # -- bronze and silver -------------------------------------------------------
 
 def bronze_impressions(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,9 +157,9 @@ def identity_components(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- attribution -------------------------------------------------------------------
 
-def attributed_conversions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each purchased line credited to the member's last exposure within 14 days."""
-    return model(spark, folder).attributed_conversions
+def attributed_conversions(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Each purchased line credited to the member's last exposure within 14 days; stored in gold."""
+    return _stored_gold(spark, model(spark, folder).attributed_conversions, "attributed_conversions", store)
 
 
 def unattributed_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,9 +193,10 @@ def lookback_window_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- gold reports ----------------------------------------------------------------------
 
-def campaign_performance_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Exposed versus non-exposed cohorts with order value and frequency."""
-    return model(spark, folder).campaign_performance_summary
+def campaign_performance_summary(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Exposed versus non-exposed cohorts with order value and frequency; stored in gold."""
+    return _stored_gold(spark, model(spark, folder).campaign_performance_summary,
+                        "campaign_performance_summary", store)
 
 
 def cohort_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,9 +311,10 @@ def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.layer_row_counts(*_layers(model(spark, folder)))
 
 
-def data_quality_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows removed by deduplication and the duplicate share, per feed."""
-    return quality.data_quality_diagnostics(quality.layer_row_counts(*_layers(model(spark, folder))))
+def data_quality_diagnostics(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Rows removed by deduplication and the duplicate share, per feed; stored in gold."""
+    return _stored_gold(spark, quality.data_quality_diagnostics(quality.layer_row_counts(
+        *_layers(model(spark, folder)))), "data_quality_diagnostics", store)
 
 
 def impressions_high_water_mark(spark: SparkSession, folder: str) -> DataFrame:

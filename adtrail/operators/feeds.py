@@ -192,9 +192,12 @@ def lower_columns(raw: DataFrame) -> DataFrame:
     return raw.toDF(*[c.lower() for c in raw.columns])
 
 
-def typed(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Bronze columns without the rank: hashed key, casts, renames, lineage."""
-    raw = lower_columns(raw)
+def typed(raw: DataFrame, spec: FeedSpec, names: dict[str, str] | None = None) -> DataFrame:
+    """Bronze columns without the rank: hashed key, casts, renames, lineage.
+
+    ``names`` maps a feed's own column names to the expected ones, in any case.
+    """
+    raw = lower_columns(raw).withColumnsRenamed({k.lower(): v.lower() for k, v in (names or {}).items()})
     missing = [c for c in required_columns(spec) if c not in raw.columns]
     if missing:
         raise ValueError(f"feed {spec.name} lacks required columns: {', '.join(missing)}")

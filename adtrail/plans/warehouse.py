@@ -30,7 +30,17 @@ _DATE_FOLDER = re.compile(rf"^{LOAD_PARTITION}=(\d{{4}}-\d{{2}}-\d{{2}})$")
 def read_bronze_impressions(spark: SparkSession, store: TableStore,
                             table: str = BRONZE_IMPRESSIONS) -> DataFrame:
     """Stored bronze impressions without the load-date partition column."""
-    return store.read(spark, "bronze", table).drop(LOAD_PARTITION)
+    return _read_load_partitions(spark, store, table).drop(LOAD_PARTITION)
+
+
+def _read_load_partitions(spark: SparkSession, store: TableStore, table: str) -> DataFrame:
+    """The stored table with its load date; a load without rows leaves a folder without files.
+
+    Parquet cannot tell the columns of such a folder, so they are named here.
+    """
+    raw = spark.createDataFrame([], ", ".join(f"{c} string" for c in feeds.required_columns(IMPRESSIONS)))
+    columns = feeds.bronze(raw, IMPRESSIONS, skew_safe=False).withColumn(LOAD_PARTITION, F.to_date("ingested_at"))
+    return spark.read.schema(columns.schema).parquet(store.path("bronze", table))
 
 
 # -- incremental impressions -------------------------------------------------
@@ -46,7 +56,7 @@ def stored_high_water_mark(spark: SparkSession, store: TableStore,
     path = store.path("bronze", table)
     dates = sorted(m.group(1) for m in
                    (_DATE_FOLDER.match(n) for n in list_children(spark, path)) if m)
-    stored = spark.read.parquet(path)
+    stored = _read_load_partitions(spark, store, table)
     if dates:
         # Only the newest load-date folder can hold the maximum.
         stored = stored.where(F.col(LOAD_PARTITION) == F.lit(dates[-1]).cast("date"))
@@ -129,8 +139,8 @@ def refresh_warehouse(spark: SparkSession, store: TableStore, *, skew_safe: bool
         else:
             store.replace(feeds.bronze(raw[name], spec, skew_safe=skew_safe), "bronze",
                           f"bronze_{name}")
-    bronze = {n: store.read(spark, "bronze", f"bronze_{n}") for n in FEEDS}
-    bronze["impressions"] = read_bronze_impressions(spark, store)
+    bronze = {n: read_bronze_impressions(spark, store) if n == "impressions"
+              else store.read(spark, "bronze", f"bronze_{n}") for n in FEEDS}
     for name, spec in FEEDS.items():
         store.replace(feeds.silver_from_bronze(bronze[name], spec), "silver", f"silver_{name}")
     silver = {n: store.read(spark, "silver", f"silver_{n}") for n in FEEDS}
@@ -155,7 +165,8 @@ def refresh_warehouse(spark: SparkSession, store: TableStore, *, skew_safe: bool
              [("silver", f"silver_{n}") for n in FEEDS] + [("silver", "identity_map")] + \
              [("gold", t) for t in ("attributed_conversions", "campaign_performance_summary",
                                     "data_quality_diagnostics")]
-    report = [(layer, name, store.read(spark, layer, name).count()) for layer, name in layout]
+    report = [(layer, name, (bronze["impressions"] if name == BRONZE_IMPRESSIONS
+                             else store.read(spark, layer, name)).count()) for layer, name in layout]
     return spark.createDataFrame(report, "layer string, table_name string, row_count bigint")
 
 

@@ -11,6 +11,8 @@ and ``file_source_name`` (the base name of the record's file).
 from __future__ import annotations
 
 import os
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,20 +56,33 @@ def text_with_lineage(raw: DataFrame, run_instant: str,
                       null_texts: tuple[str, ...] = NULL_TEXTS) -> DataFrame:
     """A file-source DataFrame of text fields, cleaned and stamped."""
     cols = list(raw.columns)
+    # Spark gives the name in URL form, where a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return raw.select(*clean_fields(raw, cols, null_texts),
                       F.lit(run_instant).alias("ingested_at"),
-                      F.col("_metadata.file_name").alias("file_source_name"))
+                      name.alias("file_source_name"))
 
 
 def read_feed_csv(spark: SparkSession, path: str, run_instant: str, *,
                   multi_line: bool = True, null_texts: tuple[str, ...] = NULL_TEXTS) -> DataFrame:
     """One feed (a file or a folder of files) as all-text columns plus lineage.
 
-    Columns come from the header, so they are bound by name, never by
-    position; no schema is inferred.
+    Each file's columns come from its own header, so they are bound by name, never
+    by position.  Files of one folder may order their columns differently; a column
+    that a file lacks is NULL there.  No type is inferred.
     """
-    raw = spark.read.options(**csv_options(multi_line)).csv(path)
-    return text_with_lineage(raw, run_instant, null_texts)
+    reader = spark.read.options(**csv_options(multi_line))
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+    if len(files) < 2:
+        return text_with_lineage(reader.csv(path), run_instant, null_texts)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in files:
+        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    parts = [text_with_lineage(reader.csv(same), run_instant, null_texts)
+             for header, same in by_header.items() if header]
+    if not parts:
+        return text_with_lineage(reader.csv(path), run_instant, null_texts)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def ingest_manifest(spark: SparkSession, folder: str, manifest: dict[str, str],
