@@ -177,12 +177,14 @@ def fit(sample: DataFrame) -> Trees:
                 list(STATISTICS.values()))
 
 
-def judge(docs: DataFrame, trees: Trees, text_column: str = "text") -> DataFrame:
+def judge(docs: DataFrame, trees: Trees, text_column: str = "text", least_words: int = 20,
+          most_repeated: int = 30) -> DataFrame:
     """Add the counts of each whole text, ``base_failed`` and ``kept``.
 
-    The fixed limits fail a text with under 20 words, or with over 30 % of its words in
-    repeated eight-word windows.  Of the others the trees keep those that score 0.5 or
-    more.  A NULL or empty text has no words and fails.
+    The fixed limits fail a text with under ``least_words`` words, or with over
+    ``most_repeated`` % of its words in repeated eight-word windows.  Of the others the
+    trees keep those that score 0.5 or more.  With the limits 1 and 100 the trees decide
+    on every text that has a word.  A NULL or empty text has none and is never kept.
     """
     added = (*COUNTS, "base_failed", "kept")
     if clash := set(added) & set(docs.columns):
@@ -190,7 +192,7 @@ def judge(docs: DataFrame, trees: Trees, text_column: str = "text") -> DataFrame
 
     def work(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         counts, statistics = measure(rows.column(text_column))
-        failed = (counts[:, 0] < 20) | (100 * counts[:, 4] > 30 * counts[:, 0])
+        failed = (counts[:, 0] < max(least_words, 1)) | (100 * counts[:, 4] > most_repeated * counts[:, 0])
         kept = ~failed & (trees.scores(statistics) >= 0.5)
         yield pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, counts.T.copy()), pa.array(failed), pa.array(kept)],
                                          [*rows.schema.names, *added])

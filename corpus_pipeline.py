@@ -30,9 +30,9 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents without words and those that the trees reject; short clean ones stay."""
     trees = quality_rules.fit(_sample(spark, sf_dir, quality_rules.ROWS_PER_CLASS))
-    return quality_rules.judge(docs, trees).where("kept").select(*docs.columns)
+    return quality_rules.judge(docs, trees, least_words=1, most_repeated=100).where("kept").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,9 +14,11 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from adtrail.llm import packing, quality_rules, subword_classifier
 from adtrail.llm.chat_format import format_chats
 from adtrail.llm.license_scan import find_licenses
+from adtrail.llm.queries import ruled_documents
 from adtrail.llm.sharding import assign_shards
 from adtrail.llm.similarity_join import one_of_each, similar_documents
 from adtrail.llm.token_ids import decode, encode
@@ -121,6 +123,19 @@ def test_quality_counts_and_held_out_labels(spark):
     assert counts == [[0, 0, 0, 0, 0], [0, 0, 0, 0, 0], [6, 7, 1, 1, 0], [16, 16, 0, 0, 16]]
 
 
+def test_pipeline_keeps_short_clean_texts(spark, scratch):
+    rand = random.Random(5)
+    good = [" ".join("".join(rand.choices(SYLLABLES, k=2)) for _ in range(rand.randrange(5, 60))) for _ in range(200)]
+    texts = good + [re.sub(" ", "### ", t) for t in good]
+    docs = spark.createDataFrame(list(enumerate([*texts, None, " "])), "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, int(i < 200)) for i in range(400)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    kept = {r.doc_id for r in corpus_pipeline.apply_quality_rules(spark, docs, scratch).collect()}
+    assert kept == set(range(200))
+    fixed = {r.doc_id for r in ruled_documents(spark, scratch).where("kept").collect()}
+    assert fixed == {i for i in range(200) if len(good[i].split()) >= 20}
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = spark.range(3000).select("id", (F.col("id") % 7 + 10).alias("size"),
                                     F.when(F.col("id") < 1000, 5).otherwise(F.xxhash64("id")).alias("hash"))
