@@ -1,10 +1,10 @@
-"""Known license texts inside documents, found by MinHash over overlapping windows.
+"""Known license texts inside documents, found by minima of hashed word n-grams.
 
-Documents are cut into windows a little longer than each template.  A band is one
-minimum of hashed word n-grams.  Window width, step and number of bands follow from
-the template's size so that a passage which holds enough of the template shares a
-band with it with a chance of at least ``1 - MISS``.  Candidates are then verified by
-the exact share of the template's n-grams in the window.
+A few n-grams with the least hashes stand for each template.  There are so many of them
+that a passage which holds enough of the template holds one with a chance of at least
+``1 - MISS``.  Where a document has one, a window a little longer than the template is
+laid so that the n-gram stands in it as it does in the template.  The window is then
+verified by the exact share of the whole template's n-grams in it.
 
 Only built-in functions run on the documents.
 """
@@ -12,42 +12,25 @@ Only built-in functions run on the documents.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The chance that a passage at the limit of ``share`` shares no band with its template.
+#: The chance that a passage at the limit of ``share`` holds none of its template's minima.
 MISS = 0.001
 
-#: Longer templates are looked up by pieces of so many n-grams, each a template of its own.
-PIECE = 12
-
 #: Templates are held by every task, so their number is bounded.
 MOST_TEMPLATES = 5000
 
 WORDS = 5
 
 
-class Window(NamedTuple):
-    """Windows for templates of ``size`` n-grams: every ``step`` n-grams one of ``width``."""
-    size: int
-    step: int
-    width: int
-    bands: int
-
-
-def window_for(size: int, share: float, most_bands: int = 10) -> Window:
-    """The window that needs the fewest band values per n-gram of text."""
-    held = math.ceil(size * share)
-
-    def at(step: int) -> Window:
-        width = size + step - 1
-        likeness = held / (width + size - held)
-        return Window(size, step, width, 1 if likeness == 1 else math.ceil(math.log(MISS) / math.log(1 - likeness)))
-    fitting = [w for w in map(at, range(1, size + 1)) if w.bands <= most_bands]
-    return min(fitting or [at(1)], key=lambda w: w.bands / w.step)
+def minima_for(size: int, share: float) -> int:
+    """How many of a template's ``size`` n-grams to look for."""
+    certain = size - math.ceil(size * share) + 1
+    return certain if share >= 1 else min(certain, math.ceil(math.log(MISS) / math.log(1 - share)))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -63,18 +46,29 @@ def ngrams(text: Column) -> Column:
             *[F.get(h, i + (k - 1)) for k in range(WORDS)]))).otherwise(F.array().cast("array<bigint>")))
 
 
-def _least(grams: str, number: int) -> Column:
-    """The n-gram whose hash for one band is the least; its value stands for the band."""
-    return F.array_min(F.transform(grams, lambda g: F.struct(F.xxhash64(g, F.lit(number)).alias("hash"), g.alias("gram"))))["gram"]
-
-
-def _starts(grams: Column, window: Window) -> Column:
-    return F.sequence(F.lit(0), F.size(grams) - 1, F.lit(window.step))
+def _places(templates: list[list[int]], share: float) -> Column:
+    """A constant map from each minimum to the templates that hold it and where they do."""
+    found = defaultdict(list)
+    for number, grams in enumerate(templates):
+        least = set(sorted(set(grams))[: minima_for(len(set(grams)), share)])
+        for at, gram in enumerate(grams):
+            if gram in least:
+                found[gram].append(f"struct({number} AS template, {at} AS at, {len(grams)} AS size, {len(grams) // 8 + 1} AS step)")
+    return F.expr(f"map({', '.join(f'{gram}L, array({', '.join(places)})' for gram, places in found.items())})")
 
 
-def _inside(grams: Column, start: Column, window: Window) -> list[Column]:
-    """The window's n-grams; NULL behind the end of the text."""
-    return [F.get(grams, start + k) for k in range(window.width)]
+def _windows(grams: Column, places: Column) -> Column:
+    """(template, first_word, window) around the minima in a text; those of one passage share their windows."""
+    def around(w: Column) -> Column:
+        first = F.greatest((w["nth"] - 1) * w["step"], F.lit(0))
+        return F.struct(w["template"].alias("template"), first.alias("first_word"),
+                        F.slice(grams, first + 1, (w["nth"] + 2) * w["step"] + w["size"] - first).alias("window"))
+    hits = _let(F.array_intersect(grams, F.map_keys(places)), lambda known: F.filter(
+        F.transform(grams, lambda g, i: F.struct(g.alias("gram"), i.alias("at"))), lambda x: F.array_contains(known, x["gram"])))
+    return F.transform(F.array_distinct(F.flatten(F.transform(hits, lambda x: F.transform(
+        F.element_at(places, x["gram"]), lambda p: F.struct(
+            p["template"].alias("template"), p["size"].alias("size"), p["step"].alias("step"),
+            F.floor((x["at"] - p["at"]) / p["step"]).cast("int").alias("nth")))))), around)
 
 
 def find_licenses(docs: DataFrame, templates: Iterable[tuple[str, str]], share: float = 0.75,
@@ -82,41 +76,28 @@ def find_licenses(docs: DataFrame, templates: Iterable[tuple[str, str]], share:
     """(id column, license, share, first_word, passages), a row per document and license in it.
 
     ``templates`` are (license, text) pairs of at least five words.  ``share`` is the
-    greatest part of a template's n-grams found in one window, ``first_word`` where the
-    first such window begins (from 0), ``passages`` the number of windows.  Documents
+    greatest part of a whole template's n-grams found in one window, ``first_word`` where
+    the first such window begins (from 0), ``passages`` the number of windows.  Documents
     without a match, without text or with fewer than five words have no row.
     """
     templates = [t for t in dict.fromkeys(templates) if t[1]]
     if len(templates) > MOST_TEMPLATES:
         raise ValueError(f"at most {MOST_TEMPLATES} templates, not {len(templates)}")
     spark = docs.sparkSession
-    known = [(r["license"], sorted(set(r["grams"][k : k + PIECE]))) for r in spark.createDataFrame(
+    known = [(r["license"], r["grams"]) for r in spark.createDataFrame(
         templates, "license string, text string").select("license", ngrams(F.col("text")).alias("grams")).collect()
-        for k in range(0, len(r["grams"]), PIECE)]
+        if r["grams"]]
     if not known:
         return docs.limit(0).select(id_column, F.lit("").alias("license"), F.lit(0.0).alias("share"),
                                     F.lit(0).alias("first_word"), F.lit(0).cast("long").alias("passages"))
-    windows = [window_for(size, share) for size in sorted({len(g) for _, g in known})]
-    bands = range(max(w.bands for w in windows))
-    values = spark.createDataFrame([(name, len(grams), grams) for name, grams in known],
-                                   "license string, size int, template array<bigint>") \
-        .withColumn("minima", F.array(*[_least("template", b) for b in bands]))
-    # A window shares a band with a template only if it holds the template's n-gram of that band.
-    marks = F.array(*[F.lit(m) for m in sorted({m for r in values.select("minima").collect() for m in r["minima"]})])
-    grams = docs.select(F.col(id_column).alias("id"), ngrams(F.col(text_column).cast("string")).alias("grams")) \
-        .where(F.arrays_overlap("grams", marks))
-
-    def cut(window: Window) -> Column:
-        return F.transform(_starts(F.col("grams"), window), lambda i: F.struct(
-            F.lit(window.size).alias("size"), i.alias("first_word"),
-            F.array_compact(F.array(*_inside(F.col("grams"), i, window))).alias("window")))
-
-    own = values.select("license", "size", "template", F.posexplode("minima").alias("band", "value"))
-    return grams.select("id", F.explode(F.concat(*map(cut, windows))).alias("w")).select("id", "w.*") \
-        .where(F.arrays_overlap("window", marks)) \
-        .select("*", F.posexplode(F.array(*[_least("window", b) for b in bands])).alias("band", "value")) \
-        .join(F.broadcast(own), ["size", "band", "value"]) \
-        .withColumn("share", F.size(F.array_intersect("window", "template")) / F.col("size")) \
+    places = _places([grams for _, grams in known], share)
+    whole = spark.createDataFrame([(n, name, sorted(set(grams))) for n, (name, grams) in enumerate(known)],
+                                  "template int, license string, held array<bigint>")
+    return docs.select(F.col(id_column).alias("id"), ngrams(F.col(text_column).cast("string")).alias("grams")) \
+        .where(F.arrays_overlap("grams", F.map_keys(places))) \
+        .select("id", F.explode(_windows(F.col("grams"), places)).alias("w")).select("id", "w.*") \
+        .join(F.broadcast(whole), "template") \
+        .withColumn("share", F.size(F.array_intersect("window", "held")) / F.size("held")) \
         .where(F.col("share") >= share).groupBy("id", "license").agg(
             F.max("share").alias("share"), F.min("first_word").alias("first_word"),
             F.count_distinct("first_word").alias("passages")).withColumnRenamed("id", id_column)

@@ -164,6 +164,16 @@ def test_licenses_are_found_inside_texts(spark):
     assert rows[3] == ("own", 1.0) and set(rows) == {3, 4}
 
 
+def test_share_is_that_of_the_whole_license(spark):
+    words = ["".join(random.Random(k).choices(SYLLABLES, k=4)) + str(k) for k in range(400)]
+    part, most = words[96:112], words[:150] + ["someone", "else"] + words[170:]
+    texts = [" ".join(["before"] * 700 + w + ["behind"] * 90) for w in (words, part, words[-5:], most, words[:200])]
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), [("long", " ".join(words))])
+    rows = {r.doc_id: r for r in found.collect()}
+    assert set(rows) == {0, 3} and rows[0].share == 1 and 600 <= rows[0].first_word <= 700
+    assert rows[3].share == (146 + 226) / 396
+
+
 def test_results_follow_their_calls(spark):
     kind = "conv_id long, turn long, role string, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string"
     tools = {"add": {"properties": {"n": {"type": "integer"}}, "required": ["n"]}}
