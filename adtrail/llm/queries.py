@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,10 @@ URL_RULES = (
     Rule("block", "com", "/de/"),
 )
 
-#: The notices by which a text names its license.
+#: Whole licenses and the headers that they give for source files, named ``<license>[.header].txt``.
+LICENSE_TEXTS = Path(__file__).parent / "license_texts"
+
+#: The short notices by which a text names its license.
 LICENSE_NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("MIT", "Released under the MIT License."),
@@ -44,9 +48,18 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def license_texts() -> list[tuple[str, str]]:
+    """(license, text) of whole licenses and headers."""
+    return [(path.stem.removesuffix(".header"), path.read_text(encoding="utf-8")) for path in sorted(LICENSE_TEXTS.glob("*.txt"))]
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """Each license whose notice a document holds."""
-    return find_licenses(table(spark, folder, "documents"), LICENSE_NOTICES)
+    """Each license whose text, header or short notice a document holds.
+
+    Licenses with nearly the same words, such as two versions of one, get a row each; the
+    greatest share tells which it is.
+    """
+    return find_licenses(table(spark, folder, "documents"), [*LICENSE_NOTICES, *license_texts()])
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

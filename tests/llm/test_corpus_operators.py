@@ -18,7 +18,7 @@ import corpus_pipeline
 from adtrail.llm import packing, quality_rules, subword_classifier
 from adtrail.llm.chat_format import format_chats
 from adtrail.llm.license_scan import find_licenses
-from adtrail.llm.queries import ruled_documents
+from adtrail.llm.queries import document_licenses, license_texts, ruled_documents
 from adtrail.llm.sharding import assign_shards
 from adtrail.llm.similarity_join import one_of_each, similar_documents
 from adtrail.llm.token_ids import decode, encode
@@ -174,6 +174,17 @@ def test_share_is_that_of_the_whole_license(spark):
     assert rows[3].share == (146 + 226) / 396
 
 
+def test_whole_licenses_and_headers_are_known(spark, scratch):
+    known = license_texts()
+    rows = [(i, f"Copyright 2020 Some One\n{text}\n" + "code " * 50) for i, (_, text) in enumerate(known)] + [(99, "plain words " * 30)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    best = {}
+    for r in document_licenses(spark, scratch).collect():
+        best.setdefault(r.doc_id, {})[r.license] = r.share
+    assert len(known) > 15 and set(best) == set(range(len(known)))
+    assert all(best[i][name] == max(best[i].values()) == 1 for i, (name, _) in enumerate(known))
+
+
 def test_results_follow_their_calls(spark):
     kind = "conv_id long, turn long, role string, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string"
     tools = {"add": {"properties": {"n": {"type": "integer"}}, "required": ["n"]}}
