@@ -1,31 +1,20 @@
-"""Token ids of a byte-level BPE tokenizer, each distinct word tokenized once per Python worker."""
+"""Token ids of a byte-level BPE tokenizer, whole texts at a time."""
 
 from __future__ import annotations
 
 import json
-import re
-from array import array
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 from adtrail.llm.bpe import byte_symbols
 
 #: How byte-level tokenizers cut a text before they merge bytes.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-_WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-
-#: A run of other characters with all white space before it, or the white space at the end.
-#: The tokenizer's own rule never joins a character with white space that follows it, and
-#: looks no further than the next character after white space, so the ids of a text are
-#: those of its pieces.
-PIECE = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-
-#: Pieces a worker remembers before it forgets those it has not met lately.
-REMEMBERED = 250_000
-
 
 class ByteTokens:
     """Encodes texts with a tokenizer file; special tokens in a text count as such."""
@@ -39,22 +28,30 @@ class ByteTokens:
         byte = {s: b for b, s in enumerate(byte_symbols())}
         ranks = {bytes(map(byte.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
         self._encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._path = path
         #: The narrowest unsigned type that holds every id.
         self.width = "<u2" if max([*ranks.values(), *special.values()]) < 2**16 else "<u4"
-        self._young: dict[str, bytes] = {}
-        self._old: dict[str, bytes] = {}
-
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text, as little-endian unsigned 32-bit integers."""
-        if len(self._young) > REMEMBERED:
-            self._young, self._old = {}, self._young
-        young, old = self._young, self._old
-        split = [PIECE.findall(t) for t in texts]
-        encode = self._encoding.encode
-        for pieces in split:
-            for p in set(pieces).difference(young):
-                young[p] = old.get(p) or array("I", encode(p, allowed_special="all")).tobytes()
-        return [b"".join(map(young.__getitem__, pieces)) for pieces in split]
+
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text.
+
+        Very long runs of white space exhaust the stack of the fast encoder's pattern
+        search; such a text goes to the slower one.
+        """
+        for text in texts:
+            try:
+                ids = self._encoding.encode_to_numpy(text, allowed_special="all")
+            except ValueError:
+                ids = np.array(_patient(self._path).encode(text, add_special_tokens=False).ids, np.uint32)
+            yield ids.astype(self.width)
+
+
+@lru_cache(maxsize=2)
+def _patient(path: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 @lru_cache(maxsize=2)

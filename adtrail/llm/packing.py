@@ -27,11 +27,10 @@ def _tokenize(tokenizer: str, end_id: int):
     """(id, text) to (id, part, place, ids): ids as 16-bit integers if they fit, else 32-bit."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, place = byte_tokens(tokenizer), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], encoder.width)
         for rows in batches:
             for first, texts in slices(rows.column("text")):
-                found = encoder.encode([t or "" for t in texts.to_pylist()])
-                ids = [np.frombuffer(f + end, "<u4").astype(encoder.width) for f in found]
+                ids = [np.append(i, end) for i in encoder.encode(t or "" for t in texts.to_pylist())]
                 ends = place + np.cumsum([len(i) for i in ids], dtype=np.int64)
                 yield batch({"id": rows.column("id").slice(first, len(texts)),
                              "part": np.full(len(ids), part, np.int32),
