@@ -15,7 +15,8 @@ of those links, and it is exact: no candidate is dropped or capped.
    group of k near copies thus costs a few times k comparisons, not k * k.
 4. *The rest.*  Documents that are not in their last pivot's component are paired
    with all others of the n-gram, as far as the length and positional filters
-   allow.  Each pair is verified once, after a suffix filter.
+   allow.  This goes by growing slices of the others, and what one slice connects
+   is left out of the next.  Each pair is verified once, after a suffix filter.
 
 Hashes have 64 bits.  Two different n-grams or texts share one with a chance of
 about one in 10^19 a pair.
@@ -37,6 +38,10 @@ from adtrail.llm.words import hash_spans, lower_ascii, mix, ngram_hashes, runs,
 from adtrail.operators.components import connected_components
 
 
+#: Where the slices of partners end, the last end being the number of equal parts.
+SLICES = (1, 8, 64)
+
+
 def ngram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Per text the sorted distinct hashes of its ``size``-word n-grams.
 
@@ -184,6 +189,12 @@ def _joined(near: DataFrame | None, links: DataFrame) -> DataFrame:
     return saved(connected_components(links))
 
 
+def _placed(prefix: DataFrame, near: DataFrame) -> DataFrame:
+    """The prefix rows with the component that each document is in by now."""
+    return saved(prefix.join(near.withColumnRenamed("node_key", "key"), "key", "left").select(
+        *prefix.columns, F.coalesce("component_key", "key").alias("component")))
+
+
 def _filters(a: str, b: str, percent: int) -> Column:
     """Length and positional filter for two prefix rows that share an n-gram.
 
@@ -266,21 +277,28 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         tried = tried.unionByName(pairs) if tried else pairs
         links = _links(pairs, sets, percent)
         near = _joined(near, links)
-        placed = saved(prefix.join(near.withColumnRenamed("node_key", "key"), "key", "left").select(
-            *prefix.columns, F.coalesce("component_key", "key").alias("component")))
+        placed = _placed(prefix, near)
         found = links.count()
         most = max(most, found)
         if found * 20 <= most:
             break
 
-    heads = placed.groupBy("gram").agg(F.min("component").alias("head"), F.max("component").alias("other")) \
-        .where("head <> other").join(pivots.select("gram", "key"), "gram") \
-        .join(placed.select("gram", "key", F.col("component").alias("own")), ["gram", "key"]).select("gram", "own")
-    apart = placed.join(heads, "gram").where("component <> own").drop("own")
-    rest = _pairs(apart.alias("a").join(placed.alias("b"), "gram").where("a.component <> b.component")
-                  .where(_filters("a", "b", percent))).join(tried, ["src", "dst"], "left_anti")
-    final = _joined(near, _links(rest, sets, percent))
-    return rows.select("id", "key", "n").join(final.withColumnRenamed("node_key", "key"), "key", "left") \
+    # Few partners come first: what they link needs no comparison with the many that follow.
+    first = 0
+    for end in SLICES:
+        heads = placed.groupBy("gram").agg(F.min("component").alias("head"), F.max("component").alias("other")) \
+            .where("head <> other").join(pivots.select("gram", "key"), "gram") \
+            .join(placed.select("gram", "key", F.col("component").alias("own")), ["gram", "key"]).select("gram", "own")
+        apart = placed.join(heads, "gram").where("component <> own").drop("own")
+        partners = placed.where(F.pmod(F.xxhash64(F.lit("slice"), "key"), F.lit(SLICES[-1])).between(first, end - 1))
+        pairs = saved(_pairs(apart.alias("a").join(partners.alias("b"), "gram").where("a.component <> b.component")
+                             .where(_filters("a", "b", percent))).join(tried, ["src", "dst"], "left_anti"))
+        tried = tried.unionByName(pairs)
+        near = _joined(near, _links(pairs, sets, percent))
+        if end < SLICES[-1]:
+            placed = _placed(prefix, near)
+        first = end
+    return rows.select("id", "key", "n").join(near.withColumnRenamed("node_key", "key"), "key", "left") \
         .select("id", "key", "n", F.coalesce("component_key", "key").alias("component"))
 
 
