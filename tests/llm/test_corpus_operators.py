@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from adtrail.llm import packing, quality_rules, subword_classifier
+from adtrail.llm import packing, quality_rules, similarity_join, subword_classifier
 from adtrail.llm.chat_format import format_chats
 from adtrail.llm.license_scan import find_licenses
 from adtrail.llm.queries import document_licenses, license_texts, ruled_documents
@@ -68,6 +68,43 @@ def test_similarity_join_finds_every_link(docs):
     assert kept.count() == len({g for (_, s), g in zip(nodes, group) if s}) + sum(not s for _, s in nodes)
 
 
+def test_few_pairs_are_compared_among_texts_just_under_the_limit(spark, monkeypatch):
+    compared = []
+    links = similarity_join._links
+
+    def counted(pairs, *rest):
+        compared[-1] += pairs.count()
+        return links(pairs, *rest)
+    monkeypatch.setattr(similarity_join, "_links", counted)
+    rand = random.Random(5)
+    base = [f"word{n}" for n in range(70)]
+    for count in (150, 300):
+        texts = []
+        for n in range(count):
+            words = list(base)
+            for place in rand.sample(range(70), 2):
+                words[place] = f"other{n}x{place}"
+            texts.append((n, " ".join(words)))
+        compared.append(0)
+        found = similar_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+        grams = [{t[k:k + 5] for k in range(66)} for t in (tuple(t.split()) for _, t in texts)]
+        group = list(range(count))
+        for a, b in combinations(range(count), 2):
+            if 100 * len(grams[a] & grams[b]) >= 75 * len(grams[a] | grams[b]):
+                group = [group[a] if g == group[b] else g for g in group]
+        assert {r.doc_id: r.component_id for r in found} == {n: group.index(g) for n, g in enumerate(group)}
+    # All pairs would be 11175 and 44850; without the slices 7472 and 37163 are compared.
+    assert compared[0] * 5 < 11175 and compared[1] * 5 < 44850
+
+
+def test_packing_takes_very_long_white_space(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = " " * 1_000_000 + "x"
+    pieces = packing.pack(spark.createDataFrame([(1, text)], "doc_id long, text string"), path).orderBy("start").collect()
+    ids = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert b"".join(bytes(r.ids) for r in pieces) == np.array(ids + [0], "<u4").tobytes()
+
+
 def test_packing_holds_each_token_once(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
