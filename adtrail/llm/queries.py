@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.llm import quality_rules, subword_classifier
+from adtrail.llm.decontamination import find_overlap
 from adtrail.llm.labelled import labelled_sample
 from adtrail.llm.license_scan import find_licenses
 from adtrail.llm.packing import pack
@@ -124,3 +125,12 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict of each page's URL."""
     return judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages of the benchmark, and of which items."""
+    found = find_overlap(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    items = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    n_hit = F.size("hits").cast("long")
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(items.cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
