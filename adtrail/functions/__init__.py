@@ -2,7 +2,6 @@
 
 from adtrail.functions.expressions import (
     NULL_KEY_TEXT,
-    bucket_index,
     first_non_null,
     flag_to_int,
     lookback_start,

@@ -90,15 +90,6 @@ def lookback_start(ts: str | Column, days: int) -> Column:
     return _col(ts) - F.make_dt_interval(F.lit(days))
 
 
-def bucket_index(ts: str | Column, minutes: int) -> Column:
-    """Index of the ``minutes``-wide wall-clock bucket holding ``ts``.
-
-    Counted from 1970-01-01 on the wall clock, so no time zone is involved.
-    """
-    since = F.timestamp_diff("MINUTE", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
-    return F.floor(since / F.lit(minutes)).cast("long")
-
-
 def wall_clock_literal(value) -> Column:
     """A timestamp_ntz literal from a naive datetime read back from Spark.
 

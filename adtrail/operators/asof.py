@@ -6,15 +6,17 @@ lookback is quadratic per member; a single window per member puts a very
 active member (a shared kiosk cookie) into one task.  This operator does
 neither:
 
-1. Time is cut into fixed wall-clock buckets.  Markers and probes are unioned
-   and shuffled once, by (key, bucket).  Inside a cell a running
-   ``last(..., ignorenulls)`` over time order carries the nearest marker to
-   each probe, and whole-cell window aggregates give each cell's latest and
-   earliest marker and its marker count on the same partitioning.
-2. The cells (one row per (key, bucket) with activity) are carried across
-   buckets with a running window per key.  That window holds one row per
-   active bucket, so its size is bounded by the time span, not by the data.
-3. A probe's answer is the in-cell marker if any, else the carried one.
+1. Markers and probes are stacked and stored once.  All rows of a key form one
+   cell.  A cell with more than ``cell_rows`` rows is cut at quantiles of its
+   times, again and again until every cell is small enough.  Cells thus follow
+   the rows, not the clock: a member with millions of exposures in one hour is
+   spread over as many tasks as one with as many in a year.  Only rows at one
+   and the same instant stay together.
+2. Inside a cell a running ``last(..., ignorenulls)`` over time order carries
+   the nearest marker to each probe.
+3. If any key was cut, one row per cell (latest and earliest marker, summed
+   weight) is carried across the cells of a key.  A probe's answer is the
+   in-cell marker if any, else the carried one.
 
 Several lookups (each a probe time column, a direction and whether equal
 times count) run in the same pass.  Among markers at the same instant the
@@ -28,10 +30,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtrail.functions import bucket_index
 from adtrail.session import materialize
 
-DEFAULT_BUCKET_MINUTES = 60
+# Rows of one key that a task takes before the key is cut.
+CELL_ROWS = 500_000
+# No table is cut into more cells than about this, which bounds what is broadcast.
+MOST_CELLS = 2_000
+# Cuts per cell and round.
+CUTS = 63
 
 
 @dataclass(frozen=True)
@@ -53,10 +59,29 @@ class Lookup:
             raise ValueError("direction must be 'backward' or 'forward'")
 
 
+def _cut_cells(rows: DataFrame, cell_rows: int) -> tuple[DataFrame, bool]:
+    """``rows`` with ``_b``, the cell within its key in time order, and whether any key was cut."""
+    limit = max(cell_rows, rows.count() // MOST_CELLS)
+    rows, cut = rows.withColumn("_b", F.lit(0).cast("long")), False
+    quantiles = F.percentile_approx("_t", [(n + 1) / (CUTS + 1) for n in range(CUTS)], 10_000)
+    while True:
+        # At most rows / limit cells can be too full, so their cuts are small enough to broadcast.
+        full = rows.groupBy("_k", "_b").agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_low"), F.max("_t").alias("_high")) \
+            .where((F.col("_n") > limit) & (F.col("_low") < F.col("_high"))).select("_k", "_b")
+        cuts = materialize(rows.join(F.broadcast(full), ["_k", "_b"], "left_semi").groupBy("_k", "_b").agg(quantiles.alias("_cuts")))
+        if cuts.isEmpty():
+            return rows, cut
+        # Rows at a cut have their own place between those before and after, so every round divides each full cell.
+        place = F.size(F.filter("_cuts", lambda c: c < F.col("_t"))) + F.size(F.filter("_cuts", lambda c: c <= F.col("_t")))
+        rows = rows.join(F.broadcast(cuts), ["_k", "_b"], "left").withColumn(
+            "_b", F.col("_b") * (2 * CUTS + 1) + F.when(F.col("_cuts").isNull(), 0).otherwise(place)).drop("_cuts")
+        cut = True
+
+
 def asof_lookups(markers: DataFrame, probes: DataFrame, *, key: str, marker_time: str,
                  payload: list[str], probe_columns: list[str], lookups: list[Lookup],
                  weight: Column | None = None,
-                 bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+                 cell_rows: int = CELL_ROWS) -> DataFrame:
     """One row per probe and lookup: ``probe_columns``, ``lookup`` (its name),
     ``marker`` (struct of ``t`` and ``payload``, NULL if none) and, with
     ``weight``, ``marker_weight``: summed weights of markers on the probe's
@@ -85,52 +110,47 @@ def asof_lookups(markers: DataFrame, probes: DataFrame, *, key: str, marker_time
                  F.col("_q.s").alias("_s")).where(F.col("_k").isNotNull() & F.col("_t").isNotNull())
     p_type = p.schema["_p"].dataType
 
-    cell = (m.select("_k", "_t", F.lit(0).alias("_s"), F.lit(None).cast("int").alias("_l"), "_m",
+    stacked = (m.select("_k", "_t", F.lit(0).alias("_s"), F.lit(None).cast("int").alias("_l"), "_m",
                      "_w", F.lit(None).cast(p_type).alias("_p"))
             .unionByName(p.select("_k", "_t", "_s", "_l", F.lit(None).cast(m_type).alias("_m"),
-                                  F.lit(0).cast("long").alias("_w"), "_p"))
-            .withColumn("_b", bucket_index("_t", bucket_minutes)))
+                                  F.lit(0).cast("long").alias("_w"), "_p")))
+    # The cuts, the lookups and the carried markers all come from these rows: write them once.
+    cells, cut = _cut_cells(materialize(stacked), cell_rows)
 
-    whole = Window.partitionBy("_k", "_b")
+    cell = Window.partitionBy("_k", "_b")
     cols = [F.col(c) for c in ("_k", "_b", "_s", "_l", "_p")]
+    summary = []
     if has_back:
-        back = whole.orderBy(F.col("_t").asc(), F.col("_s").asc(), F.col("_m").asc_nulls_first()) \
+        back = cell.orderBy(F.col("_t").asc(), F.col("_s").asc(), F.col("_m").asc_nulls_first()) \
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cols += [F.last("_m", ignorenulls=True).over(back).alias("_near_b"),
-                 F.max("_m").over(whole).alias("_cell_last")]
+        cols.append(F.last("_m", ignorenulls=True).over(back).alias("_near_b"))
+        summary.append(F.max("_m").alias("_cell_last"))
         if use_weight:
-            cols += [F.sum("_w").over(back).alias("_run_w"), F.sum("_w").over(whole).alias("_cell_w")]
+            cols.append(F.sum("_w").over(back).alias("_run_w"))
+            summary.append(F.sum("_w").alias("_cell_w"))
     if has_fwd:
-        fwd = whole.orderBy(F.col("_t").desc(), F.col("_s").asc(), F.col("_m").desc_nulls_first()) \
+        fwd = cell.orderBy(F.col("_t").desc(), F.col("_s").asc(), F.col("_m").desc_nulls_first()) \
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cols += [F.last("_m", ignorenulls=True).over(fwd).alias("_near_f"),
-                 F.min("_m").over(whole).alias("_cell_first")]
-    # Probes and cell summaries both come from this scan: write it once.
-    scanned = materialize(cell.select(*cols))
-
-    # One row per cell, carried across buckets of the same key.
-    summary = []
-    if has_back:
-        summary.append(F.max("_cell_last").alias("_cell_last"))
-        if use_weight:
-            summary.append(F.max("_cell_w").alias("_cell_w"))
-    if has_fwd:
-        summary.append(F.max("_cell_first").alias("_cell_first"))
-    cells = scanned.groupBy("_k", "_b").agg(*summary)
-    carried_cols = [F.col("_k"), F.col("_b")]
-    earlier = Window.partitionBy("_k").orderBy(F.col("_b").asc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy("_k").orderBy(F.col("_b").desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    if has_back:
-        carried_cols.append(F.last("_cell_last", ignorenulls=True).over(earlier).alias("_prev"))
-        if use_weight:
-            carried_cols.append(F.sum("_cell_w").over(earlier).alias("_prev_w"))
-    if has_fwd:
-        carried_cols.append(F.last("_cell_first", ignorenulls=True).over(later).alias("_next"))
-    carried = cells.select(*carried_cols)
+        cols.append(F.last("_m", ignorenulls=True).over(fwd).alias("_near_f"))
+        summary.append(F.min("_m").alias("_cell_first"))
+    found = cells.select(*cols).where(F.col("_s") != 0)
+
+    carried = {"_prev": F.lit(None).cast(m_type), "_prev_w": F.lit(0), "_next": F.lit(None).cast(m_type)}
+    if cut:
+        # One row per cell, carried across the cells of the same key.
+        earlier = Window.partitionBy("_k").orderBy(F.col("_b").asc()).rowsBetween(Window.unboundedPreceding, -1)
+        later = Window.partitionBy("_k").orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        if has_back:
+            carried["_prev"] = F.last("_cell_last", ignorenulls=True).over(earlier)
+            if use_weight:
+                carried["_prev_w"] = F.sum("_cell_w").over(earlier)
+        if has_fwd:
+            carried["_next"] = F.last("_cell_first", ignorenulls=True).over(later)
+        found = found.join(cells.groupBy("_k", "_b").agg(*summary).select(
+            "_k", "_b", *[c.alias(name) for name, c in carried.items()]), ["_k", "_b"], "left")
+    else:
+        found = found.withColumns(carried)
 
-    joined = scanned.where(F.col("_s") != 0).join(carried, ["_k", "_b"], "left")
     names = F.element_at(F.array(*[F.lit(lk.name) for lk in lookups]), F.col("_l") + 1)
     backward = F.element_at(F.array(*[F.lit(lk.direction == "backward") for lk in lookups]),
                             F.col("_l") + 1)
@@ -141,19 +161,19 @@ def asof_lookups(markers: DataFrame, probes: DataFrame, *, key: str, marker_time
     if use_weight:
         run_w = (F.col("_run_w") + F.coalesce(F.col("_prev_w"), F.lit(0))) if has_back else F.lit(0)
         out.append(F.when(backward, run_w).otherwise(F.lit(0)).cast("long").alias("marker_weight"))
-    return joined.select(*out)
+    return found.select(*out)
 
 
 def asof_scan(markers: DataFrame, probes: DataFrame, *, key: str, marker_time: str,
               payload: list[str], probe_time: str, probe_columns: list[str],
               weight: Column | None = None, inclusive: bool = True,
               direction: str = "backward",
-              bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+              cell_rows: int = CELL_ROWS) -> DataFrame:
     """A single lookup per probe; see ``asof_lookups``.  Drops the ``lookup`` column."""
     found = asof_lookups(markers, probes, key=key, marker_time=marker_time, payload=payload,
                          probe_columns=probe_columns,
                          lookups=[Lookup("only", probe_time, direction, inclusive)],
-                         weight=weight, bucket_minutes=bucket_minutes)
+                         weight=weight, cell_rows=cell_rows)
     return found.drop("lookup")
 
 

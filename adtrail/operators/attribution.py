@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.functions import lookback_start
-from adtrail.operators.asof import DEFAULT_BUCKET_MINUTES, Lookup, asof_lookups, asof_scan, \
+from adtrail.operators.asof import CELL_ROWS, Lookup, asof_lookups, asof_scan, \
     pivot_lookups
 
 LOOKBACK_DAYS = 14
@@ -31,7 +31,7 @@ def _eligible_lines(purchases: DataFrame) -> DataFrame:
 
 
 def latest_touch(purchases: DataFrame, exposures: DataFrame, *,
-                 bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+                 cell_rows: int = CELL_ROWS,
                  line_columns: list[str] | None = None) -> DataFrame:
     """Each eligible line with its member's latest exposure at or before the scan.
 
@@ -42,15 +42,15 @@ def latest_touch(purchases: DataFrame, exposures: DataFrame, *,
     found = asof_scan(exposures, _eligible_lines(purchases), key="member_token",
                       marker_time="exposure_timestamp", payload=TOUCH_PAYLOAD,
                       probe_time="item_scan_timestamp", probe_columns=cols,
-                      bucket_minutes=bucket_minutes)
+                      cell_rows=cell_rows)
     return found.withColumnRenamed("marker", "touch")
 
 
 def attributed_conversions(purchases: DataFrame, exposures: DataFrame, *,
                            lookback_days: int = LOOKBACK_DAYS,
-                           bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+                           cell_rows: int = CELL_ROWS) -> DataFrame:
     """One row per credited line: the line, its last touch and the latency."""
-    touched = latest_touch(purchases, exposures, bucket_minutes=bucket_minutes)
+    touched = latest_touch(purchases, exposures, cell_rows=cell_rows)
     within = touched.where(F.col("touch").isNotNull() & (
         F.col("touch.t") >= lookback_start("item_scan_timestamp", lookback_days)))
     return within.select(
@@ -65,9 +65,9 @@ def attributed_conversions(purchases: DataFrame, exposures: DataFrame, *,
 
 def stale_exposure_lines(purchases: DataFrame, exposures: DataFrame, *,
                          lookback_days: int = LOOKBACK_DAYS,
-                         bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+                         cell_rows: int = CELL_ROWS) -> DataFrame:
     """Lines whose member was exposed before the scan, but never inside the lookback."""
-    touched = latest_touch(purchases, exposures, bucket_minutes=bucket_minutes)
+    touched = latest_touch(purchases, exposures, cell_rows=cell_rows)
     stale = touched.where(F.col("touch").isNotNull() & (
         F.col("touch.t") < lookback_start("item_scan_timestamp", lookback_days)))
     return stale.select("purchase_line_item_id", "member_token", "total_sales_amount",
@@ -77,13 +77,13 @@ def stale_exposure_lines(purchases: DataFrame, exposures: DataFrame, *,
 
 def lookback_window_sensitivity(purchases: DataFrame, exposures: DataFrame,
                                 windows: tuple[int, ...] = (1, 3, 7, 14, 28), *,
-                                bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+                                cell_rows: int = CELL_ROWS) -> DataFrame:
     """Attributed lines, customers and revenue under several lookbacks.
 
     A line is attributed under lookback L exactly when its latest touch is at
     most L days old, so one as-of pass serves every L.
     """
-    touched = latest_touch(purchases, exposures, bucket_minutes=bucket_minutes) \
+    touched = latest_touch(purchases, exposures, cell_rows=cell_rows) \
         .where(F.col("touch").isNotNull())
     lookbacks = F.explode(F.array(*[F.lit(d) for d in windows])).alias("lookback_days")
     expanded = touched.select("member_token", "total_sales_amount", "item_scan_timestamp",
@@ -107,7 +107,7 @@ def lookback_window_sensitivity(purchases: DataFrame, exposures: DataFrame,
 
 def lookback_touch_counts(purchases: DataFrame, exposures: DataFrame, *,
                           lookback_days: int = LOOKBACK_DAYS,
-                          bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+                          cell_rows: int = CELL_ROWS) -> DataFrame:
     """Per line: how many exposure rows fall in the lookback, and the first and last.
 
     One as-of pass answers three lookups per line: the running count and
@@ -123,7 +123,7 @@ def lookback_touch_counts(purchases: DataFrame, exposures: DataFrame, *,
                Lookup("first", "window_start", direction="forward")]
     found = asof_lookups(exposures, lines, key="member_token", marker_time="exposure_timestamp",
                          payload=[], probe_columns=["purchase_line_item_id", "member_token"],
-                         lookups=lookups, weight=F.lit(1), bucket_minutes=bucket_minutes)
+                         lookups=lookups, weight=F.lit(1), cell_rows=cell_rows)
     found = found.select("purchase_line_item_id", "member_token", "lookup",
                          F.col("marker.t").alias("t"), "marker_weight")
     per_line = pivot_lookups(found, ["purchase_line_item_id", "member_token"], lookups,
@@ -138,7 +138,7 @@ def lookback_touch_counts(purchases: DataFrame, exposures: DataFrame, *,
 
 def tied_last_touches(purchases: DataFrame, exposures: DataFrame, *,
                       lookback_days: int = LOOKBACK_DAYS,
-                      bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+                      cell_rows: int = CELL_ROWS) -> DataFrame:
     """Attributed lines whose latest candidate time is shared by several impressions.
 
     Exposures are first reduced to one row per (member, time) holding the
@@ -155,7 +155,7 @@ def tied_last_touches(purchases: DataFrame, exposures: DataFrame, *,
                       payload=["tied_impressions", "credited_impression_id"],
                       probe_time="item_scan_timestamp",
                       probe_columns=["purchase_line_item_id", "item_scan_timestamp"],
-                      bucket_minutes=bucket_minutes)
+                      cell_rows=cell_rows)
     tied = found.where(F.col("marker").isNotNull()
                        & (F.col("marker.t") >= lookback_start("item_scan_timestamp", lookback_days))
                        & (F.col("marker.tied_impressions") > 1))

@@ -3,10 +3,10 @@
 ``row_number`` over a window puts every row of a group into one task.  That is
 fine while groups are small, but a single key (a shared kiosk cookie, the
 NULL token) can hold a large share of a feed.  ``number_within_groups``
-samples the keys first; when no key is hot it is exactly one window.  Rows
-of hot keys are instead numbered by a range-partitioned global sort, which
-spreads one key over many tasks, plus per-task offsets computed from a
-bounded table (hot keys x partitions) that is broadcast.
+therefore samples the keys first, whatever the size of the table.  A key with
+more rows than a task's fair share is numbered by a range-partitioned global
+sort, which spreads it over many tasks, plus per-task offsets; all other keys
+share one window.
 
 Keeping only the first row of each group never needs this: Spark inserts a
 partial ``WindowGroupLimit`` before the shuffle, so a hot key is cut to one
@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtrail.session import checkpoint_dir
+from adtrail.session import require_checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -67,35 +67,33 @@ def keep_first(df: DataFrame, keys: list[str], order: list[OrderKey]) -> DataFra
               .where(F.col("_first") == 1).drop("_first"))
 
 
-def find_hot_keys(df: DataFrame, keys: list[str], *, share: float = 0.01,
-                  min_rows: int = 2_000_000, sample_rows: int = 1_000_000,
-                  seed: int = 17, known_rows: int | None = None) -> list[tuple]:
-    """Keys that hold at least ``share`` of the rows, estimated from a sample.
+# No task takes more rows of one key than this, however large the table is.
+MOST_TASK_ROWS = 5_000_000
+# At most about this many keys are numbered by the global sort.
+MOST_HOT_KEYS = 10_000
+# Sampled rows that stand for a task's fair share.
+SAMPLED = 50
 
-    At most ``1 / share`` keys can qualify, so the collected list has a fixed
-    bound.  Tables too small for any key to reach ``min_rows`` are skipped
-    after a row count (``known_rows`` when the caller already has it).
+
+def find_hot_keys(df: DataFrame, keys: list[str], *, seed: int = 17, known_rows: int | None = None) -> list[tuple]:
+    """Keys with more rows than a task's fair share, estimated from a sample.
+
+    The fair share is that of a quarter of a shuffle partition, at most
+    ``MOST_TASK_ROWS``.  ``known_rows`` saves the row count when the caller has it.
     """
     total = df.count() if known_rows is None else known_rows
-    if total == 0 or total * share < min_rows:
-        return []
-    fraction = min(1.0, sample_rows / total)
-    sampled = df.select(*keys).sample(fraction=fraction, seed=seed)
-    sample_total = sampled.count()
-    if sample_total == 0:
-        return []
-    need = max(1, int(share * sample_total))
-    hot = (sampled.groupBy(*keys).count().where(F.col("count") >= need)
-                  .orderBy(F.desc("count")).limit(int(1 / share) + 1))
-    return [tuple(r[k] for k in keys) for r in hot.collect()]
+    tasks = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair = max(1, total // MOST_HOT_KEYS, min(total // tasks, MOST_TASK_ROWS))
+    fraction = min(1.0, SAMPLED / fair)
+    hot = (df.select(*keys).sample(fraction=fraction, seed=seed).groupBy(*keys).count()
+             .where(F.col("count") > max(1, fair * fraction)).drop("count"))
+    return [tuple(r) for r in hot.collect()]
 
 
 def _number_by_global_sort(df: DataFrame, keys: list[str], order: list[OrderKey],
                            rank_col: str) -> DataFrame:
     """Number rows of a few huge groups without putting a group in one task."""
-    spark = df.sparkSession
-    if not checkpoint_dir(spark):
-        raise RuntimeError("numbering hot groups needs spark.checkpoint.dir to be set")
+    require_checkpoint_dir(df.sparkSession)
     sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [k.expr() for k in order]
     positioned = (df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
                     .withColumn("_pid", F.spark_partition_id())
@@ -107,7 +105,7 @@ def _number_by_global_sort(df: DataFrame, keys: list[str], order: list[OrderKey]
                 .agg(F.min("_pos").alias("_first_pos"), F.count(F.lit(1)).alias("_n")))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    # offsets has one row per (hot key, partition): at most 100 x partitions.
+    # A key fills whole partitions but for its ends, so offsets has at most partitions + hot keys rows.
     o = F.broadcast(offsets.select(*[F.col(k).alias(f"_o_{k}") for k in keys], "_pid",
                                    "_first_pos", "_before").withColumnRenamed("_pid", "_o_pid"))
     cond = reduce(lambda a, b: a & b,
@@ -118,8 +116,8 @@ def _number_by_global_sort(df: DataFrame, keys: list[str], order: list[OrderKey]
 
 
 def number_within_groups(df: DataFrame, keys: list[str], order: list[OrderKey],
-                         rank_col: str, *, skew_safe: bool = True, share: float = 0.01,
-                         min_rows: int = 2_000_000, known_rows: int | None = None) -> DataFrame:
+                         rank_col: str, *, skew_safe: bool = True,
+                         known_rows: int | None = None) -> DataFrame:
     """Add ``rank_col`` = 1..n within each group of ``keys`` under ``order``.
 
     NULL keys form one group.  With ``skew_safe`` the keys are sampled first;
@@ -130,18 +128,11 @@ def number_within_groups(df: DataFrame, keys: list[str], order: list[OrderKey],
     def windowed(frame: DataFrame) -> DataFrame:
         return frame.withColumn(rank_col, F.row_number().over(w).cast("long"))
 
-    if not skew_safe:
-        return windowed(df)
-    hot = find_hot_keys(df, keys, share=share, min_rows=min_rows, known_rows=known_rows)
+    hot = find_hot_keys(df, keys, known_rows=known_rows) if skew_safe else []
     if not hot:
         return windowed(df)
-    spark = df.sparkSession
-    hot_df = spark.createDataFrame(hot, df.select(*keys).schema).withColumn("_hot", F.lit(True))
-    hot_df = hot_df.select(*[F.col(k).alias(f"_h_{k}") for k in keys], "_hot")
-    flagged = df.join(F.broadcast(hot_df),
-                      reduce(lambda a, b: a & b, [df[k].eqNullSafe(hot_df[f"_h_{k}"]) for k in keys]),
-                      "left").drop(*[f"_h_{k}" for k in keys])
-    cold = windowed(flagged.where(F.col("_hot").isNull()).drop("_hot"))
-    warm = _number_by_global_sort(flagged.where(F.col("_hot").isNotNull()).drop("_hot"),
-                                  keys, order, rank_col)
+    named = df.sparkSession.createDataFrame(hot, df.select(*keys).schema).toDF(*[f"_h_{k}" for k in keys])
+    is_hot = reduce(lambda a, b: a & b, [df[k].eqNullSafe(named[f"_h_{k}"]) for k in keys])
+    cold = windowed(df.join(F.broadcast(named), is_hot, "left_anti"))
+    warm = _number_by_global_sort(df.join(F.broadcast(named), is_hot, "left_semi"), keys, order, rank_col)
     return cold.unionByName(warm)

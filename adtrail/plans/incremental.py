@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from adtrail.functions import lookback_start, wall_clock_literal
 from adtrail.operators import attribution, feeds, identity
-from adtrail.operators.asof import DEFAULT_BUCKET_MINUTES
+from adtrail.operators.asof import CELL_ROWS
 from adtrail.operators.feeds import IMPRESSIONS, PURCHASES
 from adtrail.operators.ranking import keep_first
 from adtrail.sources.tables import VersionedTable
@@ -78,7 +78,7 @@ def refresh_attribution(spark: SparkSession, state: AttributionState,
                         new_raw_impressions: DataFrame, new_raw_purchases: DataFrame,
                         idmap: DataFrame, *, run: int | None = None,
                         lookback_days: int = attribution.LOOKBACK_DAYS,
-                        bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+                        cell_rows: int = CELL_ROWS) -> DataFrame:
     """Fold one batch of new raw rows into the state and return the attribution.
 
     ``run`` defaults to the next version; passing the number of a run that
@@ -138,7 +138,7 @@ def refresh_attribution(spark: SparkSession, state: AttributionState,
     if since is not None:
         relevant = relevant.where(F.col("exposure_timestamp") >= wall_clock_literal(since))
     recomputed = attribution.attributed_conversions(redo, relevant, lookback_days=lookback_days,
-                                                    bucket_minutes=bucket_minutes)
+                                                    cell_rows=cell_rows)
     old_attr = previous("attribution")
     result = recomputed if old_attr is None else \
         old_attr.join(redo_ids, "purchase_line_item_id", "left_anti").unionByName(recomputed)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.operators import attribution, feeds, identity, reporting
-from adtrail.operators.asof import DEFAULT_BUCKET_MINUTES
+from adtrail.operators.asof import CELL_ROWS
 from adtrail.session import materialize
 
 
@@ -28,12 +28,12 @@ class Model:
     """Bronze, silver and gold tables over a set of raw feeds."""
 
     def __init__(self, raw: dict[str, DataFrame], *, skew_safe: bool = True,
-                 bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+                 cell_rows: int = CELL_ROWS,
                  lookback_days: int = attribution.LOOKBACK_DAYS,
                  silver_tables: dict[str, DataFrame] | None = None):
         self.raw = raw
         self.skew_safe = skew_safe
-        self.bucket_minutes = bucket_minutes
+        self.cell_rows = cell_rows
         self.lookback_days = lookback_days
         self._silver_override = silver_tables or {}
         self._bronze: dict[str, DataFrame] = {}
@@ -108,7 +108,7 @@ class Model:
         """Credited lines, written once: most reports read them in two branches."""
         return materialize(attribution.attributed_conversions(
             self.silver("purchases"), self.touch_exposures, lookback_days=self.lookback_days,
-            bucket_minutes=self.bucket_minutes))
+            cell_rows=self.cell_rows))
 
     @cached_property
     def unattributed_sales(self) -> DataFrame:

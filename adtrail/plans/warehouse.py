@@ -125,7 +125,7 @@ def incremental_impressions_load(spark: SparkSession, raw_impressions: DataFrame
 # -- full refresh ----------------------------------------------------------------
 
 def refresh_warehouse(spark: SparkSession, store: TableStore, *, skew_safe: bool = True,
-                      bucket_minutes: int | None = None) -> DataFrame:
+                      cell_rows: int | None = None) -> DataFrame:
     """Build and store bronze, silver and gold from the stored raw tables.
 
     Bronze impressions is appended incrementally (only loads newer than its
@@ -149,7 +149,7 @@ def refresh_warehouse(spark: SparkSession, store: TableStore, *, skew_safe: bool
         silver["member_proxy"])
     store.replace(idmap, "silver", "identity_map")
 
-    options = {"bucket_minutes": bucket_minutes} if bucket_minutes else {}
+    options = {"cell_rows": cell_rows} if cell_rows else {}
     model = Model(raw, silver_tables={**silver,
                                       "identity_map": store.read(spark, "silver", "identity_map")},
                   **options)

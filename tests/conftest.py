@@ -23,6 +23,14 @@ def spark():
     session.stop()
 
 
+@pytest.fixture()
+def all_tasks(spark):
+    """Small shuffles keep all their tasks, so a test can see how rows are spread."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="adtrail-test-")

@@ -1,4 +1,4 @@
-"""The bucketed as-of lookup against a brute-force scan (random rows made up for the test)."""
+"""The as-of lookup against a brute-force scan (random rows made up for the test)."""
 
 import datetime as dt
 import random
@@ -46,16 +46,16 @@ def _brute(markers, probes, inclusive, forward):
     return out
 
 
-@pytest.mark.parametrize("minutes", [7, 60, 60 * 24 * 40])
+@pytest.mark.parametrize("cell_rows", [2, 50, 100_000])
 @pytest.mark.parametrize("inclusive,forward", [(True, False), (False, False), (True, True)])
-def test_asof_matches_brute_force(spark, minutes, inclusive, forward):
-    markers, probes = _data(minutes + 3 * inclusive + forward)
+def test_asof_matches_brute_force(spark, cell_rows, inclusive, forward):
+    markers, probes = _data(cell_rows + 3 * inclusive + forward)
     m = spark.createDataFrame(markers, "k string, t timestamp_ntz, p string").repartition(5)
     p = spark.createDataFrame(probes, "id string, k string, pt timestamp_ntz").repartition(3)
     got = asof_scan(m, p, key="k", marker_time="t", payload=["p"], probe_time="pt",
                     probe_columns=["id"], inclusive=inclusive,
                     direction="forward" if forward else "backward",
-                    weight=None if forward else F.lit(1), bucket_minutes=minutes).collect()
+                    weight=None if forward else F.lit(1), cell_rows=cell_rows).collect()
     expected = _brute(markers, probes, inclusive, forward)
     assert len(got) == len(probes)
     for r in got:
@@ -66,3 +66,18 @@ def test_asof_matches_brute_force(spark, minutes, inclusive, forward):
             assert (r.marker.t, r.marker.p) == (t, payload)
         if not forward:
             assert r.marker_weight == count
+
+
+def test_one_busy_hour_is_spread_over_tasks(spark, all_tasks):
+    """A key with all its markers within one hour, half of them at one instant."""
+    rnd = random.Random(3)
+    markers = [("kiosk", BASE + dt.timedelta(seconds=rnd.choice([1800, rnd.randint(0, 3599)])), f"m{n:04d}") for n in range(2000)]
+    probes = [(f"p{n}", "kiosk", BASE + dt.timedelta(seconds=rnd.choice([1800, rnd.randint(-60, 3700)]))) for n in range(300)]
+    m = spark.createDataFrame(markers, "k string, t timestamp_ntz, p string").repartition(5)
+    p = spark.createDataFrame(probes, "id string, k string, pt timestamp_ntz").repartition(3)
+    found = asof_scan(m, p, key="k", marker_time="t", payload=["p"], probe_time="pt", probe_columns=["id"],
+                      weight=F.lit(1), cell_rows=100)
+    expected = _brute(markers, probes, True, False)
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    assert {r.id: (r.marker and r.marker.t, r.marker and r.marker.p, r.marker_weight) for r in rows} == expected
+    assert len({r.task for r in rows}) >= 4

@@ -57,9 +57,9 @@ def test_waterfall_members(spark):
 
 def test_last_touch_credits(spark):
     exposures = identity.member_exposures(_impressions(spark), _maps(spark))
-    for minutes in (1, 60, 60 * 24 * 30):
+    for cell_rows in (1, 4, 1000):
         attributed = attribution.attributed_conversions(_purchases(spark), exposures,
-                                                        bucket_minutes=minutes)
+                                                        cell_rows=cell_rows)
         got = {r.purchase_line_item_id: r.impression_id for r in attributed.collect()}
         assert got == {"n1": "i2", "n2": "i2", "n4": "i3", "n5": "i3", "n7": "i4", "n10": "i5"}
 

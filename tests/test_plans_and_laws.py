@@ -82,8 +82,8 @@ def test_rows_removed_equal_duplicates_flagged(spark, model):
 def test_attribution_ignores_input_partitioning(spark):
     raw = read_raw_tables(spark, data_folder("odd"))
     shuffled = {k: v.repartition(7) for k, v in raw.items()}
-    a = Model(raw, bucket_minutes=60).attributed_conversions
-    b = Model(shuffled, bucket_minutes=360).attributed_conversions
+    a = Model(raw).attributed_conversions
+    b = Model(shuffled, cell_rows=100).attributed_conversions
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
 
 
