@@ -11,12 +11,11 @@ and ``file_source_name`` (the base name of the record's file).
 from __future__ import annotations
 
 import os
-from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtrail.sources.csv_records import csv_records, header_names
 from adtrail.sources.tables import TableStore, path_exists
 
 # Texts read as missing values: the default NA list of the pandas CSV reader
@@ -33,8 +32,8 @@ def null_tokens_to_null(c: Column, null_texts: tuple[str, ...] = NULL_TEXTS) ->
 def csv_options(multi_line: bool = True) -> dict[str, str]:
     """Reader options for the feeds.
 
-    ``multiLine`` allows quoted line breaks at the price of reading each file
-    in one task; feeds come as many files, which keeps the read parallel.
+    With ``multiLine`` Spark's own reader allows quoted line breaks, but takes each
+    file in one task; ``read_feed_csv`` has no such limit.
     """
     return {"header": "true", "escape": '"', "quote": '"', "mode": "PERMISSIVE",
             "multiLine": str(multi_line).lower(), "inferSchema": "false"}
@@ -52,42 +51,58 @@ def clean_fields(df: DataFrame, columns: list[str],
     return [null_tokens_to_null(F.col(f"`{c}`"), null_texts).alias(c) for c in columns]
 
 
+def decoded_name(name: Column) -> Column:
+    """A file name as Spark gives it, in URL form where a plus sign stands for itself, as it is written."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def text_with_lineage(raw: DataFrame, run_instant: str,
                       null_texts: tuple[str, ...] = NULL_TEXTS) -> DataFrame:
     """A file-source DataFrame of text fields, cleaned and stamped."""
     cols = list(raw.columns)
-    # Spark gives the name in URL form, where a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return raw.select(*clean_fields(raw, cols, null_texts),
                       F.lit(run_instant).alias("ingested_at"),
-                      name.alias("file_source_name"))
+                      decoded_name(F.col("_metadata.file_name")).alias("file_source_name"))
 
 
 def read_feed_csv(spark: SparkSession, path: str, run_instant: str, *,
-                  multi_line: bool = True, null_texts: tuple[str, ...] = NULL_TEXTS) -> DataFrame:
+                  null_texts: tuple[str, ...] = NULL_TEXTS) -> DataFrame:
     """One feed (a file or a folder of files) as all-text columns plus lineage.
 
-    Each file's columns come from its own header, so they are bound by name, never
-    by position.  Files of one folder may order their columns differently; a column
+    Large files are read by many tasks, line breaks inside quotes included.  Each
+    file's columns come from its own header, so they are bound by name, never by
+    position.  Files of one folder may order their columns differently; a column
     that a file lacks is NULL there.  No type is inferred.
     """
-    reader = spark.read.options(**csv_options(multi_line))
-    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
-    if len(files) < 2:
-        return text_with_lineage(reader.csv(path), run_instant, null_texts)
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for file in files:
-        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
-    parts = [text_with_lineage(reader.csv(same), run_instant, null_texts)
-             for header, same in by_header.items() if header]
-    if not parts:
-        return text_with_lineage(reader.csv(path), run_instant, null_texts)
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    records = csv_records(spark, path)
+    headers = records.where("first").select("file", F.col("record").alias("header"))
+    # As many rows as there are kinds of headers.
+    places = {h: {name: n for n, name in enumerate(header_names(h))}
+              for h, in headers.select("header").distinct().orderBy("header").collect()}
+    names = list(dict.fromkeys(name for found in places.values() for name in found))
+    if not names:
+        return spark.createDataFrame([], "ingested_at string, file_source_name string")
+    rows = records.where(~F.col("first"))
+    if len(places) > 1:
+        rows = rows.join(headers, "file")
+    schema = ", ".join(f"_{n} string" for n in range(max(map(len, places.values()))))
+    fields = rows.withColumn("fields", F.from_csv("record", schema, csv_options()))
+
+    def field(name: str) -> Column:
+        found: dict[int, list[str]] = {}
+        for header, columns in places.items():
+            if name in columns:
+                found.setdefault(columns[name], []).append(header)
+        if len(places) == 1:
+            return F.col(f"fields._{next(iter(found))}")
+        return F.coalesce(*[F.when(F.col("header").isin(same), F.col(f"fields._{n}")) for n, same in found.items()])
+    file_name = decoded_name(F.substring_index("file", "/", -1))
+    return fields.select(*[null_tokens_to_null(field(n), null_texts).alias(n) for n in names],
+                         F.lit(run_instant).alias("ingested_at"), file_name.alias("file_source_name"))
 
 
 def ingest_manifest(spark: SparkSession, folder: str, manifest: dict[str, str],
-                    store: TableStore, run_instant: str, *,
-                    multi_line: bool = True) -> DataFrame:
+                    store: TableStore, run_instant: str) -> DataFrame:
     """Load each listed file into its raw table, replacing it; skip missing files.
 
     Returns one row per manifest entry: feed, file_name, status ('loaded' or
@@ -102,7 +117,7 @@ def ingest_manifest(spark: SparkSession, folder: str, manifest: dict[str, str],
         if not path_exists(spark, path):
             report.append((feed, file_name, "skipped", None))
             continue
-        df = read_feed_csv(spark, path, run_instant, multi_line=multi_line)
+        df = read_feed_csv(spark, path, run_instant)
         store.replace(df, "raw", feed)
         rows = store.read(spark, "raw", feed).count()
         report.append((feed, file_name, "loaded", rows))

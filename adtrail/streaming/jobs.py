@@ -215,6 +215,6 @@ def ingest_csv_in_pieces(spark: SparkSession, folder: str, target: str, checkpoi
     stream = (spark.readStream.schema(text_schema(header.fieldNames()))
               .options(**csv_options()).option("enforceSchema", "false")
               .option("maxFilesPerTrigger", files_per_trigger).csv(folder))
-    rows = text_with_lineage(stream, run_instant)
+    rows = feeds.lower_columns(text_with_lineage(stream, run_instant))
     return _run(rows.writeStream.format("parquet").option("path", target)
                 .option("checkpointLocation", checkpoint), available_now)
