@@ -10,13 +10,15 @@ the warehouse once (``adtrail.plans.warehouse.refresh_warehouse``) and point
 
 from __future__ import annotations
 
-import uuid
+import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.operators import approx, attribution, components, feeds, identity_reports, \
     profiling, quality, reporting
 from adtrail.plans.model import Model
+from adtrail.plans.warehouse import publish_tested_gold
 from adtrail.session import require_checkpoint_dir
 from adtrail.sources.tables import TableStore, read_raw_tables
 
@@ -30,12 +32,18 @@ def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_raw_tables(spark, folder, (name,))[name]
 
 
-def _stored_gold(spark: SparkSession, df: DataFrame, name: str, store: TableStore | None) -> DataFrame:
-    """Write a gold table and return it as stored.
+def warehouse(spark: SparkSession, folder: str) -> TableStore:
+    """Where the jobs store what they make from the feeds in ``folder``, if no other store is given.
 
-    Without a ``store`` the table goes to a new warehouse in the shared checkpoint folder.
+    It lies in the shared checkpoint folder, at the same place for the same feeds.
     """
-    store = store or TableStore(f"{require_checkpoint_dir(spark).rstrip('/')}/warehouse-{uuid.uuid4().hex}")
+    name = f"{os.path.basename(folder.rstrip('/'))}-{zlib.crc32(folder.rstrip('/').encode()):08x}"
+    return TableStore(f"{require_checkpoint_dir(spark).rstrip('/')}/warehouse/{name}")
+
+
+def _stored_gold(spark: SparkSession, folder: str, df: DataFrame, name: str, store: TableStore | None) -> DataFrame:
+    """Write a gold table and return it as stored."""
+    store = store or warehouse(spark, folder)
     store.replace(df, "gold", name)
     return store.read(spark, "gold", name)
 
@@ -159,7 +167,7 @@ def identity_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def attributed_conversions(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Each purchased line credited to the member's last exposure within 14 days; stored in gold."""
-    return _stored_gold(spark, model(spark, folder).attributed_conversions, "attributed_conversions", store)
+    return _stored_gold(spark, folder, model(spark, folder).credited_lines, "attributed_conversions", store)
 
 
 def unattributed_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +203,7 @@ def lookback_window_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 
 def campaign_performance_summary(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Exposed versus non-exposed cohorts with order value and frequency; stored in gold."""
-    return _stored_gold(spark, model(spark, folder).campaign_performance_summary,
+    return _stored_gold(spark, folder, model(spark, folder).campaign_performance_summary,
                         "campaign_performance_summary", store)
 
 
@@ -313,7 +321,7 @@ def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def data_quality_diagnostics(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Rows removed by deduplication and the duplicate share, per feed; stored in gold."""
-    return _stored_gold(spark, quality.data_quality_diagnostics(quality.layer_row_counts(
+    return _stored_gold(spark, folder, quality.data_quality_diagnostics(quality.layer_row_counts(
         *_layers(model(spark, folder)))), "data_quality_diagnostics", store)
 
 
@@ -324,10 +332,19 @@ def impressions_high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
     """The nineteen warn-only checks on bronze and silver tables."""
-    m = model(spark, folder)
-    tables = {f"bronze_{n}": m.bronze(n) for n in feeds.FEEDS}
-    tables.update({f"silver_{n}": m.silver(n) for n in feeds.FEEDS})
-    return quality.run_data_tests(tables)
+    return quality.run_data_tests(model(spark, folder).tested_tables())
+
+
+# Attribution rests on silver tables, so their checks decide whether gold is published.
+SILVER_TESTS = {(table, column, test): "error" for table, column, tests in quality.DATA_TESTS
+                for test in tests if table.startswith("silver_")}
+
+
+def gate_gold_on_data_tests(spark: SparkSession, folder: str, store: TableStore | None = None,
+                            severities: dict[tuple[str, str, str], str] | None = None) -> DataFrame:
+    """Run the data tests and publish the gold tables only if no check of severity 'error' fails."""
+    severities = SILVER_TESTS if severities is None else severities
+    return publish_tested_gold(model(spark, folder), store or warehouse(spark, folder), severities)
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,6 +62,21 @@ def run_data_tests(tables: dict[str, DataFrame], tests=DATA_TESTS) -> DataFrame:
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("warn"))
 
 
+def graded_tests(results: DataFrame, severities: dict[tuple[str, str, str], str]) -> DataFrame:
+    """Test results with a severity, 'warn' or 'error', by (table, column, test); 'warn' where none is set.
+
+    The status of a failed check is its severity.
+    """
+    known = {(table, column, test) for table, column, tests in DATA_TESTS for test in tests}
+    if wrong := [f"{k}: {v}" for k, v in severities.items() if k not in known or v not in ("warn", "error")]:
+        raise ValueError(f"unknown checks or severities: {', '.join(wrong)}")
+    strict = [F.struct(*map(F.lit, check)) for check, severity in severities.items() if severity == "error"]
+    is_strict = F.struct("table_name", "column_name", "test").isin(*strict) if strict else F.lit(False)
+    return results.withColumn("severity", F.when(is_strict, "error").otherwise("warn")).withColumn(
+        "status", F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity"))) \
+        .select("table_name", "column_name", "test", "failures", "severity", "status")
+
+
 def layer_row_counts(bronze: dict[str, DataFrame], silver: dict[str, DataFrame],
                      feeds=DEDUPLICATED_FEEDS) -> DataFrame:
     """Bronze rows, silver rows (counted on silver itself) and rank-flagged duplicates."""

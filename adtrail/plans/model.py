@@ -103,12 +103,21 @@ class Model:
             "campaign_id", "partner_id", "creative_id", member.alias("member_token"))
 
     # -- attribution and reports --------------------------------------------
+    @cached_property
+    def credited_lines(self) -> DataFrame:
+        """Credited lines, for a job that reads them once."""
+        return attribution.attributed_conversions(
+            self.silver("purchases"), self.touch_exposures, lookback_days=self.lookback_days,
+            cell_rows=self.cell_rows)
+
     @cached_property
     def attributed_conversions(self) -> DataFrame:
         """Credited lines, written once: most reports read them in two branches."""
-        return materialize(attribution.attributed_conversions(
-            self.silver("purchases"), self.touch_exposures, lookback_days=self.lookback_days,
-            cell_rows=self.cell_rows))
+        return materialize(self.credited_lines)
+
+    def tested_tables(self) -> dict[str, DataFrame]:
+        """Every bronze and silver table by name, as the data tests take them."""
+        return {f"{layer}_{n}": make(n) for layer, make in (("bronze", self.bronze), ("silver", self.silver)) for n in self.raw}
 
     @cached_property
     def unattributed_sales(self) -> DataFrame:

@@ -122,6 +122,33 @@ def incremental_impressions_load(spark: SparkSession, raw_impressions: DataFrame
     return int(seen.get["rows"])
 
 
+# -- gold ------------------------------------------------------------------------
+
+def publish_gold(model: Model, store: TableStore, bronze: dict[str, DataFrame], silver: dict[str, DataFrame]) -> None:
+    """Rebuild the three gold tables; each takes the place of the old one in one step."""
+    store.replace(model.credited_lines, "gold", "attributed_conversions")
+    attributed = store.read(model.credited_lines.sparkSession, "gold", "attributed_conversions")
+    summary = reporting.campaign_performance_summary(
+        attributed, reporting.unattributed_sales(silver["purchases"], attributed))
+    store.replace(summary, "gold", "campaign_performance_summary")
+    counts = quality.layer_row_counts(bronze, silver)
+    store.replace(quality.data_quality_diagnostics(counts), "gold", "data_quality_diagnostics")
+
+
+def publish_tested_gold(model: Model, store: TableStore, severities: dict[tuple[str, str, str], str]) -> DataFrame:
+    """Run the data tests and rebuild gold unless a check of severity 'error' fails.
+
+    Returns a row per check with its severity, status and ``gold_published``.  Without
+    publication the stored gold tables stay as they are.
+    """
+    graded = quality.graded_tests(quality.run_data_tests(model.tested_tables()), severities)
+    results = graded.collect()
+    published = all(r["status"] != "error" for r in results)
+    if published:
+        publish_gold(model, store, {n: model.bronze(n) for n in FEEDS}, {n: model.silver(n) for n in FEEDS})
+    return graded.sparkSession.createDataFrame(results, graded.schema).withColumn("gold_published", F.lit(published))
+
+
 # -- full refresh ----------------------------------------------------------------
 
 def refresh_warehouse(spark: SparkSession, store: TableStore, *, skew_safe: bool = True,
@@ -153,13 +180,7 @@ def refresh_warehouse(spark: SparkSession, store: TableStore, *, skew_safe: bool
     model = Model(raw, silver_tables={**silver,
                                       "identity_map": store.read(spark, "silver", "identity_map")},
                   **options)
-    store.replace(model.attributed_conversions, "gold", "attributed_conversions")
-    attributed = store.read(spark, "gold", "attributed_conversions")
-    summary = reporting.campaign_performance_summary(
-        attributed, reporting.unattributed_sales(silver["purchases"], attributed))
-    store.replace(summary, "gold", "campaign_performance_summary")
-    counts = quality.layer_row_counts(bronze, silver)
-    store.replace(quality.data_quality_diagnostics(counts), "gold", "data_quality_diagnostics")
+    publish_gold(model, store, bronze, silver)
 
     layout = [("bronze", f"bronze_{n}") for n in FEEDS] + \
              [("silver", f"silver_{n}") for n in FEEDS] + [("silver", "identity_map")] + \

@@ -50,6 +50,6 @@ def test_feeds_with_other_column_names_are_typed(spark):
 def test_gold_tables_are_stored(spark, scratch, name):
     store = TableStore(scratch)
     returned = getattr(jobs, name)(spark, data_folder("sf0.001"), store)
-    stored = spark.read.parquet(f"{scratch}/gold/{name}")
+    stored = TableStore(scratch).read(spark, "gold", name)
     assert returned.columns == stored.columns and stored.where(F.lit(True)).count() > 0
     assert normalize(returned.collect()) == normalize(stored.collect())
