@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.operators import approx, attribution, components, feeds, identity_reports, \
     profiling, quality, reporting
-from adtrail.plans.model import Model
+from adtrail.plans.model import TOUCH_IMPRESSION_COLUMNS, Model
+from adtrail.plans.restatement import AttributionByMember, apply_identity_load, start_attribution
 from adtrail.plans.warehouse import publish_tested_gold
-from adtrail.session import require_checkpoint_dir
+from adtrail.session import materialize, require_checkpoint_dir
 from adtrail.sources.tables import TableStore, read_raw_tables
 
 
@@ -170,6 +171,25 @@ def attributed_conversions(spark: SparkSession, folder: str, store: TableStore |
     return _stored_gold(spark, folder, model(spark, folder).credited_lines, "attributed_conversions", store)
 
 
+IDENTITY_FEEDS = ("cookie_proxy", "ttd_match", "device_match", "member_proxy")
+
+
+def _later_identity(spark: SparkSession, folder: str) -> Model:
+    """The model of the identity feeds' later load, the tables whose names end in ``_next``."""
+    later = read_raw_tables(spark, folder, tuple(f"{n}_next" for n in IDENTITY_FEEDS))
+    return Model({n: later[f"{n}_next"] for n in IDENTITY_FEEDS})
+
+
+def restate_attribution_after_identity_load(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Attribute under the earlier identity load, bring the stored result to the later one, list changed credits."""
+    now = model(spark, folder)
+    impressions = materialize(now.silver("impressions", TOUCH_IMPRESSION_COLUMNS))
+    purchases = materialize(now.silver("purchases"))
+    state = AttributionByMember(store or warehouse(spark, folder))
+    start_attribution(state, impressions, purchases, now.resolution_map)
+    return apply_identity_load(state, impressions, purchases, _later_identity(spark, folder).resolution_map)
+
+
 def unattributed_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Silver purchase lines that received no credit."""
     return model(spark, folder).unattributed_sales

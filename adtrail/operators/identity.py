@@ -117,3 +117,14 @@ def member_exposures(impressions: DataFrame, idmap: DataFrame) -> DataFrame:
     falls through to ttd and device; repeated rows are kept.
     """
     return exposures_with_source(impressions, idmap).select(*EXPOSURE_COLUMNS)
+
+
+TOUCH_COLUMNS = ["impression_id", "exposure_timestamp", "campaign_id", "partner_id", "creative_id", "member_token"]
+
+
+def touch_exposures(impressions: DataFrame, idmap: DataFrame) -> DataFrame:
+    """``member_exposures`` with just the columns that attribution reads."""
+    member = F.coalesce("cookie_member", "ttd_member", "device_member")
+    return waterfall(impressions, idmap).where(member.isNotNull()).select(
+        "impression_id", F.col("request_timestamp").alias("exposure_timestamp"), "campaign_id", "partner_id", "creative_id",
+        member.alias("member_token"))

@@ -95,12 +95,7 @@ class Model:
         Built from silver impressions projected to those columns, so the long
         site and source-file texts are never read or shuffled on this path.
         """
-        imps = self.silver("impressions", TOUCH_IMPRESSION_COLUMNS)
-        wf = identity.waterfall(imps, self.resolution_map)
-        member = F.coalesce("cookie_member", "ttd_member", "device_member")
-        return wf.where(member.isNotNull()).select(
-            "impression_id", F.col("request_timestamp").alias("exposure_timestamp"),
-            "campaign_id", "partner_id", "creative_id", member.alias("member_token"))
+        return identity.touch_exposures(self.silver("impressions", TOUCH_IMPRESSION_COLUMNS), self.resolution_map)
 
     # -- attribution and reports --------------------------------------------
     @cached_property
