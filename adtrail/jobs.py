@@ -15,7 +15,7 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtrail.operators import approx, attribution, components, feeds, identity_reports, \
+from adtrail.operators import approx, attribution, components, credit_models, feeds, identity_reports, \
     profiling, quality, reporting
 from adtrail.plans.model import TOUCH_IMPRESSION_COLUMNS, Model
 from adtrail.plans.restatement import AttributionByMember, apply_identity_load, start_attribution
@@ -171,6 +171,12 @@ def attributed_conversions(spark: SparkSession, folder: str, store: TableStore |
     return _stored_gold(spark, folder, model(spark, folder).credited_lines, "attributed_conversions", store)
 
 
+def attribution_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of each campaign under last-touch, first-touch and linear credit."""
+    m = model(spark, folder)
+    return credit_models.attribution_model_comparison(m.silver("purchases"), m.touch_exposures)
+
+
 IDENTITY_FEEDS = ("cookie_proxy", "ttd_match", "device_match", "member_proxy")
 
 

@@ -21,7 +21,7 @@ neither:
 Several lookups (each a probe time column, a direction and whether equal
 times count) run in the same pass.  Among markers at the same instant the
 greatest payload is the latest, so tie-breaks are the payload's field order.
-Optional weights give running counts of markers on the probe's side.
+Optional weights give running sums over the markers on the probe's side.
 """
 
 from __future__ import annotations
@@ -80,23 +80,24 @@ def _cut_cells(rows: DataFrame, cell_rows: int) -> tuple[DataFrame, bool]:
 
 def asof_lookups(markers: DataFrame, probes: DataFrame, *, key: str, marker_time: str,
                  payload: list[str], probe_columns: list[str], lookups: list[Lookup],
-                 weight: Column | None = None,
+                 weights: dict[str, Column] | None = None,
                  cell_rows: int = CELL_ROWS) -> DataFrame:
     """One row per probe and lookup: ``probe_columns``, ``lookup`` (its name),
-    ``marker`` (struct of ``t`` and ``payload``, NULL if none) and, with
-    ``weight``, ``marker_weight``: summed weights of markers on the probe's
-    side (backward lookups; 0 for forward ones).
+    ``marker`` (struct of ``t`` and ``payload``, NULL if none) and a column for
+    each of ``weights``: its sum over the markers on the probe's side (backward
+    lookups; 0 for forward ones).
 
     Probes whose key or lookup time is NULL are left out.
     """
-    use_weight = weight is not None
+    weights = weights or {}
     has_back = any(lk.direction == "backward" for lk in lookups)
     has_fwd = any(lk.direction == "forward" for lk in lookups)
 
     marker_struct = F.struct(F.col(marker_time).alias("t"), *[F.col(c) for c in payload])
     m = markers.where(F.col(key).isNotNull() & F.col(marker_time).isNotNull()).select(
         F.col(key).alias("_k"), F.col(marker_time).alias("_t"), marker_struct.alias("_m"),
-        (weight if use_weight else F.lit(0)).cast("long").alias("_w"))
+        *[w.alias(f"_w_{name}") for name, w in weights.items()])
+    none = {name: F.lit(0).cast(m.schema[f"_w_{name}"].dataType) for name in weights}
     m_type = m.schema["_m"].dataType
 
     # One probe row per lookup.  Side orders equal times: markers are 0,
@@ -111,9 +112,9 @@ def asof_lookups(markers: DataFrame, probes: DataFrame, *, key: str, marker_time
     p_type = p.schema["_p"].dataType
 
     stacked = (m.select("_k", "_t", F.lit(0).alias("_s"), F.lit(None).cast("int").alias("_l"), "_m",
-                     "_w", F.lit(None).cast(p_type).alias("_p"))
+                     *[f"_w_{name}" for name in weights], F.lit(None).cast(p_type).alias("_p"))
             .unionByName(p.select("_k", "_t", "_s", "_l", F.lit(None).cast(m_type).alias("_m"),
-                                  F.lit(0).cast("long").alias("_w"), "_p")))
+                                  *[zero.alias(f"_w_{name}") for name, zero in none.items()], "_p")))
     # The cuts, the lookups and the carried markers all come from these rows: write them once.
     cells, cut = _cut_cells(materialize(stacked), cell_rows)
 
@@ -125,9 +126,9 @@ def asof_lookups(markers: DataFrame, probes: DataFrame, *, key: str, marker_time
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         cols.append(F.last("_m", ignorenulls=True).over(back).alias("_near_b"))
         summary.append(F.max("_m").alias("_cell_last"))
-        if use_weight:
-            cols.append(F.sum("_w").over(back).alias("_run_w"))
-            summary.append(F.sum("_w").alias("_cell_w"))
+        for name in weights:
+            cols.append(F.sum(f"_w_{name}").over(back).alias(f"_run_{name}"))
+            summary.append(F.sum(f"_w_{name}").alias(f"_cell_{name}"))
     if has_fwd:
         fwd = cell.orderBy(F.col("_t").desc(), F.col("_s").asc(), F.col("_m").desc_nulls_first()) \
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -135,15 +136,16 @@ def asof_lookups(markers: DataFrame, probes: DataFrame, *, key: str, marker_time
         summary.append(F.min("_m").alias("_cell_first"))
     found = cells.select(*cols).where(F.col("_s") != 0)
 
-    carried = {"_prev": F.lit(None).cast(m_type), "_prev_w": F.lit(0), "_next": F.lit(None).cast(m_type)}
+    carried = {"_prev": F.lit(None).cast(m_type), "_next": F.lit(None).cast(m_type)} | {
+        f"_prev_{name}": zero for name, zero in none.items()}
     if cut:
         # One row per cell, carried across the cells of the same key.
         earlier = Window.partitionBy("_k").orderBy(F.col("_b").asc()).rowsBetween(Window.unboundedPreceding, -1)
         later = Window.partitionBy("_k").orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
         if has_back:
             carried["_prev"] = F.last("_cell_last", ignorenulls=True).over(earlier)
-            if use_weight:
-                carried["_prev_w"] = F.sum("_cell_w").over(earlier)
+            for name in weights:
+                carried[f"_prev_{name}"] = F.sum(f"_cell_{name}").over(earlier)
         if has_fwd:
             carried["_next"] = F.last("_cell_first", ignorenulls=True).over(later)
         found = found.join(cells.groupBy("_k", "_b").agg(*summary).select(
@@ -158,22 +160,22 @@ def asof_lookups(markers: DataFrame, probes: DataFrame, *, key: str, marker_time
     fwd_marker = F.coalesce("_near_f", "_next") if has_fwd else F.lit(None).cast(m_type)
     out = [F.col(f"_p.{c}").alias(c) for c in probe_columns]
     out += [names.alias("lookup"), F.when(backward, back_marker).otherwise(fwd_marker).alias("marker")]
-    if use_weight:
-        run_w = (F.col("_run_w") + F.coalesce(F.col("_prev_w"), F.lit(0))) if has_back else F.lit(0)
-        out.append(F.when(backward, run_w).otherwise(F.lit(0)).cast("long").alias("marker_weight"))
+    for name, zero in none.items():
+        total = F.col(f"_run_{name}") + F.coalesce(f"_prev_{name}", zero) if has_back else zero
+        out.append(F.when(backward, total).otherwise(zero).alias(name))
     return found.select(*out)
 
 
 def asof_scan(markers: DataFrame, probes: DataFrame, *, key: str, marker_time: str,
               payload: list[str], probe_time: str, probe_columns: list[str],
-              weight: Column | None = None, inclusive: bool = True,
+              weights: dict[str, Column] | None = None, inclusive: bool = True,
               direction: str = "backward",
               cell_rows: int = CELL_ROWS) -> DataFrame:
     """A single lookup per probe; see ``asof_lookups``.  Drops the ``lookup`` column."""
     found = asof_lookups(markers, probes, key=key, marker_time=marker_time, payload=payload,
                          probe_columns=probe_columns,
                          lookups=[Lookup("only", probe_time, direction, inclusive)],
-                         weight=weight, cell_rows=cell_rows)
+                         weights=weights, cell_rows=cell_rows)
     return found.drop("lookup")
 
 

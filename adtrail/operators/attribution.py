@@ -123,13 +123,13 @@ def lookback_touch_counts(purchases: DataFrame, exposures: DataFrame, *,
                Lookup("first", "window_start", direction="forward")]
     found = asof_lookups(exposures, lines, key="member_token", marker_time="exposure_timestamp",
                          payload=[], probe_columns=["purchase_line_item_id", "member_token"],
-                         lookups=lookups, weight=F.lit(1), cell_rows=cell_rows)
+                         lookups=lookups, weights={"touches": F.lit(1)}, cell_rows=cell_rows)
     found = found.select("purchase_line_item_id", "member_token", "lookup",
-                         F.col("marker.t").alias("t"), "marker_weight")
+                         F.col("marker.t").alias("t"), "touches")
     per_line = pivot_lookups(found, ["purchase_line_item_id", "member_token"], lookups,
-                             ["t", "marker_weight"])
+                             ["t", "touches"])
     counted = per_line.withColumn("candidate_touches",
-                                  F.col("upto_marker_weight") - F.col("before_marker_weight"))
+                                  F.col("upto_touches") - F.col("before_touches"))
     return (counted.where(F.col("candidate_touches") > 0)
             .select("purchase_line_item_id", "member_token", "candidate_touches",
                     F.col("upto_t").alias("latest_exposure_timestamp"),

@@ -247,6 +247,19 @@ select purchase_line_item_id, member_token, count(*) as candidate_touches,
   min(exposure_timestamp) as earliest_exposure_timestamp
 from candidate_pairs group by purchase_line_item_id, member_token"""
 
+ATTRIBUTION_MODEL_COMPARISON_SQL = _with("candidate_pairs") + """
+select campaign_id, count(distinct purchase_line_item_id) as touched_lines,
+  sum(amount * (last_place = 1)::int)::decimal(20,2) as last_touch_revenue,
+  sum(amount * (first_place = 1)::int)::decimal(20,2) as first_touch_revenue,
+  sum(amount::double / touches) as linear_revenue
+from (
+  select campaign_id, purchase_line_item_id, coalesce(total_sales_amount, 0) as amount,
+    count(*) over (partition by purchase_line_item_id) as touches,
+    row_number() over (partition by purchase_line_item_id order by exposure_timestamp desc, impression_id desc) as last_place,
+    row_number() over (partition by purchase_line_item_id order by exposure_timestamp, impression_id desc) as first_place
+  from (select distinct on (purchase_line_item_id, impression_id) * from candidate_pairs))
+group by campaign_id"""
+
 TIED_LAST_TOUCHES_SQL = _with("candidate_pairs") + """
 , latest as (
   select purchase_line_item_id, max(exposure_timestamp) as t from candidate_pairs

@@ -55,7 +55,7 @@ def test_asof_matches_brute_force(spark, cell_rows, inclusive, forward):
     got = asof_scan(m, p, key="k", marker_time="t", payload=["p"], probe_time="pt",
                     probe_columns=["id"], inclusive=inclusive,
                     direction="forward" if forward else "backward",
-                    weight=None if forward else F.lit(1), cell_rows=cell_rows).collect()
+                    weights=None if forward else {"marker_weight": F.lit(1)}, cell_rows=cell_rows).collect()
     expected = _brute(markers, probes, inclusive, forward)
     assert len(got) == len(probes)
     for r in got:
@@ -76,7 +76,7 @@ def test_one_busy_hour_is_spread_over_tasks(spark, all_tasks):
     m = spark.createDataFrame(markers, "k string, t timestamp_ntz, p string").repartition(5)
     p = spark.createDataFrame(probes, "id string, k string, pt timestamp_ntz").repartition(3)
     found = asof_scan(m, p, key="k", marker_time="t", payload=["p"], probe_time="pt", probe_columns=["id"],
-                      weight=F.lit(1), cell_rows=100)
+                      weights={"marker_weight": F.lit(1)}, cell_rows=100)
     expected = _brute(markers, probes, True, False)
     rows = found.withColumn("task", F.spark_partition_id()).collect()
     assert {r.id: (r.marker and r.marker.t, r.marker and r.marker.p, r.marker_weight) for r in rows} == expected
