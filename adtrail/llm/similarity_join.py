@@ -39,7 +39,7 @@ from adtrail.operators.components import connected_components
 
 
 #: Where the slices of partners end, the last end being the number of equal parts.
-SLICES = (1, 8, 64)
+SLICES = (8, 64)
 
 
 def ngram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -164,7 +164,7 @@ def may_link(a: np.ndarray, b: np.ndarray, needed: int) -> bool:
 
 
 def _verify(percent: int):
-    """(src, dst, a, b) with packed sets to the pairs (src, dst) that link."""
+    """(from, to, a, b) with packed sets to the components (src, dst) of the pairs that link."""
     def work(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         keep = np.zeros(rows.num_rows, bool)
         for i, (a, b) in enumerate(zip(rows.column("a"), rows.column("b"))):
@@ -172,27 +172,21 @@ def _verify(percent: int):
             needed = -(-percent * (len(a) + len(b)) // (100 + percent))
             if may_link(a, b, needed):
                 keep[i] = len(np.intersect1d(a, b, assume_unique=True)) >= needed
-        yield batch({c: rows.column(c).filter(pa.array(keep)) for c in ("src", "dst")})
+        yield batch({c: rows.column(own).filter(pa.array(keep)) for c, own in (("src", "from"), ("dst", "to"))})
     return per_batch(work)
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     side = lambda key, grams: sets.select(F.col("key").alias(key), F.col("grams").alias(grams))
     return saved(pairs.join(side("src", "a"), "src").join(side("dst", "b"), "dst")
-                 .select("src", "dst", "a", "b").mapInArrow(_verify(percent), "src long, dst long"))
+                 .select("from", "to", "a", "b").mapInArrow(_verify(percent), "src long, dst long"))
 
 
-def _joined(near: DataFrame | None, links: DataFrame) -> DataFrame:
-    """The components of what was connected before and the new links."""
-    if near is not None:
-        links = near.select(F.col("node_key").alias("src"), F.col("component_key").alias("dst")).unionByName(links)
-    return saved(connected_components(links))
-
-
-def _placed(prefix: DataFrame, near: DataFrame) -> DataFrame:
-    """The prefix rows with the component that each document is in by now."""
-    return saved(prefix.join(near.withColumnRenamed("node_key", "key"), "key", "left").select(
-        *prefix.columns, F.coalesce("component_key", "key").alias("component")))
+def _merged(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """The prefix rows with the components that they are in once linked components are one."""
+    merged = connected_components(links).where("node_key <> component_key")
+    return saved(placed.join(merged.withColumnRenamed("node_key", "component"), "component", "left").select(
+        "gram", "key", "n", "left", F.coalesce("component_key", "component").alias("component")))
 
 
 def _filters(a: str, b: str, percent: int) -> Column:
@@ -207,8 +201,11 @@ def _filters(a: str, b: str, percent: int) -> Column:
 
 
 def _pairs(joined: DataFrame) -> DataFrame:
-    return joined.select(F.least("a.key", "b.key").alias("src"),
-                         F.greatest("a.key", "b.key").alias("dst")).distinct()
+    """Each pair of documents once, with the components that they are in."""
+    ends = [F.struct(f"{side}.key", f"{side}.component") for side in ("a", "b")]
+    low, high = F.least(*ends), F.greatest(*ends)
+    return joined.select(low["key"].alias("src"), high["key"].alias("dst"), low["component"].alias("from"),
+                         high["component"].alias("to")).distinct()
 
 
 def _likely(texts: DataFrame, hopeful: DataFrame) -> DataFrame:
@@ -266,7 +263,7 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                    .where(F.col("left") >= F.floor((F.col("n") * percent + 99) / 100))
                    .select("gram", "key", "n", F.col("left").cast("long").alias("left")))
 
-    placed, near, tried, most = prefix.withColumn("component", F.col("key")), None, None, 0
+    placed, tried, most = prefix.withColumn("component", F.col("key")), None, 0
     for turn in itertools.count():
         # Another pivot each time, until that links few more; the rest is paired exactly below.
         pivots = placed.groupBy("gram").agg(F.min_by(F.struct("key", "n", "left", "component"), F.xxhash64("key", F.lit(turn)))
@@ -274,13 +271,12 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         pairs = _pairs(placed.alias("a").join(pivots.alias("b"), "gram").where("a.component <> b.component")
                        .where(_filters("a", "b", percent)))
         pairs = saved(pairs.join(tried, ["src", "dst"], "left_anti") if tried else pairs)
-        tried = tried.unionByName(pairs) if tried else pairs
+        tried = tried.unionByName(pairs.select("src", "dst")) if tried else pairs.select("src", "dst")
         links = _links(pairs, sets, percent)
-        near = _joined(near, links)
-        placed = _placed(prefix, near)
+        placed = _merged(placed, links)
         found = links.count()
         most = max(most, found)
-        if found * 20 <= most:
+        if found * 3 <= most:
             break
 
     # Few partners come first: what they link needs no comparison with the many that follow.
@@ -293,13 +289,11 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         partners = placed.where(F.pmod(F.xxhash64(F.lit("slice"), "key"), F.lit(SLICES[-1])).between(first, end - 1))
         pairs = saved(_pairs(apart.alias("a").join(partners.alias("b"), "gram").where("a.component <> b.component")
                              .where(_filters("a", "b", percent))).join(tried, ["src", "dst"], "left_anti"))
-        tried = tried.unionByName(pairs)
-        near = _joined(near, _links(pairs, sets, percent))
-        if end < SLICES[-1]:
-            placed = _placed(prefix, near)
+        tried = tried.unionByName(pairs.select("src", "dst"))
+        placed = _merged(placed, _links(pairs, sets, percent))
         first = end
-    return rows.select("id", "key", "n").join(near.withColumnRenamed("node_key", "key"), "key", "left") \
-        .select("id", "key", "n", F.coalesce("component_key", "key").alias("component"))
+    return rows.select("id", "key", "n").join(placed.select("key", "component").distinct(), "key", "left") \
+        .select("id", "key", "n", F.coalesce("component", "key").alias("component"))
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
