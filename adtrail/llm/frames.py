@@ -21,6 +21,15 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_shuffles(df: DataFrame) -> None:
+    """Let Spark delete the shuffle files that nothing refers to any more.
+
+    It does so when the driver's JVM collects garbage, which a job of many small rounds
+    hardly ever makes it do, so their files would pile up on the executors' disks.
+    """
+    df.sparkSession.sparkContext._jvm.System.gc()
+
+
 def binary_array(parts: Sequence[np.ndarray]) -> pa.Array:
     """An Arrow column that holds the bytes of one numpy array per row."""
     offsets = np.zeros(len(parts) + 1, np.int64)

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from adtrail.llm.frames import batch, binary_array, per_batch, saved
+from adtrail.llm.frames import batch, binary_array, free_shuffles, per_batch, saved
 from adtrail.llm.words import hash_spans, lower_ascii, mix, ngram_hashes, runs, word_spans
 from adtrail.operators.components import connected_components
 
@@ -185,8 +185,10 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _merged(placed: DataFrame, links: DataFrame) -> DataFrame:
     """The prefix rows with the components that they are in once linked components are one."""
     merged = connected_components(links).where("node_key <> component_key")
-    return saved(placed.join(merged.withColumnRenamed("node_key", "component"), "component", "left").select(
+    placed = saved(placed.join(merged.withColumnRenamed("node_key", "component"), "component", "left").select(
         "gram", "key", "n", "left", F.coalesce("component_key", "component").alias("component")))
+    free_shuffles(placed)
+    return placed
 
 
 def _filters(a: str, b: str, percent: int) -> Column:
