@@ -16,7 +16,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.operators import approx, attribution, components, credit_models, feeds, identity_reports, \
-    profiling, quality, reporting
+    incremental_lift, journeys, profiling, quality, reporting
 from adtrail.plans.model import TOUCH_IMPRESSION_COLUMNS, Model
 from adtrail.plans.restatement import AttributionByMember, apply_identity_load, start_attribution
 from adtrail.plans.warehouse import publish_tested_gold
@@ -112,6 +112,11 @@ def identity_map(spark: SparkSession, folder: str) -> DataFrame:
     return model(spark, folder).identity_map
 
 
+def identity_map_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens that lead to other members in the later identity load, with both sets of members."""
+    return identity_reports.identity_map_changes(model(spark, folder).resolution_map, _later_identity(spark, folder).resolution_map)
+
+
 def member_exposures(spark: SparkSession, folder: str) -> DataFrame:
     """Impressions assigned to members through the cookie > ttd > device waterfall."""
     return model(spark, folder).member_exposures
@@ -196,6 +201,19 @@ def restate_attribution_after_identity_load(spark: SparkSession, folder: str, st
     return apply_identity_load(state, impressions, purchases, _later_identity(spark, folder).resolution_map)
 
 
+def campaign_incremental_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each campaign's revenue against that of matched members who never saw it."""
+    m = model(spark, folder)
+    return incremental_lift.campaign_incremental_lift(
+        reporting.member_universe(m.silver("member_proxy")), m.touch_exposures, m.silver("purchases"))
+
+
+def campaign_removal_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders credited to campaigns by how many would be lost without each."""
+    m = model(spark, folder)
+    return journeys.campaign_removal_effects(m.touch_exposures, m.silver("purchases"))
+
+
 def unattributed_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Silver purchase lines that received no credit."""
     return model(spark, folder).unattributed_sales

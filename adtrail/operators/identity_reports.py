@@ -157,3 +157,20 @@ def attributed_revenue_by_match_source(attributed: DataFrame,
                        F.coalesce("attributed_customers", F.lit(0)).cast("long")
                        .alias("attributed_customers"),
                        "attributed_revenue")
+
+
+def identity_map_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Tokens whose set of members differs between two identity maps, with both sets.
+
+    Both maps are grouped in one pass, so a token costs one shuffled row per task and member.
+    NULL tokens are left out and NULL members don't count.  A token that one map lacks has
+    no members there.
+    """
+    none = F.lit(None).cast("string")
+    both = before.select("token_type", "token_identifier", F.col("member_token").alias("old"), none.alias("new")) \
+        .unionByName(after.select("token_type", "token_identifier", none.alias("old"), F.col("member_token").alias("new"))) \
+        .where(F.col("token_identifier").isNotNull())
+    sets = both.groupBy("token_type", "token_identifier").agg(
+        F.array_sort(F.collect_set("old")).alias("old_members"), F.array_sort(F.collect_set("new")).alias("new_members"))
+    change = F.when(F.size("old_members") == 0, "gained").when(F.size("new_members") == 0, "lost").otherwise("changed")
+    return sets.where(F.col("old_members") != F.col("new_members")).withColumn("change", change)

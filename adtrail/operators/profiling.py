@@ -16,6 +16,8 @@ DOUBLE_TEXT = r"\A[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 # Unicode separators a Python str.strip() also removes.
 _SPACE = r"[\s\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\u001c-\u001f]"
 EDGE_SPACE = f"^{_SPACE}+|{_SPACE}+$"
+# Spark reads these by default, but they aren't JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def unpivot_columns(wide: DataFrame, columns: list[str], prefixes: list[str],
@@ -83,8 +85,8 @@ def looks_like_json(c: Column) -> Column:
     s = F.regexp_replace(c, EDGE_SPACE, "")
     wrapped = (s.startswith("{") & s.endswith("}")) | (s.startswith("[") & s.endswith("]"))
     # The parser stops at the end of the first value; inside another value, text behind it fails.
-    whole = F.try_parse_json(F.concat(F.lit("["), s, F.lit("]"))).isNotNull() \
-        & F.try_parse_json(F.concat(F.lit('{"v":'), s, F.lit("}"))).isNotNull()
+    whole = F.from_json(F.concat(F.lit("["), s, F.lit("]")), "array<string>", STRICT_JSON).isNotNull() \
+        & F.from_json(F.concat(F.lit('{"v":'), s, F.lit("}")), "map<string,string>", STRICT_JSON).isNotNull()
     return F.coalesce(wrapped & whole, F.lit(False))
 
 

@@ -10,6 +10,8 @@ with the Spark jobs, which compute the same results without pairing rows.
 
 from __future__ import annotations
 
+import re
+
 NULL_KEY = "'_dbt_utils_surrogate_key_null_'"
 
 
@@ -657,3 +659,44 @@ PROFILE_COLUMN_TYPES_SQL = "\nunion all\n".join(
   when count(*) filter (where lower({c}) in ('true', 'false')) = count({c}) then 'boolean'
   else 'string' end as inferred_type
 from purchases""" for c in PURCHASE_COLUMNS)
+
+_LATER_IDENTITY_MAP = re.sub(r"\b(cookie_proxy|ttd_match|device_match|member_proxy)\b", r"\1_next", IDENTITY_MAP_SQL)
+_MEMBER_SETS = """select token_type, token_identifier, list_sort(list(distinct member_token)) as members
+  from ({map}) where token_identifier is not null and member_token is not null group by all"""
+
+IDENTITY_MAP_CHANGES_SQL = f"""
+with old as ({_MEMBER_SETS.format(map=IDENTITY_MAP_SQL)}),
+now as ({_MEMBER_SETS.format(map=_LATER_IDENTITY_MAP)})
+select token_type, token_identifier, coalesce(old.members, []) as old_members, coalesce(now.members, []) as new_members,
+  case when old.members is null then 'gained' when now.members is null then 'lost' else 'changed' end as change
+from old full join now using (token_type, token_identifier)
+where old.members is distinct from now.members"""
+
+CAMPAIGN_INCREMENTAL_LIFT_SQL = _with("member_exposures", "silver_purchases") + """,
+begun as (select campaign_id, member_token, cast(min(exposure_timestamp) as date) as day
+  from member_exposures group by all having min(exposure_timestamp) is not null),
+member_days as (
+  select d.day, m.member_token,
+    least(2, count(distinct p.transaction_token) filter (cast(p.item_scan_timestamp as date) < d.day)) as prior,
+    coalesce(sum(p.total_sales_amount) filter (cast(p.item_scan_timestamp as date) >= d.day), 0) as revenue
+  from (select distinct day from begun) d
+  cross join (select distinct member_token from silver_member_proxy where member_token is not null) m
+  left join silver_purchases p on p.member_token = m.member_token
+    and cast(p.item_scan_timestamp as date) between d.day - 14 and d.day + 13
+  group by all),
+exposed as (select b.campaign_id, day, prior, count(*) as n, sum(revenue) as revenue
+  from begun b join member_days using (day, member_token) group by all),
+compared as (
+  select e.campaign_id, e.n, e.revenue, (
+    select avg(cast(c.revenue as double)) from member_days c where c.day = e.day and c.prior = e.prior and not exists (
+      select 1 from member_exposures x where x.member_token = c.member_token and x.campaign_id is not distinct from e.campaign_id)) as mean
+  from exposed e),
+totals as (
+  select campaign_id, cast(coalesce(sum(n) filter (mean is not null), 0) as bigint) as exposed_members,
+    cast(coalesce(sum(n) filter (mean is null), 0) as bigint) as unmatched_members,
+    cast(coalesce(sum(revenue) filter (mean is not null), 0) as decimal(20,2)) as exposed_revenue,
+    coalesce(sum(n * mean), 0) as control_revenue
+  from compared group by campaign_id)
+select *, exposed_revenue - control_revenue as incremental_revenue,
+  (exposed_revenue - control_revenue) / nullif(control_revenue, 0) as lift
+from totals"""

@@ -8,6 +8,7 @@ from adtrail.session import build_session
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 RAW_FEEDS = ("impressions", "cookie_proxy", "ttd_match", "device_match", "member_proxy",
              "purchases")
+LATER_IDENTITY_FEEDS = ("cookie_proxy_next", "ttd_match_next", "device_match_next", "member_proxy_next")
 
 
 @pytest.fixture(scope="session")
@@ -43,7 +44,7 @@ def data_folder(name: str) -> str:
 def duckdb_over(folder: str):
     import duckdb
     con = duckdb.connect()
-    for t in RAW_FEEDS:
+    for t in RAW_FEEDS + LATER_IDENTITY_FEEDS:
         con.sql(f"create view {t} as select * from read_parquet('{folder}/{t}.parquet')")
     return con
 

@@ -56,3 +56,12 @@ def test_long_chain_is_one_component(spark):
     from adtrail.operators.components import connected_components
     links = spark.range(400).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     assert {r.component_key for r in connected_components(links).collect()} == {0}
+
+
+def test_json_may_repeat_a_key_but_must_be_strict(spark):
+    from adtrail.operators.profiling import looks_like_json
+    texts = {'{"a":1,"a":2}': True, '[{"b":{"c":1,"c":1}}]': True, " [] ": True, "{}": True, '[1,"x",null]': True,
+             "{'a':1}": False, '{"a":NaN}': False, '{"a":1}}': False, "[1],[2]": False, '{"a":01}': False, '{"a":1},{"b":2}': False,
+             '{"a"}': False, "[1,]": False, '["a\nb"]': False}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r[0]: r[1] for r in df.select("t", looks_like_json(df["t"])).collect()} == texts

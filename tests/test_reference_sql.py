@@ -24,6 +24,8 @@ CASES = {
     "member_exposures": ref.MEMBER_EXPOSURES_SQL,
     "attributed_conversions": ref.ATTRIBUTED_CONVERSIONS_SQL,
     "attribution_model_comparison": ref.ATTRIBUTION_MODEL_COMPARISON_SQL,
+    "campaign_incremental_lift": ref.CAMPAIGN_INCREMENTAL_LIFT_SQL,
+    "identity_map_changes": ref.IDENTITY_MAP_CHANGES_SQL,
     "unattributed_sales": ref.UNATTRIBUTED_SALES_SQL,
     "cohort_totals": ref.COHORT_TOTALS_SQL,
     "campaign_performance_summary": ref.CAMPAIGN_PERFORMANCE_SUMMARY_SQL,
