@@ -211,6 +211,41 @@ def test_share_is_that_of_the_whole_license(spark):
     assert rows[3].share == (146 + 226) / 396
 
 
+def test_bands_miss_no_window_that_holds_enough(spark):
+    rand = random.Random(3)
+    words = [f"{a}{b}" for a in SYLLABLES for b in SYLLABLES]
+    known = [(f"own {size}", " ".join(rand.choices(words, k=size))) for size in (5, 8, 14, 30, 75, 200)]
+    texts = [None, "", "one two"]
+    for _ in range(60):
+        parts = []
+        for _, text in rand.sample(known, 2):
+            part = text.split()
+            for _ in range(rand.randrange(3)):
+                part[rand.randrange(len(part))] = "changed"
+            parts += rand.choices(words, k=rand.randrange(120)) + part[rand.randrange(3):]
+        texts.append(" ".join(parts))
+
+    def grams(text):
+        w = (text or "").split()
+        return [tuple(w[i:i + 5]) for i in range(len(w) - 4)]
+    expected = {}
+    for n, text in enumerate(texts):
+        for name, template in known:
+            held, inside = set(grams(template)), grams(text)
+            best = max((len(held & set(inside[i:i + len(held)])) for i in range(len(inside))), default=0) / len(held)
+            if best >= 0.75:
+                expected[n, name] = best
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), known).collect()
+    assert len(expected) > 60 and {(r.doc_id, r.license): r.share for r in found} == expected
+
+
+def test_a_repeated_notice_counts_once_for_each_place(spark):
+    notice = "this text may be copied by anyone"
+    text = " ".join([notice, "and so on " * 20, notice, "and so on " * 20, notice])
+    row = find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string"), [("own", notice)]).first()
+    assert (row.share, row.first_word, row.passages) == (1, 0, 3)
+
+
 def test_whole_licenses_and_headers_are_known(spark, scratch):
     known = license_texts()
     rows = [(i, f"Copyright 2020 Some One\n{text}\n" + "code " * 50) for i, (_, text) in enumerate(known)] + [(99, "plain words " * 30)]
