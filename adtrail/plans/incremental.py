@@ -6,7 +6,11 @@ State lives under one folder as versioned tables (version n = run n):
   lineage, so a later load competes under the full occurrence order);
 * ``purchases``: typed silver purchase lines, likewise;
 * ``exposures``: member exposures of the stored impressions;
-* ``attribution``: the attributed conversions.
+* ``attribution``: the attributed conversions;
+* ``replaced_impressions``: ids of stored impressions that lost their place in the run.
+
+Rows that a run brought in are marked (``is_new``), so every later step reads
+them from the stored tables and nothing is computed twice.
 
 A run merges the new rows by key, finds the impressions and lines whose
 winning row changed, and recomputes credit only where it can change: lines of
@@ -20,44 +24,49 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.functions import lookback_start, wall_clock_literal
 from adtrail.operators import attribution, feeds, identity
 from adtrail.operators.asof import CELL_ROWS
-from adtrail.operators.feeds import IMPRESSIONS, PURCHASES
-from adtrail.operators.ranking import keep_first
+from adtrail.operators.feeds import IMPRESSIONS, PURCHASES, FeedSpec
+from adtrail.operators.ranking import asc, keep_first
+from adtrail.session import materialize
 from adtrail.sources.tables import VersionedTable
 
-STATE_TABLES = ("impressions", "purchases", "exposures", "attribution")
+STATE_TABLES = ("impressions", "purchases", "exposures", "attribution", "replaced_impressions")
+IS_NEW = "is_new"
 
 
-def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+def _near(stored: DataFrame, new: DataFrame, time: str) -> Column:
+    """Whether a stored row lies in the time range of ``new``, or has no time."""
+    low, high = new.agg(F.min(time), F.max(time)).first()
+    if low is None:
+        return stored[time].isNull()
+    return stored[time].isNull() | stored[time].between(wall_clock_literal(low), wall_clock_literal(high))
 
 
-def merge_by_key(stored: DataFrame | None, new: DataFrame, spec) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Merge typed ``new`` rows into typed winners ``stored``.
+def merge_by_key(stored: DataFrame | None, new: DataFrame, spec: FeedSpec, near: Column | None = None) -> DataFrame:
+    """Merge typed ``new`` rows into typed winners ``stored``; ``is_new`` marks winners not stored before.
 
-    Returns (winners, dropped, added): the merged winners, stored winners that
-    lost their place, and winners that were not stored before.
+    Stored rows outside ``near`` can't share a key with a new row and are passed on as they are.
     """
-    keys = list(spec.group_keys)
+    order = spec.rank_order(new) + [asc(IS_NEW)]
+    rows = new.withColumn(IS_NEW, F.lit(True))
     if stored is None:
-        winners = keep_first(new, keys, spec.rank_order(new))
-        return winners, new.limit(0), winners
-    touched = new.select(*keys).distinct()
-    t = touched.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
-    cond = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(t[f"_t_{k}"]) for k in keys])
-    stored_touched = stored.join(t, cond, "left_semi")
-    stored_kept = stored.join(t, cond, "left_anti")
-    candidates = stored_touched.unionByName(new)
-    touched_winners = keep_first(candidates, keys, spec.rank_order(candidates))
-    winners = stored_kept.unionByName(touched_winners)
-    dropped = stored_touched.exceptAll(touched_winners)
-    added = touched_winners.exceptAll(stored_touched)
-    return winners, dropped, added
+        return keep_first(rows, list(spec.group_keys), order)
+    stored = stored.select(*new.columns, F.lit(False).alias(IS_NEW))
+    rivals = stored if near is None else stored.where(near)
+    winners = keep_first(rows.unionByName(rivals), list(spec.group_keys), order)
+    return winners if near is None else winners.unionByName(stored.where(~near))
+
+
+def replaced_ids(stored: DataFrame, merged: DataFrame, spec: FeedSpec, row_id: str) -> DataFrame:
+    """Ids of stored winners whose key a new row has taken."""
+    taken = merged.where(IS_NEW).select(*[F.col(k).alias(f"_t_{k}") for k in spec.group_keys])
+    same = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(taken[f"_t_{k}"]) for k in spec.group_keys])
+    return stored.join(taken, same, "left_semi").select(row_id).distinct()
 
 
 class AttributionState:
@@ -93,54 +102,48 @@ def refresh_attribution(spark: SparkSession, state: AttributionState,
     def previous(name):
         return state.read(spark, name, prev) if prev is not None else None
 
+    def stored(name, df):
+        state.tables[name].write(df, run)
+        return state.read(spark, name, run)
+
     # 1. Merge impressions; exposures follow the changed winners.
     new_imps = feeds.typed(new_raw_impressions, IMPRESSIONS).drop(IMPRESSIONS.rank_column)
-    imp_winners, imp_dropped, imp_added = merge_by_key(previous("impressions"), new_imps,
-                                                       IMPRESSIONS)
-    state.tables["impressions"].write(imp_winners, run)
-
-    silver_cols = IMPRESSIONS.silver_columns
-    added_exposures = identity.member_exposures(imp_added.select(*silver_cols), idmap)
-    old_exposures = previous("exposures")
-    if old_exposures is None:
-        exposures = added_exposures
-        removed_exposures = added_exposures.limit(0)
-    else:
-        gone = imp_dropped.select("impression_id").distinct()
-        removed_exposures = old_exposures.join(gone, "impression_id", "left_semi")
-        exposures = old_exposures.join(gone, "impression_id", "left_anti") \
-            .unionByName(added_exposures)
-    state.tables["exposures"].write(exposures, run)
-    exposures = state.read(spark, "exposures", run)
+    old_imps, old_exposures = previous("impressions"), previous("exposures")
+    near = None if old_imps is None else _near(old_imps, new_imps, "request_timestamp")
+    imps = stored("impressions", merge_by_key(old_imps, new_imps, IMPRESSIONS, near))
+    exposures = identity.member_exposures(imps.where(IS_NEW).select(*IMPRESSIONS.silver_columns), idmap) \
+        .withColumn(IS_NEW, F.lit(True))
+    if old_imps is not None:
+        # Stored, so that Spark knows its size: usually few impressions are replaced.
+        gone = stored("replaced_impressions", replaced_ids(old_imps.where(near), imps, IMPRESSIONS, "impression_id"))
+        kept = old_exposures.join(gone, "impression_id", "left_anti")
+        exposures = exposures.unionByName(kept.withColumn(IS_NEW, F.lit(False)))
+    exposures = stored("exposures", exposures)
 
     # 2. Merge purchases.
     new_lines = feeds.typed(new_raw_purchases, PURCHASES)
-    line_winners, line_dropped, line_added = merge_by_key(previous("purchases"), new_lines,
-                                                          PURCHASES)
-    state.tables["purchases"].write(line_winners, run)
-    lines = state.read(spark, "purchases", run).select(*PURCHASES.silver_columns)
+    old_lines = previous("purchases")
+    lines = stored("purchases", merge_by_key(old_lines, new_lines, PURCHASES))
 
     # 3. Lines whose credit can change.
-    changed = removed_exposures.unionByName(added_exposures) \
-        .groupBy("member_token").agg(F.min("exposure_timestamp").alias("_since"))
-    by_member = lines.join(changed, "member_token") \
-        .where(F.col("item_scan_timestamp") >= F.col("_since")).drop("_since")
-    redo = by_member.unionByName(
-        lines.join(line_added.select("purchase_line_item_id"), "purchase_line_item_id",
-                   "left_semi")).distinct()
-    redo_ids = redo.select("purchase_line_item_id").unionByName(
-        line_dropped.select("purchase_line_item_id")).distinct()
+    changed = exposures.where(IS_NEW).select("member_token", "exposure_timestamp")
+    if old_imps is not None:
+        changed = changed.unionByName(old_exposures.join(gone, "impression_id", "left_semi")
+                                      .select("member_token", "exposure_timestamp"))
+    since = changed.groupBy("member_token").agg(F.min("exposure_timestamp").alias("_since"))
+    redo = materialize(lines.join(since, "member_token", "left")
+                       .where(F.col(IS_NEW) | (F.col("item_scan_timestamp") >= F.col("_since")))
+                       .select(*PURCHASES.silver_columns))
 
     # 4. Recompute those lines from their members' exposures only.
     members = redo.select("member_token").where(F.col("member_token").isNotNull()).distinct()
     since = redo.agg(F.min(lookback_start("item_scan_timestamp", lookback_days))).first()[0]
-    relevant = exposures.join(members, "member_token", "left_semi")
+    relevant = exposures.select(*identity.TOUCH_COLUMNS).join(members, "member_token", "left_semi")
     if since is not None:
         relevant = relevant.where(F.col("exposure_timestamp") >= wall_clock_literal(since))
-    recomputed = attribution.attributed_conversions(redo, relevant, lookback_days=lookback_days,
-                                                    cell_rows=cell_rows)
-    old_attr = previous("attribution")
-    result = recomputed if old_attr is None else \
-        old_attr.join(redo_ids, "purchase_line_item_id", "left_anti").unionByName(recomputed)
-    state.tables["attribution"].write(result, run)
-    return state.read(spark, "attribution", run)
+    result = attribution.attributed_conversions(redo, relevant, lookback_days=lookback_days, cell_rows=cell_rows)
+    if old_lines is not None:
+        redone = redo.select("purchase_line_item_id").unionByName(
+            replaced_ids(old_lines, lines, PURCHASES, "purchase_line_item_id"))
+        result = previous("attribution").join(redone, "purchase_line_item_id", "left_anti").unionByName(result)
+    return stored("attribution", result)
