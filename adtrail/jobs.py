@@ -15,7 +15,7 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtrail.operators import approx, attribution, components, credit_models, feeds, identity_reports, \
+from adtrail.operators import approx, attribution, components, credit_models, feeds, identity, identity_reports, \
     incremental_lift, journeys, profiling, quality, reporting
 from adtrail.plans.model import TOUCH_IMPRESSION_COLUMNS, Model
 from adtrail.plans.restatement import AttributionByMember, apply_identity_load, start_attribution
@@ -124,19 +124,21 @@ def member_exposures(spark: SparkSession, folder: str) -> DataFrame:
 
 def exposures_by_match_source(spark: SparkSession, folder: str) -> DataFrame:
     """Exposure rows, impressions and members by the token type that matched."""
-    return identity_reports.exposures_by_match_source(model(spark, folder).exposures_with_source)
+    return identity_reports.exposures_by_match_source(
+        model(spark, folder).exposures("impression_id", "member_token", "match_source"))
 
 
 def cross_device_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Exposed members by the combination of token types that reached them."""
-    return identity_reports.cross_device_reach(model(spark, folder).exposures_with_source)
+    return identity_reports.cross_device_reach(
+        model(spark, folder).exposures("impression_id", "member_token", "match_source"))
 
 
 def unresolved_impressions(spark: SparkSession, folder: str) -> DataFrame:
     """Silver impressions that reach no member, by reason."""
     m = model(spark, folder)
-    return identity_reports.unresolved_impressions(m.silver("impressions"), m.identity_map,
-                                                   m.member_exposures)
+    return identity_reports.unresolved_impressions(
+        m.silver("impressions", ("impression_id", *identity.IMPRESSION_TOKENS)), m.identity_map, m.exposures("impression_id"))
 
 
 def household_sizes(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,7 +284,8 @@ def attributed_sales_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
 def attributed_sales_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Attributed lines and revenue by site and platform of the credited impression."""
     m = model(spark, folder)
-    return reporting.attributed_sales_by_site(m.attributed_conversions, m.silver("impressions"))
+    return reporting.attributed_sales_by_site(
+        m.attributed_conversions, m.silver("impressions", ("impression_id", "site_name", "platform")))
 
 
 def top_campaigns_by_attributed_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,7 +300,8 @@ def top_products_by_attributed_revenue(spark: SparkSession, folder: str) -> Data
 
 def campaign_reach_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Members reached per campaign and how often each saw it."""
-    return reporting.campaign_reach_frequency(model(spark, folder).member_exposures)
+    return reporting.campaign_reach_frequency(
+        model(spark, folder).exposures("campaign_id", "member_token", "impression_id"))
 
 
 def daily_attributed_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,24 +324,27 @@ def basket_summary(spark: SparkSession, folder: str) -> DataFrame:
 def member_purchase_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per purchasing member: orders, revenue, attributed share and exposures."""
     m = model(spark, folder)
-    return reporting.member_purchase_summary(m.silver("purchases"), m.attributed_conversions,
-                                             m.member_exposures)
+    touches = m.stored_touches()
+    return reporting.member_purchase_summary(m.silver("purchases"), m.attributed_conversions, touches)
 
 
 def exposure_frequency_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Members by impressions seen, and how many converted."""
     m = model(spark, folder)
-    return reporting.exposure_frequency_conversion(m.member_exposures, m.attributed_conversions)
+    touches = m.stored_touches()
+    return reporting.exposure_frequency_conversion(touches, m.attributed_conversions)
 
 
 def member_exposure_recency(spark: SparkSession, folder: str) -> DataFrame:
     """Per exposed member: impressions, campaigns, sites, first and last exposure."""
-    return reporting.member_exposure_recency(model(spark, folder).member_exposures)
+    return reporting.member_exposure_recency(
+        model(spark, folder).exposures("member_token", "impression_id", "campaign_id", "site_name", "exposure_timestamp"))
 
 
 def approx_campaign_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct members and impressions per campaign."""
-    return approx.approx_campaign_reach(model(spark, folder).member_exposures)
+    return approx.approx_campaign_reach(
+        model(spark, folder).exposures("campaign_id", "member_token", "impression_id"))
 
 
 def approx_daily_reach(spark: SparkSession, folder: str) -> DataFrame:
@@ -475,5 +482,5 @@ def preview_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
 def attributed_revenue_by_match_source(spark: SparkSession, folder: str) -> DataFrame:
     """Attributed lines and revenue by the token type that linked the credited member."""
     m = model(spark, folder)
-    return identity_reports.attributed_revenue_by_match_source(m.attributed_conversions,
-                                                               m.exposures_with_source)
+    touches = m.stored_touches("match_source")
+    return identity_reports.attributed_revenue_by_match_source(m.attributed_conversions, touches)

@@ -75,16 +75,19 @@ def _members_of_type(idmap: DataFrame, token_type: str) -> DataFrame:
                        F.col("member_token").alias(f"{alias}_member"))
 
 
-def waterfall(impressions: DataFrame, idmap: DataFrame) -> DataFrame:
-    """Impressions with one row per combination of cookie, ttd and device map rows.
+IMPRESSION_TOKENS = list(IMPRESSION_TOKEN_COLUMN.values())
+
+
+def waterfall(tokens: DataFrame, idmap: DataFrame) -> DataFrame:
+    """Distinct token combinations with one row per combination of cookie, ttd and device map rows.
 
     A type with no equal row (or a NULL token) contributes one placeholder.
     Adds ``cookie_member``, ``ttd_member`` and ``device_member``.
     """
-    out = impressions
+    out = tokens.select(*IMPRESSION_TOKENS).where(F.coalesce(*IMPRESSION_TOKENS).isNotNull()).distinct()
     for t in TOKEN_TYPES:
         alias = f"_{t}"
-        key = token_join_key(F.col(IMPRESSION_TOKEN_COLUMN[t]), F.col("impression_id"))
+        key = token_join_key(F.col(IMPRESSION_TOKEN_COLUMN[t]), F.concat_ws("-", *IMPRESSION_TOKENS))
         out = out.withColumn(f"{alias}_probe", key)
         m = _members_of_type(idmap, t)
         out = (out.join(m, out[f"{alias}_probe"] == m[f"{alias}_key"], "left")
@@ -95,19 +98,30 @@ def waterfall(impressions: DataFrame, idmap: DataFrame) -> DataFrame:
 
 EXPOSURE_COLUMNS = ["impression_id", "exposure_timestamp", "campaign_id", "partner_id",
                     "creative_id", "site_name", "platform", "member_token"]
+TOUCH_COLUMNS = ["impression_id", "exposure_timestamp", "campaign_id", "partner_id", "creative_id", "member_token"]
+
+
+def exposures(impressions: DataFrame, idmap: DataFrame, columns: list[str], seen: DataFrame | None = None) -> DataFrame:
+    """``columns`` of the impressions assigned to members by the cookie > ttd > device waterfall.
+
+    Besides those of ``EXPOSURE_COLUMNS`` there is ``match_source``, the token type that
+    supplied the member.  A device's impressions repeat its tokens, so each combination of
+    tokens is looked up once and every impression is joined once with what was found.
+    ``seen`` may name other rows with the same tokens that are cheaper to read.
+    """
+    source = F.when(F.col("cookie_member").isNotNull(), "cookie").when(F.col("ttd_member").isNotNull(), "ttd").otherwise("device")
+    found = waterfall(impressions if seen is None else seen, idmap).select(
+        *[F.col(c).alias(f"_{c}") for c in IMPRESSION_TOKENS],
+        F.coalesce("cookie_member", "ttd_member", "device_member").alias("member_token"), source.alias("match_source")) \
+        .where(F.col("member_token").isNotNull())
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in IMPRESSION_TOKENS])
+    return impressions.where(F.coalesce(*IMPRESSION_TOKENS).isNotNull()).join(found, same) \
+        .withColumnRenamed("request_timestamp", "exposure_timestamp").select(*columns)
 
 
 def exposures_with_source(impressions: DataFrame, idmap: DataFrame) -> DataFrame:
     """``member_exposures`` plus ``match_source``: the token type that supplied the member."""
-    wf = waterfall(impressions, idmap)
-    member = F.coalesce(F.col("cookie_member"), F.col("ttd_member"), F.col("device_member"))
-    source = (F.when(F.col("cookie_member").isNotNull(), F.lit("cookie"))
-                .when(F.col("ttd_member").isNotNull(), F.lit("ttd"))
-                .otherwise(F.lit("device")))
-    return (wf.where(member.isNotNull())
-              .select("impression_id", F.col("request_timestamp").alias("exposure_timestamp"),
-                      "campaign_id", "partner_id", "creative_id", "site_name", "platform",
-                      member.alias("member_token"), source.alias("match_source")))
+    return exposures(impressions, idmap, [*EXPOSURE_COLUMNS, "match_source"])
 
 
 def member_exposures(impressions: DataFrame, idmap: DataFrame) -> DataFrame:
@@ -116,15 +130,9 @@ def member_exposures(impressions: DataFrame, idmap: DataFrame) -> DataFrame:
     Households expose every member; a cookie that reaches only NULL members
     falls through to ttd and device; repeated rows are kept.
     """
-    return exposures_with_source(impressions, idmap).select(*EXPOSURE_COLUMNS)
-
-
-TOUCH_COLUMNS = ["impression_id", "exposure_timestamp", "campaign_id", "partner_id", "creative_id", "member_token"]
+    return exposures(impressions, idmap, EXPOSURE_COLUMNS)
 
 
 def touch_exposures(impressions: DataFrame, idmap: DataFrame) -> DataFrame:
     """``member_exposures`` with just the columns that attribution reads."""
-    member = F.coalesce("cookie_member", "ttd_member", "device_member")
-    return waterfall(impressions, idmap).where(member.isNotNull()).select(
-        "impression_id", F.col("request_timestamp").alias("exposure_timestamp"), "campaign_id", "partner_id", "creative_id",
-        member.alias("member_token"))
+    return exposures(impressions, idmap, TOUCH_COLUMNS)

@@ -80,22 +80,30 @@ class Model:
         return identity.resolution_map(self.silver("cookie_proxy"), self.silver("ttd_match"),
                                        self.silver("device_match"), self.silver("member_proxy"))
 
+    def exposures(self, *columns: str) -> DataFrame:
+        """Exposures with just ``columns``, so that texts no report asked for are never read or shuffled."""
+        own = [{"exposure_timestamp": "request_timestamp"}.get(c, c) for c in columns if c not in ("member_token", "match_source")]
+        seen = None if "impressions" in self._silver_override else self.typed("impressions")
+        return identity.exposures(self.silver("impressions", tuple(dict.fromkeys([*own, *identity.IMPRESSION_TOKENS]))),
+                                  self.resolution_map, list(columns), seen)
+
     @cached_property
     def exposures_with_source(self) -> DataFrame:
-        return identity.exposures_with_source(self.silver("impressions"), self.resolution_map)
+        return self.exposures(*identity.EXPOSURE_COLUMNS, "match_source")
 
     @cached_property
     def member_exposures(self) -> DataFrame:
-        return self.exposures_with_source.select(*identity.EXPOSURE_COLUMNS)
+        return self.exposures(*identity.EXPOSURE_COLUMNS)
 
     @cached_property
     def touch_exposures(self) -> DataFrame:
-        """Exposures with just what attribution reads (no site or platform).
+        """Exposures with just what attribution reads (no site or platform)."""
+        return self.exposures(*identity.TOUCH_COLUMNS)
 
-        Built from silver impressions projected to those columns, so the long
-        site and source-file texts are never read or shuffled on this path.
-        """
-        return identity.touch_exposures(self.silver("impressions", TOUCH_IMPRESSION_COLUMNS), self.resolution_map)
+    def stored_touches(self, *more: str) -> DataFrame:
+        """``touch_exposures`` and ``more`` columns, written once for a report that reads them beside the attribution."""
+        self.touch_exposures = materialize(self.exposures(*identity.TOUCH_COLUMNS, *more))
+        return self.touch_exposures
 
     # -- attribution and reports --------------------------------------------
     @cached_property

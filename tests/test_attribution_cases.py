@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from adtrail.operators import attribution, identity, reporting
 
 T = dt.datetime
@@ -117,3 +119,12 @@ def test_tied_last_touch_credits_greatest_impression(spark):
     tied = attribution.tied_last_touches(purchases, exposures).collect()
     assert [(r.purchase_line_item_id, r.tied_impressions, r.credited_impression_id)
             for r in tied] == [("n1", 2, "ib")]
+
+
+def test_each_combination_of_tokens_is_looked_up_once(spark):
+    often = _impressions(spark).crossJoin(spark.range(50)).withColumn("impression_id", F.concat_ws("-", "impression_id", "id")).drop("id")
+    untokened = often.withColumns({t: F.lit(None).cast("string") for t in identity.IMPRESSION_TOKENS})
+    looked_up = identity.waterfall(often.unionByName(untokened), _maps(spark))
+    # Six combinations, of which c2 reaches two members; impressions without tokens reach nobody.
+    assert looked_up.count() == 7
+    assert identity.member_exposures(often.unionByName(untokened), _maps(spark)).count() == 6 * 50
