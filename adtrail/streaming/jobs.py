@@ -26,6 +26,7 @@ from adtrail.operators import feeds
 from adtrail.operators.feeds import IMPRESSIONS, PURCHASES
 from adtrail.operators.ranking import keep_first, number_within_groups
 from adtrail.plans.incremental import AttributionState, refresh_attribution
+from adtrail.session import materialize
 from adtrail.sources.csv_feed import csv_options, text_with_lineage
 from adtrail.sources.tables import VersionedTable, list_children
 
@@ -188,6 +189,8 @@ def stream_attributed_conversions(spark: SparkSession, impressions_source: str,
               .unionByName(purs.select(F.lit(None).cast(imp_type).alias("imp"),
                                        F.struct(*pur_cols).alias("pur"))))
     state = AttributionState(state_root)
+    # Every batch looks members up, so the map is built once.
+    idmap = materialize(idmap)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         new_imps = batch.where(F.col("imp").isNotNull()).select("imp.*")
