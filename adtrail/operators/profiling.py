@@ -41,21 +41,32 @@ def _is_boolean(c: Column) -> Column:
     return F.lower(c).isin("true", "false")
 
 
-def profile_column_types(df: DataFrame) -> DataFrame:
-    """A type per text column: bigint, double, boolean or string (all-NULL: string)."""
+def type_counts(columns: list[str]) -> list[Column]:
+    """Aggregates n, b, d and o with a column's number: its non-NULL values, and those of each type."""
     aggs = []
-    for i, name in enumerate(df.columns):
-        c = F.col(name)
+    for i, name in enumerate(columns):
+        c = F.col(f"`{name}`")
         aggs += [F.count(c).alias(f"n{i}"),
                  F.count(F.when(_is_bigint(c), 1)).alias(f"b{i}"),
                  F.count(F.when(_is_double(c), 1)).alias(f"d{i}"),
                  F.count(F.when(_is_boolean(c), 1)).alias(f"o{i}")]
-    rows = unpivot_columns(df.agg(*aggs), df.columns, ["n", "b", "d", "o"],
-                    ["n", "bigint", "double", "boolean"])
-    inferred = (F.when(F.col("n") == 0, "string").when(F.col("bigint") == F.col("n"), "bigint")
-                .when(F.col("double") == F.col("n"), "double")
-                .when(F.col("boolean") == F.col("n"), "boolean").otherwise("string"))
-    return rows.select("column_name", inferred.alias("inferred_type"))
+    return aggs
+
+
+TYPE_COUNTS = {"n": "n", "b": "bigint", "d": "double", "o": "boolean"}
+
+
+def inferred_type() -> Column:
+    """The type that ``type_counts``, one row per column, lead to."""
+    return (F.when(F.col("n") == 0, "string").when(F.col("bigint") == F.col("n"), "bigint")
+            .when(F.col("double") == F.col("n"), "double")
+            .when(F.col("boolean") == F.col("n"), "boolean").otherwise("string"))
+
+
+def profile_column_types(df: DataFrame) -> DataFrame:
+    """A type per text column: bigint, double, boolean or string (all-NULL: string)."""
+    rows = unpivot_columns(df.agg(*type_counts(df.columns)), df.columns, list(TYPE_COUNTS), list(TYPE_COUNTS.values()))
+    return rows.select("column_name", inferred_type().alias("inferred_type"))
 
 
 def profile_column_nulls(df: DataFrame) -> DataFrame:
@@ -73,11 +84,15 @@ def _order_key(order_by: list[str]) -> Column:
     return F.struct(*fields)
 
 
+def first_values(columns: list[str], order_by: list[str]) -> list[Column]:
+    """Aggregates f with a column's number: its first non-NULL value under ``order_by``."""
+    key = _order_key(order_by)
+    return [F.min_by(F.col(f"`{c}`"), F.when(F.col(f"`{c}`").isNotNull(), key)).alias(f"f{i}") for i, c in enumerate(columns)]
+
+
 def first_non_null_values(df: DataFrame, order_by: list[str]) -> DataFrame:
     """One row: each column's first non-NULL value under ``order_by``."""
-    key = _order_key(order_by)
-    return df.agg(*[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), key)).alias(f"f{i}")
-                    for i, c in enumerate(df.columns)])
+    return df.agg(*first_values(df.columns, order_by))
 
 
 def looks_like_json(c: Column) -> Column:

@@ -15,35 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.operators import profiling
-from adtrail.sources.csv_feed import NULL_TEXTS, clean_fields, csv_options
+from adtrail.sources.csv_feed import read_feed_csv
 from adtrail.sources.tables import path_exists
 
 FILE_ORDER = "_file_order"
 
 
-def read_feed_text(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
-    """A feed file as cleaned text columns plus a column holding file order.
-
-    ``monotonically_increasing_id`` taken right at the scan grows with the
-    position in the file (splits are numbered in file order).
-    """
-    raw = spark.read.options(**csv_options(multi_line)).csv(path)
-    cols = list(raw.columns)
-    return raw.select(*clean_fields(raw, cols, NULL_TEXTS),
-                      F.monotonically_increasing_id().alias(FILE_ORDER))
+def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
+    """A feed file as cleaned text columns plus a column that sorts them in file order."""
+    return read_feed_csv(spark, path, "", order_column=FILE_ORDER).drop("ingested_at", "file_source_name")
 
 
 def profile_feed(df: DataFrame, order_column: str) -> DataFrame:
-    """Type, NULL and JSON profile of every column except ``order_column``."""
+    """Type, NULL and JSON profile of every column except ``order_column``, from one pass over the rows."""
     cols = [c for c in df.columns if c != order_column]
-    data = df.select(*cols)
-    types = profiling.profile_column_types(data)
-    nulls = profiling.profile_column_nulls(data)
-    firsts = profiling.first_non_null_values(df.select(*cols, order_column), [order_column])
-    json = profiling.unpivot_columns(
-        firsts.select(*[profiling.looks_like_json(F.col(f"f{i}")).alias(f"j{i}")
-                        for i in range(len(cols))]), cols, ["j"], ["is_json"])
-    return types.join(nulls, "column_name").join(json, "column_name")
+    found = df.agg(F.count(F.lit(1)).alias("rows"), *profiling.type_counts(cols), *profiling.first_values(cols, [order_column]))
+    json = [profiling.looks_like_json(F.col(f"f{i}")).alias(f"j{i}") for i in range(len(cols))]
+    nulls = [(F.col(f"n{i}") < F.col("rows")).alias(f"h{i}") for i in range(len(cols))]
+    rows = profiling.unpivot_columns(found.select("*", *json, *nulls), cols, [*profiling.TYPE_COUNTS, "h", "j"],
+                                     [*profiling.TYPE_COUNTS.values(), "has_nulls", "is_json"])
+    return rows.select("column_name", profiling.inferred_type().alias("inferred_type"), "has_nulls", "is_json")
 
 
 def discover_feed_schemas(spark: SparkSession, folder: str, manifest: dict[str, str]):

@@ -5,7 +5,8 @@ read as text; fields equal to a missing-value token become NULL whether or not
 they were quoted; short records are padded with NULL; all other text is kept
 exactly, leading zeros and spaces included.  Two lineage columns are added:
 ``ingested_at`` (one run instant, as text, identical on every row of a run)
-and ``file_source_name`` (the base name of the record's file).
+and ``file_source_name`` (the base name of the record's file).  A large file may come as a
+folder of parts with the file's name, as Spark writes it; the records then carry that name.
 """
 
 from __future__ import annotations
@@ -39,6 +40,11 @@ def csv_options(multi_line: bool = True) -> dict[str, str]:
             "multiLine": str(multi_line).lower(), "inferSchema": "false"}
 
 
+def feed_file_name(path: Column) -> Column:
+    """The base name of a record's file, or that of the folder if the file is a part of ``<name>.csv/``."""
+    return decoded_name(F.regexp_extract(path, r"(?i)([^/]+\.csv(?=/[^/]*$)|[^/]*$)", 1))
+
+
 def stamp_lineage(df: DataFrame, run_instant: str, file_name: Column) -> DataFrame:
     """Add ``ingested_at`` (the run instant text) and ``file_source_name``."""
     return df.select(*[F.col(f"`{c}`") for c in df.columns],
@@ -66,22 +72,28 @@ def text_with_lineage(raw: DataFrame, run_instant: str,
 
 
 def read_feed_csv(spark: SparkSession, path: str, run_instant: str, *,
-                  null_texts: tuple[str, ...] = NULL_TEXTS) -> DataFrame:
+                  null_texts: tuple[str, ...] = NULL_TEXTS, order_column: str | None = None) -> DataFrame:
     """One feed (a file or a folder of files) as all-text columns plus lineage.
 
     Large files are read by many tasks, line breaks inside quotes included.  Each
     file's columns come from its own header, so they are bound by name, never by
     position.  Files of one folder may order their columns differently; a column
-    that a file lacks is NULL there.  No type is inferred.
+    that a file lacks is NULL there.  No type is inferred.  ``order_column`` names a
+    further column that sorts the rows in file order.
     """
-    records = csv_records(spark, path)
+    return feed_rows(csv_records(spark, path), run_instant, null_texts=null_texts, order_column=order_column)
+
+
+def feed_rows(records: DataFrame, run_instant: str, *, null_texts: tuple[str, ...] = NULL_TEXTS,
+              order_column: str | None = None) -> DataFrame:
+    """The rows of feed files given as records; see ``read_feed_csv``."""
     headers = records.where("first").select("file", F.col("record").alias("header"))
     # As many rows as there are kinds of headers.
     places = {h: {name: n for n, name in enumerate(header_names(h))}
               for h, in headers.select("header").distinct().orderBy("header").collect()}
     names = list(dict.fromkeys(name for found in places.values() for name in found))
     if not names:
-        return spark.createDataFrame([], "ingested_at string, file_source_name string")
+        return records.sparkSession.createDataFrame([], "ingested_at string, file_source_name string")
     rows = records.where(~F.col("first"))
     if len(places) > 1:
         rows = rows.join(headers, "file")
@@ -96,9 +108,9 @@ def read_feed_csv(spark: SparkSession, path: str, run_instant: str, *,
         if len(places) == 1:
             return F.col(f"fields._{next(iter(found))}")
         return F.coalesce(*[F.when(F.col("header").isin(same), F.col(f"fields._{n}")) for n, same in found.items()])
-    file_name = decoded_name(F.substring_index("file", "/", -1))
+    order = [F.struct("file", "start", "line").alias(order_column)] if order_column else []
     return fields.select(*[null_tokens_to_null(field(n), null_texts).alias(n) for n in names],
-                         F.lit(run_instant).alias("ingested_at"), file_name.alias("file_source_name"))
+                         F.lit(run_instant).alias("ingested_at"), feed_file_name(F.col("file")).alias("file_source_name"), *order)
 
 
 def ingest_manifest(spark: SparkSession, folder: str, manifest: dict[str, str],

@@ -62,17 +62,21 @@ def _ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines to (file, start, first, kind, record); ``first`` marks the first record of a file.
+    """Lines to (file, start, line, first, kind, record); ``first`` marks the first record of a file.
+
+    ``line`` is the place in the part where the record begins.
 
     Kinds: whole; open, a record that goes on in the next part; more, what a part adds to
     the record before it; last, the end of such a record.
     """
-    types = pa.schema([("file", pa.string()), ("start", pa.int64()), ("first", pa.bool_()), ("kind", pa.string()),
-                       ("record", pa.string())])
-    part, held, inside, continued, first = None, [], False, False, False
+    types = pa.schema([("file", pa.string()), ("start", pa.int64()), ("line", pa.int64()), ("first", pa.bool_()),
+                       ("kind", pa.string()), ("record", pa.string())])
+    part, held, inside, continued, first, taken_lines = None, [], False, False, False, 0
 
     def taken(kind: str) -> dict:
-        record = {"file": part[0], "start": part[1], "first": first, "kind": kind, "record": "\n".join(held)}
+        nonlocal taken_lines
+        record = {"file": part[0], "start": part[1], "line": taken_lines, "first": first, "kind": kind, "record": "\n".join(held)}
+        taken_lines += len(held)
         held.clear()
         return record
     for file, start, lines, rows in _parts(batches):
@@ -81,7 +85,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if held:
                 done.append(taken("more" if continued else "open"))
             inside = rows.column("open")[0].as_py()
-            part, continued, first = (file, start), inside, start == 0
+            part, continued, first, taken_lines = (file, start), inside, start == 0, 0
         for line in lines:
             held.append(line)
             inside = stays_open(line, inside)
@@ -93,17 +97,28 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([taken("more" if continued else "open")], types)
 
 
-_CUT = "file string, start long, first boolean, kind string, record string"
+_CUT = "file string, start long, line long, first boolean, kind string, record string"
+# Files are cut into parts at any line, and a folder's files may lie in folders of their own.
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+
+
+def csv_lines(text: DataFrame) -> DataFrame:
+    """(value, file, start): the lines of text files read with ``TEXT_OPTIONS``, as a table or a stream."""
+    return text.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
 
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """(file, first, record): the text of every record in a file or a folder of files.
+    """The records in a file or a folder of files; see ``records_of_lines``."""
+    return records_of_lines(csv_lines(spark.read.options(**TEXT_OPTIONS).text(path)))
+
+
+def records_of_lines(lines: DataFrame) -> DataFrame:
+    """(file, start, line, first, record): the text of every record in ``csv_lines``.
 
-    ``first`` marks the first record of its file, the header.  Line ends are kept inside
-    quotes and dropped behind a record; empty lines are no records.
+    ``first`` marks the first record of its file, the header.  Within a file, records
+    follow each other by ``start`` and ``line``.  Line ends are kept inside quotes and
+    dropped behind a record; empty lines are no records.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
     ends = lines.mapInArrow(_ends, "file string, start long, outside boolean, inside boolean")
     # A part keeps the state it starts in, or turns it over, or ends the same way in both cases.
     order = Window.partitionBy("file").orderBy("start")
@@ -119,15 +134,15 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     def cut(some: DataFrame) -> DataFrame:
         return lines.join(F.broadcast(some.drop("ends_open")), ["file", "start"]) \
             .select("value", "file", "start", "open").mapInArrow(_cut, _CUT)
-    whole = cut(parts).where("kind = 'whole'").select("file", "first", "record")
+    whole = cut(parts).where("kind = 'whole'").select("file", "start", "line", "first", "record")
     # Records that cross parts: an open one, those parts that it fills, and its end.
     pieces = cut(parts.where("open OR ends_open")).where("kind <> 'whole'")
     place = F.struct("start", (F.col("kind") == "open").alias("opens"), "record")
     number = F.count(F.when(F.col("kind") == "open", 1)).over(Window.partitionBy("file").orderBy("start", F.col("kind") == "open"))
     crossing = pieces.withColumn("number", number).groupBy("file", "number").agg(
-        F.bool_or("first").alias("first"),
+        F.min(F.struct("start", "line")).alias("begin"), F.bool_or("first").alias("first"),
         F.array_join(F.transform(F.sort_array(F.collect_list(place)), lambda p: p["record"]), "\n").alias("record"))
-    return whole.unionByName(crossing.select("file", "first", "record")) \
+    return whole.unionByName(crossing.select("file", "begin.start", "begin.line", "first", "record")) \
         .withColumn("record", F.regexp_replace("record", r"\r\z", "")).where("record <> ''")
 
 

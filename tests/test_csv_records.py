@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from adtrail.plans.discovery import FILE_ORDER, profile_feed, read_feed_text
 from adtrail.sources.csv_feed import NULL_TEXTS, read_feed_csv
 from adtrail.sources.csv_records import csv_records, stays_open
 
@@ -55,3 +56,14 @@ def test_lines_tell_whether_a_quote_is_open():
     assert stays_open('1,"a', False) and stays_open("b", True) and stays_open('b""', True) and stays_open('x",1,"', True)
     assert not stays_open('1,5" tv', False) and not stays_open('b"', True) and not stays_open('"a""b","",', False)
     assert not stays_open('"' + '""x' * 200_000 + '"', False)
+
+
+def test_discovery_reads_a_file_by_many_tasks_in_file_order(spark, scratch, part_size):
+    with open(f"{scratch}/feed.csv", "w") as file:
+        file.write("A,B,C\n,1,x\n" + '"{""v"":\n1}",2,\n' + "plain,3,x\n" * 400)
+    rows = read_feed_text(spark, f"{scratch}/feed.csv")
+    assert [r.B for r in rows.orderBy(FILE_ORDER).limit(3).collect()] == ["1", "2", "3"]
+    if part_size == 50:
+        assert rows.rdd.getNumPartitions() > 50
+    found = {r.column_name: tuple(r)[1:] for r in profile_feed(rows, FILE_ORDER).collect()}
+    assert found == {"A": ("string", True, True), "B": ("bigint", False, False), "C": ("string", True, False)}
