@@ -4,11 +4,9 @@ Sources are folders that receive feed files (Parquet or CSV); each job runs
 until the input present is consumed (``availableNow``) or continuously, and
 can be stopped and restarted from its checkpoint folder at any point.
 
-Exactly-once output comes from one of two mechanisms:
-
-* Spark's file sink, whose commit log makes readers see each batch once;
-* ``foreachBatch`` writing to a folder named after the batch id, replaced
-  as a whole, so a batch replayed after a failure overwrites its own output.
+Exactly-once output comes from ``foreachBatch`` writing to a folder named after
+the batch id, replaced as a whole, so a batch replayed after a failure
+overwrites its own output.
 
 Rows are never dropped for arriving late: no watermark is set, and state is
 bounded by keys (campaign-hours), not by time.
@@ -27,7 +25,8 @@ from adtrail.operators.feeds import IMPRESSIONS, PURCHASES
 from adtrail.operators.ranking import keep_first, number_within_groups
 from adtrail.plans.incremental import AttributionState, refresh_attribution
 from adtrail.session import materialize
-from adtrail.sources.csv_feed import csv_options, text_with_lineage
+from adtrail.sources.csv_feed import csv_options, feed_rows
+from adtrail.sources.csv_records import TEXT_OPTIONS, csv_lines, records_of_lines
 from adtrail.sources.tables import VersionedTable, list_children
 
 BATCH_COLUMN = "batch_id"
@@ -208,16 +207,22 @@ def ingest_csv_in_pieces(spark: SparkSession, folder: str, target: str, checkpoi
                          available_now: bool = True):
     """Load a folder of header CSV files into a raw table, a few files per step.
 
-    Progress is the stream checkpoint, so a restart skips loaded files and the
-    file sink's commit log keeps every record exactly once.  All rows written
-    by one run share ``run_instant``.
+    Progress is the stream checkpoint, so a restart skips loaded files.  Each step
+    replaces its own folder of ``target`` (see ``read_batches``), so a repeated one keeps
+    every record exactly once.  A large file is read by many tasks.  Columns are bound by
+    name: one that a file lacks is NULL there, and one that the first file lacks fails.
+    All rows written by one run share ``run_instant``.
     """
-    header = spark.read.options(**csv_options()).csv(folder).schema
-    # The header is checked against the schema, so a file whose columns are
-    # in another order fails instead of being bound by position.
-    stream = (spark.readStream.schema(text_schema(header.fieldNames()))
-              .options(**csv_options()).option("enforceSchema", "false")
-              .option("maxFilesPerTrigger", files_per_trigger).csv(folder))
-    rows = feeds.lower_columns(text_with_lineage(stream, run_instant))
-    return _run(rows.writeStream.format("parquet").option("path", target)
-                .option("checkpointLocation", checkpoint), available_now)
+    header = spark.read.options(**csv_options(), recursiveFileLookup="true").csv(folder).columns
+    names = [*header, *feeds.LINEAGE]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = feed_rows(records_of_lines(batch), run_instant)
+        unknown = [c for c in rows.columns if c not in names]
+        if unknown:
+            raise ValueError(f"columns that the first file of {folder} lacks: {', '.join(unknown)}")
+        rows = rows.select(*[F.col(f"`{c}`") if c in rows.columns else F.lit(None).cast("string").alias(c) for c in names])
+        feeds.lower_columns(rows).write.mode("overwrite").parquet(_batch_path(target, batch_id))
+
+    lines = csv_lines(spark.readStream.options(**TEXT_OPTIONS, maxFilesPerTrigger=files_per_trigger).text(folder))
+    return _run(lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), available_now)

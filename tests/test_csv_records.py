@@ -1,6 +1,7 @@
 """Quoted CSV files read in many small parts against Python's own reader; the rows are made up for the test."""
 
 import csv
+import os
 import random
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from adtrail.plans.discovery import FILE_ORDER, profile_feed, read_feed_text
 from adtrail.sources.csv_feed import NULL_TEXTS, read_feed_csv
 from adtrail.sources.csv_records import csv_records, stays_open
+from adtrail.streaming.jobs import ingest_csv_in_pieces, read_batches
 
 
 @pytest.fixture(params=[50, 700, 10**7])
@@ -67,3 +69,14 @@ def test_discovery_reads_a_file_by_many_tasks_in_file_order(spark, scratch, part
         assert rows.rdd.getNumPartitions() > 50
     found = {r.column_name: tuple(r)[1:] for r in profile_feed(rows, FILE_ORDER).collect()}
     assert found == {"A": ("string", True, True), "B": ("bigint", False, False), "C": ("string", True, False)}
+
+
+def test_batches_take_files_that_come_in_parts(spark, scratch):
+    for name, text in {"one.csv/part-0.csv": 'ID,T\n1,"a\nb"\n', "one.csv/part-1.csv": "ID,T\n2,NaN\n", "two.csv": "T,ID\nc,3\n"}.items():
+        os.makedirs(os.path.dirname(f"{scratch}/in/{name}"), exist_ok=True)
+        with open(f"{scratch}/in/{name}", "w") as file:
+            file.write(text)
+    for _ in range(2):
+        ingest_csv_in_pieces(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/progress", "now")
+    found = read_batches(spark, f"{scratch}/out").select("id", "t", "ingested_at", "file_source_name")
+    assert sorted(map(tuple, found.collect())) == [("1", "a\nb", "now", "one.csv"), ("2", None, "now", "one.csv"), ("3", "c", "now", "two.csv")]
