@@ -138,7 +138,7 @@ def unresolved_impressions(spark: SparkSession, folder: str) -> DataFrame:
     """Silver impressions that reach no member, by reason."""
     m = model(spark, folder)
     return identity_reports.unresolved_impressions(
-        m.silver("impressions", ("impression_id", *identity.IMPRESSION_TOKENS)), m.identity_map, m.exposures("impression_id"))
+        m.short_impressions("impression_id", identity.TOKEN_SET, tokened=False), identity.waterfall(m.typed("impressions"), m.resolution_map))
 
 
 def household_sizes(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,7 @@ def _eligible_lines(purchases: DataFrame) -> DataFrame:
 
 def latest_touch(purchases: DataFrame, exposures: DataFrame, *,
                  cell_rows: int = CELL_ROWS,
-                 line_columns: list[str] | None = None) -> DataFrame:
+                 line_columns: list[str] | None = None, payload: list[str] | None = None) -> DataFrame:
     """Each eligible line with its member's latest exposure at or before the scan.
 
     No lookback is applied: ``touch`` (struct of ``t`` and the payload) is NULL
@@ -40,27 +40,31 @@ def latest_touch(purchases: DataFrame, exposures: DataFrame, *,
     """
     cols = line_columns or LINE_COLUMNS
     found = asof_scan(exposures, _eligible_lines(purchases), key="member_token",
-                      marker_time="exposure_timestamp", payload=TOUCH_PAYLOAD,
+                      marker_time="exposure_timestamp", payload=TOUCH_PAYLOAD if payload is None else payload,
                       probe_time="item_scan_timestamp", probe_columns=cols,
                       cell_rows=cell_rows)
     return found.withColumnRenamed("marker", "touch")
 
 
+def touch_payload(columns: list[str]) -> list[str]:
+    """What an exposure must bring to decide ``columns`` of its credits: the tie-break up to the last of them."""
+    return TOUCH_PAYLOAD[:max((n + 1 for n, c in enumerate(TOUCH_PAYLOAD) if c in columns), default=0)]
+
+
 def attributed_conversions(purchases: DataFrame, exposures: DataFrame, *,
                            lookback_days: int = LOOKBACK_DAYS,
-                           cell_rows: int = CELL_ROWS) -> DataFrame:
-    """One row per credited line: the line, its last touch and the latency."""
-    touched = latest_touch(purchases, exposures, cell_rows=cell_rows)
+                           cell_rows: int = CELL_ROWS, columns: list[str] | None = None) -> DataFrame:
+    """One row per credited line: the line, its last touch and the latency, or just ``columns`` of these."""
+    columns = columns or ATTRIBUTED_COLUMNS
+    payload = touch_payload(columns)
+    lines = [c for c in LINE_COLUMNS if c in columns or c == "item_scan_timestamp"]
+    touched = latest_touch(purchases, exposures, cell_rows=cell_rows, line_columns=lines, payload=payload)
     within = touched.where(F.col("touch").isNotNull() & (
         F.col("touch.t") >= lookback_start("item_scan_timestamp", lookback_days)))
     return within.select(
-        *LINE_COLUMNS,
-        F.col("touch.impression_id").alias("impression_id"),
+        *lines, *[F.col(f"touch.{c}").alias(c) for c in payload],
         F.col("touch.t").alias("exposure_timestamp"),
-        F.col("touch.campaign_id").alias("campaign_id"),
-        F.col("touch.partner_id").alias("partner_id"),
-        F.col("touch.creative_id").alias("creative_id"),
-        (F.col("item_scan_timestamp") - F.col("touch.t")).alias("touch_latency"))
+        (F.col("item_scan_timestamp") - F.col("touch.t")).alias("touch_latency")).select(*columns)
 
 
 def stale_exposure_lines(purchases: DataFrame, exposures: DataFrame, *,

@@ -238,17 +238,21 @@ def silver(raw: DataFrame, spec: FeedSpec, columns: list[str] | None = None) ->
     the projection is exactly that of the full silver table, while the
     columns after the prefix are never read or shuffled.
     """
-    t = typed(raw, spec)
+    return winners(typed(raw, spec), spec, columns)
+
+
+def winners(t: DataFrame, spec: FeedSpec, columns: list[str] | None = None, keys: tuple[str, ...] | None = None) -> DataFrame:
+    """``silver`` of typed rows; ``keys`` may name columns that tell the same groups apart as the feed's own."""
     wanted = list(columns) if columns else spec.silver_columns
+    keys = keys or spec.group_keys
     if not spec.rank_column:
         return t.select(*wanted)
     order = spec.rank_order(t)
     if columns:
-        keys = set(spec.group_keys)
         need = [c for c in wanted if c not in keys]
         last = max((i for i, k in enumerate(order) if k.column in need), default=-1)
         order = order[:max(last + 1, 1)]
         missing = [c for c in need if c not in {k.column for k in order}]
         if missing:
             raise ValueError(f"not silver columns of {spec.name}: {missing}")
-    return keep_first(t, list(spec.group_keys), order).select(*wanted)
+    return keep_first(t, list(keys), order).select(*wanted)

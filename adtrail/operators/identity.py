@@ -18,21 +18,6 @@ TOKEN_TYPES = ("cookie", "ttd", "device")
 MAP_TOKEN_COLUMN = {"cookie": "cookie_token", "ttd": "ttd_id_token", "device": "device_id_token"}
 IMPRESSION_TOKEN_COLUMN = MAP_TOKEN_COLUMN
 
-# NULL join keys all hash to one partition.  Join keys are therefore prefixed:
-# a real token becomes 'T' + token on both sides, a NULL token on the
-# impression side becomes 'N' + the impression id.  Those keys spread evenly
-# and can never equal a map key, so the left join keeps them unmatched.
-TOKEN_KEY_PREFIX = "T"
-NULL_KEY_PREFIX = "N"
-
-
-def token_join_key(token: Column, spread_by: Column | None = None) -> Column:
-    """Join key for a token column; NULL tokens get a spread, unmatched key."""
-    real = F.concat(F.lit(TOKEN_KEY_PREFIX), token)
-    if spread_by is None:
-        return real
-    return F.when(token.isNull(), F.concat(F.lit(NULL_KEY_PREFIX), spread_by)).otherwise(real)
-
 
 def token_union(cookie_map: DataFrame, ttd_map: DataFrame, device_map: DataFrame) -> DataFrame:
     """Distinct (token_identifier, token_type, proxy_token) over the three silver maps."""
@@ -68,31 +53,41 @@ def identity_map(tokens: DataFrame, member_proxy: DataFrame) -> DataFrame:
     return joined.select("token_identifier", "token_type", "proxy_token", "member_token")
 
 
-def _members_of_type(idmap: DataFrame, token_type: str) -> DataFrame:
-    alias = f"_{token_type}"
-    rows = idmap.where((F.col("token_type") == token_type) & F.col("token_identifier").isNotNull())
-    return rows.select(token_join_key(F.col("token_identifier")).alias(f"{alias}_key"),
-                       F.col("member_token").alias(f"{alias}_member"))
+IMPRESSION_TOKENS = list(IMPRESSION_TOKEN_COLUMN.values())
+# Column with the digest of an impression's tokens.
+TOKEN_SET = "token_set"
 
 
-IMPRESSION_TOKENS = list(IMPRESSION_TOKEN_COLUMN.values())
+def digest(text: Column) -> Column:
+    """16 bytes that stand for a text in shuffles and comparisons."""
+    return F.unhex(F.md5(text))
+
+
+def token_set() -> Column:
+    """Digest of an impression's three tokens; NULL if it has none."""
+    parts = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in IMPRESSION_TOKENS]
+    return F.when(F.coalesce(*IMPRESSION_TOKENS).isNotNull(), digest(F.concat(*parts)))
 
 
 def waterfall(tokens: DataFrame, idmap: DataFrame) -> DataFrame:
     """Distinct token combinations with one row per combination of cookie, ttd and device map rows.
 
-    A type with no equal row (or a NULL token) contributes one placeholder.
-    Adds ``cookie_member``, ``ttd_member`` and ``device_member``.
+    A type with no equal row (or a NULL token) contributes one placeholder.  Returns
+    ``token_set``, ``member_token``, the first member in the order of the types (NULL if
+    none has one), ``match_source``, its type, and ``known``, whether the map has any of
+    the tokens.
     """
-    out = tokens.select(*IMPRESSION_TOKENS).where(F.coalesce(*IMPRESSION_TOKENS).isNotNull()).distinct()
+    out = tokens.select(token_set().alias(TOKEN_SET), *[digest(F.col(c)).alias(f"_{t}") for t, c in IMPRESSION_TOKEN_COLUMN.items()]) \
+        .where(F.col(TOKEN_SET).isNotNull()).distinct() \
+        .withColumns({"member_token": F.lit(None).cast("string"), "match_source": F.lit(None).cast("string"), "known": F.lit(False)})
     for t in TOKEN_TYPES:
-        alias = f"_{t}"
-        key = token_join_key(F.col(IMPRESSION_TOKEN_COLUMN[t]), F.concat_ws("-", *IMPRESSION_TOKENS))
-        out = out.withColumn(f"{alias}_probe", key)
-        m = _members_of_type(idmap, t)
-        out = (out.join(m, out[f"{alias}_probe"] == m[f"{alias}_key"], "left")
-                  .drop(f"{alias}_probe", f"{alias}_key")
-                  .withColumnRenamed(f"{alias}_member", f"{t}_member"))
+        m = idmap.where((F.col("token_type") == t) & F.col("token_identifier").isNotNull()) \
+            .select(digest(F.col("token_identifier")).alias("_key"), F.col("member_token").alias("_member"))
+        # A NULL token would send its row to one task with all others; the set spreads them and equals no key.
+        out = out.join(m, F.coalesce(f"_{t}", TOKEN_SET) == m["_key"], "left").withColumns({
+            "match_source": F.coalesce("match_source", F.when(F.col("_member").isNotNull(), t)),
+            "member_token": F.coalesce("member_token", "_member"),
+            "known": F.col("known") | F.col("_key").isNotNull()}).drop("_key", "_member", f"_{t}")
     return out
 
 
@@ -107,15 +102,13 @@ def exposures(impressions: DataFrame, idmap: DataFrame, columns: list[str], seen
     Besides those of ``EXPOSURE_COLUMNS`` there is ``match_source``, the token type that
     supplied the member.  A device's impressions repeat its tokens, so each combination of
     tokens is looked up once and every impression is joined once with what was found.
-    ``seen`` may name other rows with the same tokens that are cheaper to read.
+    Impressions may bring their ``token_set`` in place of the tokens.  ``seen`` may name
+    other rows with the same tokens that are cheaper to read.
     """
-    source = F.when(F.col("cookie_member").isNotNull(), "cookie").when(F.col("ttd_member").isNotNull(), "ttd").otherwise("device")
-    found = waterfall(impressions if seen is None else seen, idmap).select(
-        *[F.col(c).alias(f"_{c}") for c in IMPRESSION_TOKENS],
-        F.coalesce("cookie_member", "ttd_member", "device_member").alias("member_token"), source.alias("match_source")) \
-        .where(F.col("member_token").isNotNull())
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in IMPRESSION_TOKENS])
-    return impressions.where(F.coalesce(*IMPRESSION_TOKENS).isNotNull()).join(found, same) \
+    found = waterfall(impressions if seen is None else seen, idmap).where(F.col("member_token").isNotNull())
+    if TOKEN_SET not in impressions.columns:
+        impressions = impressions.withColumn(TOKEN_SET, token_set())
+    return impressions.where(F.col(TOKEN_SET).isNotNull()).join(found, TOKEN_SET) \
         .withColumnRenamed("request_timestamp", "exposure_timestamp").select(*columns)
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.functions import safe_ratio
-from adtrail.operators.identity import IMPRESSION_TOKEN_COLUMN, MAP_TOKEN_COLUMN, TOKEN_TYPES, \
-    token_join_key
+from adtrail.operators.identity import IMPRESSION_TOKEN_COLUMN, MAP_TOKEN_COLUMN, TOKEN_SET, TOKEN_TYPES
 from adtrail.operators.feeds import lower_columns
 
 
@@ -59,31 +58,17 @@ def cross_device_reach(exposures_with_source: DataFrame) -> DataFrame:
         "source_set", F.col("members").cast("long"), F.col("impressions").cast("long"))
 
 
-def unresolved_impressions(silver_impressions: DataFrame, idmap: DataFrame,
-                           exposures: DataFrame) -> DataFrame:
-    """Silver impressions with no member, by why the waterfall failed."""
-    resolved = exposures.select("impression_id").distinct()
-    open_ = silver_impressions.join(resolved, "impression_id", "left_anti")
-    known = idmap.where(F.col("token_identifier").isNotNull()) \
-        .select("token_identifier", "token_type").distinct()
-    flagged = open_
-    for t in TOKEN_TYPES:
-        k = known.where(F.col("token_type") == t).select(
-            token_join_key(F.col("token_identifier")).alias(f"_{t}_key"),
-            F.lit(True).alias(f"_{t}_known"))
-        probe = token_join_key(F.col(IMPRESSION_TOKEN_COLUMN[t]), F.col("impression_id"))
-        flagged = flagged.withColumn(f"_{t}_probe", probe)
-        flagged = flagged.join(k, flagged[f"_{t}_probe"] == k[f"_{t}_key"], "left")
-    no_token = reduce(lambda a, b: a & b,
-                      [F.col(IMPRESSION_TOKEN_COLUMN[t]).isNull() for t in TOKEN_TYPES])
-    any_known = reduce(lambda a, b: a | b,
-                       [F.col(f"_{t}_known").isNotNull() for t in TOKEN_TYPES])
-    reason = (F.when(no_token, "no_token").when(~any_known, "unknown_token")
-              .otherwise("no_member"))
-    # A known token can repeat in the map only once per type after distinct(),
-    # so the joins keep one row per impression.
-    counts = flagged.groupBy(reason.alias("reason")).agg(
-        F.count_distinct("impression_id").alias("impressions"))
+def unresolved_impressions(silver_impressions: DataFrame, looked_up: DataFrame) -> DataFrame:
+    """Silver impressions with no member, by why the waterfall failed.
+
+    The tokens alone decide, so the reason is found for each set of tokens in ``looked_up``
+    (see ``waterfall``) and impressions are joined with it once, by their ``token_set``.
+    """
+    failed = looked_up.groupBy(TOKEN_SET).agg(F.count("member_token").alias("members"), F.max("known").alias("known")) \
+        .where("members = 0").select(TOKEN_SET, F.when(F.col("known"), "no_member").otherwise("unknown_token").alias("reason"))
+    open_ = silver_impressions.join(failed, TOKEN_SET).select("impression_id", "reason").unionByName(
+        silver_impressions.where(F.col(TOKEN_SET).isNull()).select("impression_id", F.lit("no_token").alias("reason")))
+    counts = open_.groupBy("reason").agg(F.count_distinct("impression_id").alias("impressions"))
     spark = silver_impressions.sparkSession
     grid = spark.createDataFrame([(r,) for r in ("no_token", "unknown_token", "no_member")],
                                  "reason string")

@@ -30,11 +30,17 @@ class Model:
     def __init__(self, raw: dict[str, DataFrame], *, skew_safe: bool = True,
                  cell_rows: int = CELL_ROWS,
                  lookback_days: int = attribution.LOOKBACK_DAYS,
-                 silver_tables: dict[str, DataFrame] | None = None):
+                 silver_tables: dict[str, DataFrame] | None = None,
+                 short_ids: bool = False, credit_columns: tuple[str, ...] | None = None):
         self.raw = raw
         self.skew_safe = skew_safe
         self.cell_rows = cell_rows
         self.lookback_days = lookback_days
+        # Exposures and credits then hold impression ids as 16 bytes instead of text, for
+        # reports that only compare or count them.
+        self.short_ids = short_ids
+        # The columns of attributed conversions that are read; all if not given.
+        self.credit_columns = list(credit_columns or attribution.ATTRIBUTED_COLUMNS)
         self._silver_override = silver_tables or {}
         self._bronze: dict[str, DataFrame] = {}
         self._silver: dict[str, DataFrame] = {}
@@ -84,8 +90,21 @@ class Model:
         """Exposures with just ``columns``, so that texts no report asked for are never read or shuffled."""
         own = [{"exposure_timestamp": "request_timestamp"}.get(c, c) for c in columns if c not in ("member_token", "match_source")]
         seen = None if "impressions" in self._silver_override else self.typed("impressions")
-        return identity.exposures(self.silver("impressions", tuple(dict.fromkeys([*own, *identity.IMPRESSION_TOKENS]))),
-                                  self.resolution_map, list(columns), seen)
+        found = identity.exposures(self.short_impressions(*own, identity.TOKEN_SET), self.resolution_map, list(columns), seen)
+        if self.short_ids or "impression_id" not in columns:
+            return found
+        return found.withColumn("impression_id", F.lower(F.hex("impression_id")))
+
+    def short_impressions(self, *columns: str, tokened: bool = True) -> DataFrame:
+        """Silver impressions with ids and tokens as digests of 16 bytes; only those that have a token if ``tokened``."""
+        short = {"impression_id": F.unhex("impression_id"), identity.TOKEN_SET: identity.token_set()}
+        stored = "impressions" in self._silver_override
+        rows = (self.silver("impressions") if stored else self.typed("impressions")).withColumns(short)
+        if tokened:
+            rows = rows.where(F.col(identity.TOKEN_SET).isNotNull())
+        if stored:
+            return rows.select(*columns)
+        return feeds.winners(rows, feeds.IMPRESSIONS, list(columns), ("request_timestamp", identity.TOKEN_SET))
 
     @cached_property
     def exposures_with_source(self) -> DataFrame:
@@ -98,11 +117,15 @@ class Model:
     @cached_property
     def touch_exposures(self) -> DataFrame:
         """Exposures with just what attribution reads (no site or platform)."""
-        return self.exposures(*identity.TOUCH_COLUMNS)
+        return self.exposures(*self._touch_columns)
+
+    @property
+    def _touch_columns(self) -> list[str]:
+        return ["exposure_timestamp", "member_token", *attribution.touch_payload(self.credit_columns)]
 
     def stored_touches(self, *more: str) -> DataFrame:
         """``touch_exposures`` and ``more`` columns, written once for a report that reads them beside the attribution."""
-        self.touch_exposures = materialize(self.exposures(*identity.TOUCH_COLUMNS, *more))
+        self.touch_exposures = materialize(self.exposures(*dict.fromkeys([*self._touch_columns, *more])))
         return self.touch_exposures
 
     # -- attribution and reports --------------------------------------------
@@ -111,7 +134,7 @@ class Model:
         """Credited lines, for a job that reads them once."""
         return attribution.attributed_conversions(
             self.silver("purchases"), self.touch_exposures, lookback_days=self.lookback_days,
-            cell_rows=self.cell_rows)
+            cell_rows=self.cell_rows, columns=self.credit_columns)
 
     @cached_property
     def attributed_conversions(self) -> DataFrame:

@@ -5,7 +5,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from adtrail.operators import attribution, identity, reporting
+from adtrail.operators import attribution, feeds, identity, reporting
+from adtrail.plans.model import Model
 
 T = dt.datetime
 
@@ -128,3 +129,14 @@ def test_each_combination_of_tokens_is_looked_up_once(spark):
     # Six combinations, of which c2 reaches two members; impressions without tokens reach nobody.
     assert looked_up.count() == 7
     assert identity.member_exposures(often.unionByName(untokened), _maps(spark)).count() == 6 * 50
+
+
+def test_tokens_and_ids_travel_as_digests(spark):
+    rows = [("2024-01-01 00:00:00", "2024-01-02", *tokens) for tokens in
+            [("a", "b", None), ("a", None, "b"), ("a", "b", None), (None, None, None)]]
+    raw = spark.createDataFrame(rows, "req_time string, ingested_at string, cookie_token string, ttd_id_token string, device_id_token string")
+    raw = raw.withColumns({c: F.lit("1") for c in feeds.required_columns(feeds.IMPRESSIONS) if c not in raw.columns})
+    found = Model({"impressions": raw}).short_impressions("impression_id", identity.TOKEN_SET, tokened=False).collect()
+    # The same tokens in other places are another set; a repeated impression is kept once.
+    assert len(found) == 3 and len({r.token_set for r in found}) == 3
+    assert {len(r.impression_id) for r in found} == {16} and {len(r.token_set) for r in found if r.token_set} == {16}
