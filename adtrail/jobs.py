@@ -125,7 +125,7 @@ def member_exposures(spark: SparkSession, folder: str) -> DataFrame:
 def exposures_by_match_source(spark: SparkSession, folder: str) -> DataFrame:
     """Exposure rows, impressions and members by the token type that matched."""
     return identity_reports.exposures_by_match_source(
-        model(spark, folder).exposures("impression_id", "member_token", "match_source"))
+        model(spark, folder, short_ids=True).exposures("impression_id", "member_token", "match_source"))
 
 
 def cross_device_reach(spark: SparkSession, folder: str) -> DataFrame:
