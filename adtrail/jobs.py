@@ -330,8 +330,8 @@ def member_purchase_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def exposure_frequency_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Members by impressions seen, and how many converted."""
-    m = model(spark, folder)
-    touches = m.stored_touches()
+    m = model(spark, folder, short_ids=True, credit_columns=("member_token",))
+    touches = m.stored_touches("impression_id")
     return reporting.exposure_frequency_conversion(touches, m.attributed_conversions)
 
 
