@@ -481,6 +481,6 @@ def preview_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def attributed_revenue_by_match_source(spark: SparkSession, folder: str) -> DataFrame:
     """Attributed lines and revenue by the token type that linked the credited member."""
-    m = model(spark, folder)
+    m = model(spark, folder, short_ids=True, credit_columns=("impression_id", "member_token", "total_sales_amount"))
     touches = m.stored_touches("match_source")
     return identity_reports.attributed_revenue_by_match_source(m.attributed_conversions, touches)
