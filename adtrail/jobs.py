@@ -283,9 +283,10 @@ def attributed_sales_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
 
 def attributed_sales_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Attributed lines and revenue by site and platform of the credited impression."""
-    m = model(spark, folder)
+    m = model(spark, folder, short_ids=True,
+              credit_columns=("impression_id", "transaction_token", "member_token", "total_sales_amount"))
     return reporting.attributed_sales_by_site(
-        m.attributed_conversions, m.silver("impressions", ("impression_id", "site_name", "platform")))
+        m.attributed_conversions, m.short_impressions("impression_id", "site_name", "platform"))
 
 
 def top_campaigns_by_attributed_revenue(spark: SparkSession, folder: str) -> DataFrame:
