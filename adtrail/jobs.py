@@ -339,7 +339,7 @@ def exposure_frequency_conversion(spark: SparkSession, folder: str) -> DataFrame
 def member_exposure_recency(spark: SparkSession, folder: str) -> DataFrame:
     """Per exposed member: impressions, campaigns, sites, first and last exposure."""
     return reporting.member_exposure_recency(
-        model(spark, folder).exposures("member_token", "impression_id", "campaign_id", "site_name", "exposure_timestamp"))
+        model(spark, folder, short_ids=True).exposures("member_token", "impression_id", "campaign_id", "site_name", "exposure_timestamp"))
 
 
 def approx_campaign_reach(spark: SparkSession, folder: str) -> DataFrame:
