@@ -302,7 +302,7 @@ def top_products_by_attributed_revenue(spark: SparkSession, folder: str) -> Data
 def campaign_reach_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Members reached per campaign and how often each saw it."""
     return reporting.campaign_reach_frequency(
-        model(spark, folder).exposures("campaign_id", "member_token", "impression_id"))
+        model(spark, folder, short_ids=True).exposures("campaign_id", "member_token", "impression_id"))
 
 
 def daily_attributed_revenue(spark: SparkSession, folder: str) -> DataFrame:
