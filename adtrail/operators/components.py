@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.operators.identity import MAP_TOKEN_COLUMN, TOKEN_TYPES
+from adtrail.operators.identity import MAP_TOKEN_COLUMN, TOKEN_TYPES, digest
 from adtrail.session import require_checkpoint_dir
 
 
@@ -81,8 +81,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def identity_components(silver_maps: dict[str, DataFrame],
                         silver_member_proxy: DataFrame) -> DataFrame:
-    """Each linked node with its cluster's least node key and the cluster size."""
-    labels = connected_components(identity_links(silver_maps, silver_member_proxy))
-    sizes = labels.groupBy("component_key").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "component_key").select(
-        "node_key", "component_key", F.col("component_size").cast("long"))
+    """Each linked node with its cluster's least node key and the cluster size.
+
+    Links travel in every round, so clusters are found over 16-byte digests of the nodes.
+    """
+    require_checkpoint_dir(silver_member_proxy.sparkSession)
+    links = identity_links(silver_maps, silver_member_proxy).checkpoint()
+    labels = connected_components(links.select(digest(F.col("src")).alias("src"), digest(F.col("dst")).alias("dst")))
+    nodes = links.select(F.explode(F.array("src", "dst")).alias("name")).distinct().withColumn("node_key", digest(F.col("name")))
+    named = nodes.join(labels, "node_key").select("name", "component_key")
+    clusters = named.groupBy("component_key").agg(F.min("name").alias("least"), F.count(F.lit(1)).alias("component_size"))
+    return named.join(clusters, "component_key").select(
+        F.col("name").alias("node_key"), F.col("least").alias("component_key"), F.col("component_size").cast("long"))
