@@ -278,7 +278,7 @@ def cohort_summary_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def attributed_sales_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """Attributed lines, orders, customers and revenue per credited campaign."""
-    return reporting.attributed_sales_by_campaign(model(spark, folder).attributed_conversions)
+    return reporting.attributed_sales_by_campaign(model(spark, folder, short_ids=True).attributed_conversions)
 
 
 def attributed_sales_by_site(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,8 +324,8 @@ def basket_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_purchase_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per purchasing member: orders, revenue, attributed share and exposures."""
-    m = model(spark, folder)
-    touches = m.stored_touches()
+    m = model(spark, folder, short_ids=True, credit_columns=("purchase_line_item_id",))
+    touches = m.stored_touches("impression_id")
     return reporting.member_purchase_summary(m.silver("purchases"), m.attributed_conversions, touches)
 
 
