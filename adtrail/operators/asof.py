@@ -94,8 +94,10 @@ def asof_lookups(markers: DataFrame, probes: DataFrame, *, key: str, marker_time
     has_fwd = any(lk.direction == "forward" for lk in lookups)
 
     marker_struct = F.struct(F.col(marker_time).alias("t"), *[F.col(c) for c in payload])
+    # Keys only bring rows together, so 16 bytes stand for each.
+    short_key = F.unhex(F.md5(F.col(key).cast("string")))
     m = markers.where(F.col(key).isNotNull() & F.col(marker_time).isNotNull()).select(
-        F.col(key).alias("_k"), F.col(marker_time).alias("_t"), marker_struct.alias("_m"),
+        short_key.alias("_k"), F.col(marker_time).alias("_t"), marker_struct.alias("_m"),
         *[w.alias(f"_w_{name}") for name, w in weights.items()])
     none = {name: F.lit(0).cast(m.schema[f"_w_{name}"].dataType) for name in weights}
     m_type = m.schema["_m"].dataType
@@ -105,7 +107,7 @@ def asof_lookups(markers: DataFrame, probes: DataFrame, *, key: str, marker_time
     specs = [F.struct(F.lit(i).alias("l"), F.col(lk.time).alias("t"),
                       F.lit(1 if lk.inclusive else -1).alias("s"))
              for i, lk in enumerate(lookups)]
-    p = probes.select(F.col(key).alias("_k"), F.struct(*[F.col(c) for c in probe_columns]).alias("_p"),
+    p = probes.select(short_key.alias("_k"), F.struct(*[F.col(c) for c in probe_columns]).alias("_p"),
                       F.explode(F.array(*specs)).alias("_q"))
     p = p.select("_k", "_p", F.col("_q.l").alias("_l"), F.col("_q.t").alias("_t"),
                  F.col("_q.s").alias("_s")).where(F.col("_k").isNotNull() & F.col("_t").isNotNull())

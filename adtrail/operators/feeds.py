@@ -19,7 +19,7 @@ from pyspark.sql.types import DecimalType
 
 from adtrail.functions import flag_to_int, money_or_zero, strict_cast, surrogate_key, wall_clock
 from adtrail.operators.ranking import OrderKey, asc, desc_nulls_first, full_order, keep_first, \
-    number_within_groups
+    keep_first_of_few, number_few_repeats
 
 LINEAGE = ("ingested_at", "file_source_name")
 
@@ -211,8 +211,8 @@ def rank(typed_df: DataFrame, spec: FeedSpec, *, skew_safe: bool = True) -> Data
     """Add the occurrence rank: 1..n among rows sharing the feed's key."""
     if not spec.rank_column:
         return typed_df
-    return number_within_groups(typed_df, list(spec.group_keys), spec.rank_order(typed_df),
-                                spec.rank_column, skew_safe=skew_safe)
+    return number_few_repeats(typed_df, list(spec.group_keys), spec.rank_order(typed_df),
+                              spec.rank_column, skew_safe=skew_safe)
 
 
 def bronze(raw: DataFrame, spec: FeedSpec, *, skew_safe: bool = True) -> DataFrame:
@@ -241,8 +241,12 @@ def silver(raw: DataFrame, spec: FeedSpec, columns: list[str] | None = None) ->
     return winners(typed(raw, spec), spec, columns)
 
 
-def winners(t: DataFrame, spec: FeedSpec, columns: list[str] | None = None, keys: tuple[str, ...] | None = None) -> DataFrame:
-    """``silver`` of typed rows; ``keys`` may name columns that tell the same groups apart as the feed's own."""
+def winners(t: DataFrame, spec: FeedSpec, columns: list[str] | None = None, keys: tuple[str, ...] | None = None, *,
+            few_repeats: bool = False) -> DataFrame:
+    """``silver`` of typed rows; ``keys`` may name columns that tell the same groups apart as the feed's own.
+
+    ``few_repeats`` reads the rows once more to shuffle only those that may have copies.
+    """
     wanted = list(columns) if columns else spec.silver_columns
     keys = keys or spec.group_keys
     if not spec.rank_column:
@@ -255,4 +259,4 @@ def winners(t: DataFrame, spec: FeedSpec, columns: list[str] | None = None, keys
         missing = [c for c in need if c not in {k.column for k in order}]
         if missing:
             raise ValueError(f"not silver columns of {spec.name}: {missing}")
-    return keep_first(t, list(keys), order).select(*wanted)
+    return (keep_first_of_few if few_repeats else keep_first)(t, list(keys), order).select(*wanted)

@@ -13,6 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtrail.operators.key_map import key_map, split_by_map
+from adtrail.session import materialize
+
 TOKEN_TYPES = ("cookie", "ttd", "device")
 # Token column of each silver map and of silver impressions, by token type.
 MAP_TOKEN_COLUMN = {"cookie": "cookie_token", "ttd": "ttd_id_token", "device": "device_id_token"}
@@ -106,12 +109,26 @@ def exposures(impressions: DataFrame, idmap: DataFrame, columns: list[str], seen
     other rows with the same tokens that are cheaper to read.
     """
     found = waterfall(impressions if seen is None else seen, idmap).where(F.col("member_token").isNotNull())
+    return _joined(impressions, found, columns)
+
+
+def _joined(impressions: DataFrame, found: DataFrame, columns: list[str]) -> DataFrame:
     if TOKEN_SET not in impressions.columns:
         impressions = impressions.withColumn(TOKEN_SET, token_set())
     return impressions.where(F.col(TOKEN_SET).isNotNull()).join(found, TOKEN_SET) \
         .withColumnRenamed("request_timestamp", "exposure_timestamp").select(*columns)
 
 
+def exposures_of(members: DataFrame, impressions: DataFrame, found: DataFrame, columns: list[str]) -> DataFrame:
+    """The exposures of some members, where ``found`` says which members each ``token_set`` reaches.
+
+    Impressions that reach none of them stay out of the shuffle.
+    """
+    reached = materialize(found.join(members, "member_token", "left_semi"))
+    known = key_map(reached.select(F.xxhash64(TOKEN_SET).alias("hash")))
+    return _joined(split_by_map(impressions, [TOKEN_SET], known)[0], reached, columns)
+
+
 def exposures_with_source(impressions: DataFrame, idmap: DataFrame) -> DataFrame:
     """``member_exposures`` plus ``match_source``: the token type that supplied the member."""
     return exposures(impressions, idmap, [*EXPOSURE_COLUMNS, "match_source"])

@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtrail.operators.key_map import split_repeated
 from adtrail.session import require_checkpoint_dir
 
 
@@ -67,6 +68,12 @@ def keep_first(df: DataFrame, keys: list[str], order: list[OrderKey]) -> DataFra
               .where(F.col("_first") == 1).drop("_first"))
 
 
+def keep_first_of_few(df: DataFrame, keys: list[str], order: list[OrderKey]) -> DataFrame:
+    """``keep_first`` for wide tables with few repeated keys: only rows that may have copies are shuffled."""
+    repeated, single = split_repeated(df, keys)
+    return keep_first(repeated, keys, order).unionByName(single)
+
+
 # No task takes more rows of one key than this, however large the table is.
 MOST_TASK_ROWS = 5_000_000
 # At most about this many keys are numbered by the global sort.
@@ -136,3 +143,12 @@ def number_within_groups(df: DataFrame, keys: list[str], order: list[OrderKey],
     cold = windowed(df.join(F.broadcast(named), is_hot, "left_anti"))
     warm = _number_by_global_sort(df.join(F.broadcast(named), is_hot, "left_semi"), keys, order, rank_col)
     return cold.unionByName(warm)
+
+
+def number_few_repeats(df: DataFrame, keys: list[str], order: list[OrderKey], rank_col: str, *,
+                       skew_safe: bool = True, known_rows: int | None = None) -> DataFrame:
+    """``number_within_groups`` for wide tables with few repeated keys: a row without copies is number 1 where it is."""
+    total = df.count() if known_rows is None else known_rows
+    repeated, single = split_repeated(df, keys)
+    return number_within_groups(repeated, keys, order, rank_col, skew_safe=skew_safe, known_rows=total) \
+        .unionByName(single.withColumn(rank_col, F.lit(1).cast("long")))

@@ -88,12 +88,18 @@ class Model:
 
     def exposures(self, *columns: str) -> DataFrame:
         """Exposures with just ``columns``, so that texts no report asked for are never read or shuffled."""
+        return self._with_ids(self._short_exposures(*columns))
+
+    def _with_ids(self, rows: DataFrame) -> DataFrame:
+        """Impression ids of 16 bytes as text, unless the reports take them short."""
+        if self.short_ids or "impression_id" not in rows.columns:
+            return rows
+        return rows.withColumn("impression_id", F.lower(F.hex("impression_id")))
+
+    def _short_exposures(self, *columns: str) -> DataFrame:
         own = [{"exposure_timestamp": "request_timestamp"}.get(c, c) for c in columns if c not in ("member_token", "match_source")]
-        seen = None if "impressions" in self._silver_override else self.typed("impressions")
-        found = identity.exposures(self.short_impressions(*own, identity.TOKEN_SET), self.resolution_map, list(columns), seen)
-        if self.short_ids or "impression_id" not in columns:
-            return found
-        return found.withColumn("impression_id", F.lower(F.hex("impression_id")))
+        seen = self.silver("impressions") if "impressions" in self._silver_override else self.typed("impressions")
+        return identity.exposures(self.short_impressions(*own, identity.TOKEN_SET), self.resolution_map, list(columns), seen)
 
     def short_impressions(self, *columns: str, tokened: bool = True) -> DataFrame:
         """Silver impressions with ids and tokens as digests of 16 bytes; only those that have a token if ``tokened``."""
@@ -132,9 +138,21 @@ class Model:
     @cached_property
     def credited_lines(self) -> DataFrame:
         """Credited lines, for a job that reads them once."""
-        return attribution.attributed_conversions(
-            self.silver("purchases"), self.touch_exposures, lookback_days=self.lookback_days,
+        stored = vars(self).get("touch_exposures")
+        touches = self._buyers_touches() if stored is None else stored
+        credited = attribution.attributed_conversions(
+            self.silver("purchases"), touches, lookback_days=self.lookback_days,
             cell_rows=self.cell_rows, columns=self.credit_columns)
+        return self._with_ids(credited) if stored is None else credited
+
+    def _buyers_touches(self) -> DataFrame:
+        """Touches with short ids; from stored tables, just those of members who bought, as finding these is cheap then."""
+        if not {"impressions", "purchases"} <= self._silver_override.keys():
+            return self._short_exposures(*self._touch_columns)
+        found = identity.waterfall(self.silver("impressions"), self.resolution_map).select(identity.TOKEN_SET, "member_token")
+        own = [{"exposure_timestamp": "request_timestamp"}.get(c, c) for c in self._touch_columns if c != "member_token"]
+        return identity.exposures_of(attribution.buyers(self.silver("purchases")), self.short_impressions(*own, identity.TOKEN_SET),
+                                     found, self._touch_columns)
 
     @cached_property
     def attributed_conversions(self) -> DataFrame:

@@ -16,7 +16,7 @@ from adtrail.functions import wall_clock_literal
 
 from adtrail.operators import feeds, identity, quality, reporting
 from adtrail.operators.feeds import FEEDS, IMPRESSIONS
-from adtrail.operators.ranking import keep_first, number_within_groups
+from adtrail.operators.ranking import keep_first, number_few_repeats
 from adtrail.plans.model import Model
 from adtrail.sources.tables import TableStore, VersionedTable, list_children
 
@@ -76,10 +76,10 @@ def new_impression_rows(spark: SparkSession, raw_impressions: DataFrame, store:
 def rank_impression_batch(typed: DataFrame, *, skew_safe: bool = True,
                           known_rows: int | None = None) -> DataFrame:
     """Occurrence ranks computed within this batch only (a reload restarts at 1)."""
-    return number_within_groups(typed, list(IMPRESSIONS.group_keys),
-                                IMPRESSIONS.rank_order(typed), IMPRESSIONS.rank_column,
-                                skew_safe=skew_safe, known_rows=known_rows
-                                ).select(*IMPRESSIONS.bronze_columns)
+    return number_few_repeats(typed, list(IMPRESSIONS.group_keys),
+                              IMPRESSIONS.rank_order(typed), IMPRESSIONS.rank_column,
+                              skew_safe=skew_safe, known_rows=known_rows
+                              ).select(*IMPRESSIONS.bronze_columns)
 
 
 def _stored_ids_near(spark: SparkSession, store: TableStore, table: str, bounds) -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from adtrail.operators.feeds import FEEDS
 
 LAYERS = ("raw", "bronze", "silver", "gold")
+# Hashed ids and tokens take half the space that they need with the default codec.
+CODEC = "zstd"
 
 
 def read_raw_tables(spark: SparkSession, folder: str,
@@ -107,7 +109,7 @@ class TableStore:
         can do so until the next replacement.
         """
         count = self._replacements(df.sparkSession, layer, name) + 1
-        df.write.mode("overwrite").parquet(f"{self.path(layer, name)}/data-{count % 2}")
+        df.write.mode("overwrite").parquet(f"{self.path(layer, name)}/data-{count % 2}", compression=CODEC)
         publish_file(df.sparkSession, f"{self.path(layer, name)}/_live/{count:010d}")
 
     def append(self, df: DataFrame, layer: str, name: str,
@@ -116,7 +118,7 @@ class TableStore:
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.live_path(df.sparkSession, layer, name))
+        writer.parquet(self.live_path(df.sparkSession, layer, name), compression=CODEC)
 
 
 @dataclass(frozen=True)
@@ -197,7 +199,7 @@ class BucketedTable:
         number, held = self._latest(spark)
         folder = f"{self.path}/update-{number + 1:010d}"
         rows.withColumn("_bucket", self.bucket()).hint("rebalance", "_bucket") \
-            .write.mode("overwrite").partitionBy("_bucket").parquet(folder)
+            .write.mode("overwrite").partitionBy("_bucket").parquet(folder, compression=CODEC)
         kept = {} if buckets is None else {b: n for b, n in held.items() if b not in buckets}
         kept |= {int(n.split("=")[1]): number + 1 for n in list_children(spark, folder) if n.startswith("_bucket=")}
         publish_file(spark, f"{self.path}/_lists/{number + 1:010d}", "\n".join(f"{b} {n}" for b, n in sorted(kept.items())))
