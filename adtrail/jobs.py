@@ -196,8 +196,8 @@ def _later_identity(spark: SparkSession, folder: str) -> Model:
 def restate_attribution_after_identity_load(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Attribute under the earlier identity load, bring the stored result to the later one, list changed credits."""
     now = model(spark, folder)
-    impressions = materialize(now.silver("impressions", TOUCH_IMPRESSION_COLUMNS))
-    purchases = materialize(now.silver("purchases"))
+    impressions = materialize(feeds.winners(now.typed("impressions"), feeds.IMPRESSIONS, list(TOUCH_IMPRESSION_COLUMNS), few_repeats=True))
+    purchases = materialize(feeds.winners(now.typed("purchases"), feeds.PURCHASES, few_repeats=True))
     state = AttributionByMember(store or warehouse(spark, folder))
     start_attribution(state, impressions, purchases, now.resolution_map)
     return apply_identity_load(state, impressions, purchases, _later_identity(spark, folder).resolution_map)

@@ -2,16 +2,14 @@
 
 Identity feeds are full exports: a later load replaces the earlier one and may change
 which members earlier impressions reached.  Instead of attributing everything anew,
-``apply_identity_load`` looks for tokens whose members changed, assigns only the
-impressions with such tokens again, and credits only the lines of members who gained or
-lost an exposure.  Exposures and credited lines are stored in buckets by member, and only
-the buckets of those members are written.
+``apply_identity_load`` compares whom each combination of tokens reached before with whom
+it reaches now, and credits only the lines of members who gained or lost a combination.
+Credited lines are stored in buckets by member, and only the buckets of those members
+are written.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +18,12 @@ from adtrail.operators.asof import CELL_ROWS
 from adtrail.session import materialize
 from adtrail.sources.tables import BucketedTable, TableStore
 
-EXPOSURES = "impression_id string, exposure_timestamp timestamp_ntz, campaign_id string, partner_id string, " \
-            "creative_id string, member_token string"
 CREDITED = "purchase_line_item_id string, transaction_token string, item_scan_timestamp timestamp_ntz, " \
            "product_token string, total_sales_amount decimal(10,2), member_token string, impression_id string, " \
            "exposure_timestamp timestamp_ntz, campaign_id string, partner_id string, creative_id string, " \
            "touch_latency interval day to second"
+# The stored table that says which members each combination of tokens reaches.
+REACHED = "members_by_tokens"
 
 
 class AttributionByMember:
@@ -33,7 +31,6 @@ class AttributionByMember:
 
     def __init__(self, store: TableStore, buckets: int = 256):
         self.store = store
-        self.exposures = BucketedTable(store.path("silver", "exposures_by_member"), "member_token", buckets)
         self.credited = BucketedTable(store.path("gold", "attribution_by_member"), "member_token", buckets)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -41,69 +38,46 @@ class AttributionByMember:
         return self.credited.read(spark, CREDITED)
 
 
-def token_members(idmap: DataFrame) -> DataFrame:
-    """(token_type, token_identifier, members): the distinct members of each token, NULL among them.
-
-    A NULL member lets the next token of an impression decide, so it counts.  A token with
-    no other member is left out, as it does what an unknown token does.
-    """
-    return idmap.where(F.col("token_identifier").isNotNull()).groupBy("token_type", "token_identifier") \
-        .agg(F.array_sort(F.collect_set(F.struct("member_token"))).alias("members")) \
-        .where(F.exists("members", lambda m: m["member_token"].isNotNull()))
-
-
-def changed_tokens(before: DataFrame, after: DataFrame) -> DataFrame:
-    """(token_type, token_identifier) of the tokens that lead to other members in ``after``."""
-    later = token_members(after).withColumnRenamed("members", "now")
-    return token_members(before).join(later, ["token_type", "token_identifier"], "full") \
-        .where(~F.col("members").eqNullSafe(F.col("now"))).select("token_type", "token_identifier")
+def _reached(impressions: DataFrame, idmap: DataFrame) -> DataFrame:
+    return identity.waterfall(impressions, idmap).where(F.col("member_token").isNotNull()).select(identity.TOKEN_SET, "member_token")
 
 
-def _exposures(impressions: DataFrame, idmap: DataFrame) -> DataFrame:
-    return identity.touch_exposures(impressions, idmap).distinct()
-
-
-def _with_changed_token(impressions: DataFrame, changed: DataFrame) -> DataFrame:
-    parts = [impressions.join(changed.where(F.col("token_type") == kind).select(F.col("token_identifier").alias(column)), column,
-                              "left_semi").select(*impressions.columns)
-             for kind, column in identity.IMPRESSION_TOKEN_COLUMN.items()]
-    return reduce(DataFrame.unionByName, parts).distinct()
+def _credited(impressions: DataFrame, reached: DataFrame, lines: DataFrame, lookback_days: int, cell_rows: int) -> DataFrame:
+    """The credited ones of ``lines``; ids travel as 16 bytes."""
+    short = impressions.select(F.unhex("impression_id").alias("impression_id"), "request_timestamp", "campaign_id", "partner_id",
+                               "creative_id", identity.token_set().alias(identity.TOKEN_SET))
+    touches = identity.exposures_of(attribution.buyers(lines), short, reached, identity.TOUCH_COLUMNS)
+    return attribution.attributed_conversions(lines, touches, lookback_days=lookback_days, cell_rows=cell_rows) \
+        .withColumn("impression_id", F.lower(F.hex("impression_id")))
 
 
 def start_attribution(state: AttributionByMember, impressions: DataFrame, purchases: DataFrame, idmap: DataFrame, *,
                       lookback_days: int = attribution.LOOKBACK_DAYS, cell_rows: int = CELL_ROWS) -> None:
     """Store the attribution of silver impressions and purchases under one identity map."""
-    state.exposures.write(_exposures(impressions, idmap))
-    spark = impressions.sparkSession
-    state.credited.write(attribution.attributed_conversions(
-        purchases, state.exposures.read(spark, EXPOSURES), lookback_days=lookback_days, cell_rows=cell_rows))
-    state.store.replace(idmap, "silver", "identity_map_by_load")
+    state.store.replace(_reached(impressions, idmap), "silver", REACHED)
+    reached = state.store.read(impressions.sparkSession, "silver", REACHED)
+    state.credited.write(_credited(impressions, reached, purchases, lookback_days, cell_rows))
 
 
 def apply_identity_load(state: AttributionByMember, impressions: DataFrame, purchases: DataFrame, idmap: DataFrame, *,
                         lookback_days: int = attribution.LOOKBACK_DAYS, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Bring the stored attribution to a later identity map; return the lines whose credit changed.
 
-    ``impressions`` and ``purchases`` are the silver tables that it was started with.  The
-    map is stored last, so a run that fails midway is simply repeated.  The same map again
-    changes and returns nothing.
+    ``impressions`` and ``purchases`` are the silver tables that it was started with.  What
+    the tokens reach is stored last, so a run that fails midway is simply repeated.  The same
+    map again changes and returns nothing.
     """
     spark = impressions.sparkSession
-    changed = materialize(changed_tokens(state.store.read(spark, "silver", "identity_map_by_load"), idmap))
-    again = materialize(_with_changed_token(impressions, changed))
-    held = state.exposures.read(spark, EXPOSURES)
-    old = held.join(again.select("impression_id"), "impression_id", "left_semi").select(*identity.TOUCH_COLUMNS)
-    new = materialize(_exposures(again, idmap))
-    members = materialize(old.exceptAll(new).unionByName(new.exceptAll(old)).select("member_token").distinct())
+    reached = materialize(_reached(impressions, idmap))
+    sides = state.store.read(spark, "silver", REACHED).withColumn("later", F.lit(False)) \
+        .unionByName(reached.withColumn("later", F.lit(True)))
+    changed = sides.groupBy(identity.TOKEN_SET, "member_token").agg(F.min("later").alias("low"), F.max("later").alias("high")) \
+        .where("low = high").select("member_token").distinct()
+    # Members without purchases have no credit that could change.
+    members = materialize(attribution.buyers(purchases).join(changed, "member_token", "left_semi"))
     # At most as many rows as there are buckets.
-    touched = sorted(r[0] for r in members.select(state.exposures.bucket()).distinct().collect())
-
-    kept = state.exposures.read(spark, EXPOSURES, touched).join(again.select("impression_id"), "impression_id", "left_anti")
-    exposures = materialize(kept.select(*identity.TOUCH_COLUMNS).unionByName(new.where(state.exposures.bucket().isin(touched))))
-    lines = purchases.join(members, "member_token", "left_semi")
-    credited = materialize(attribution.attributed_conversions(
-        lines, exposures.join(members, "member_token", "left_semi").select(*identity.TOUCH_COLUMNS),
-        lookback_days=lookback_days, cell_rows=cell_rows))
+    touched = sorted(r[0] for r in members.select(state.credited.bucket()).distinct().collect())
+    credited = materialize(_credited(impressions, reached, purchases.join(members, "member_token", "left_semi"), lookback_days, cell_rows))
 
     stored = state.credited.read(spark, CREDITED, touched)
     before = stored.join(members, "member_token", "left_semi").select(*credited.columns)
@@ -119,6 +93,5 @@ def apply_identity_load(state: AttributionByMember, impressions: DataFrame, purc
     if touched:
         others = stored.join(members, "member_token", "left_anti").select(*credited.columns)
         state.credited.write(others.unionByName(credited), touched)
-        state.exposures.write(exposures, touched)
-    state.store.replace(idmap, "silver", "identity_map_by_load")
+    state.store.replace(reached, "silver", REACHED)
     return report
