@@ -16,7 +16,7 @@ from adtrail.functions import wall_clock_literal
 
 from adtrail.operators import feeds, identity, quality, reporting
 from adtrail.operators.feeds import FEEDS, IMPRESSIONS
-from adtrail.operators.ranking import keep_first, number_few_repeats
+from adtrail.operators.ranking import keep_first, number_few_repeats, number_within_groups
 from adtrail.plans.model import Model
 from adtrail.sources.tables import TableStore, VersionedTable, list_children
 
@@ -74,12 +74,16 @@ def new_impression_rows(spark: SparkSession, raw_impressions: DataFrame, store:
 
 
 def rank_impression_batch(typed: DataFrame, *, skew_safe: bool = True,
-                          known_rows: int | None = None) -> DataFrame:
-    """Occurrence ranks computed within this batch only (a reload restarts at 1)."""
-    return number_few_repeats(typed, list(IMPRESSIONS.group_keys),
-                              IMPRESSIONS.rank_order(typed), IMPRESSIONS.rank_column,
-                              skew_safe=skew_safe, known_rows=known_rows
-                              ).select(*IMPRESSIONS.bronze_columns)
+                          known_rows: int | None = None, whole_feed: bool = False) -> DataFrame:
+    """Occurrence ranks computed within this batch only (a reload restarts at 1).
+
+    For a ``whole_feed`` another pass over the rows pays off, as few of them are shuffled then.
+    """
+    number = number_few_repeats if whole_feed else number_within_groups
+    return number(typed, list(IMPRESSIONS.group_keys),
+                  IMPRESSIONS.rank_order(typed), IMPRESSIONS.rank_column,
+                  skew_safe=skew_safe, known_rows=known_rows
+                  ).select(*IMPRESSIONS.bronze_columns)
 
 
 def _stored_ids_near(spark: SparkSession, store: TableStore, table: str, bounds) -> DataFrame:
@@ -99,7 +103,8 @@ def _stored_ids_near(spark: SparkSession, store: TableStore, table: str, bounds)
 
 def incremental_impressions_load(spark: SparkSession, raw_impressions: DataFrame,
                                  store: TableStore, *, table: str = BRONZE_IMPRESSIONS,
-                                 skip_known_ids: bool = False, skew_safe: bool = True) -> int:
+                                 skip_known_ids: bool = False, skew_safe: bool = True,
+                                 whole_feed: bool = False) -> int:
     """Append the raw rows newer than the stored maximum load time; return the count.
 
     Rows are typed and ranked within this run.  With ``skip_known_ids`` rows
@@ -111,7 +116,7 @@ def incremental_impressions_load(spark: SparkSession, raw_impressions: DataFrame
     # (for pruning the stored ids).
     stats = batch.agg(F.count(F.lit(1)), F.min("request_timestamp"),
                       F.max("request_timestamp")).first()
-    ranked = rank_impression_batch(batch, skew_safe=skew_safe, known_rows=stats[0])
+    ranked = rank_impression_batch(batch, skew_safe=skew_safe, known_rows=stats[0], whole_feed=whole_feed)
     if skip_known_ids and store.exists(spark, "bronze", table):
         ranked = ranked.join(_stored_ids_near(spark, store, table, (stats[1], stats[2])),
                              "impression_id", "left_anti").select(*IMPRESSIONS.bronze_columns)
@@ -162,7 +167,7 @@ def refresh_warehouse(spark: SparkSession, store: TableStore, *, skew_safe: bool
     raw = {n: store.read(spark, "raw", n) for n in FEEDS}
     for name, spec in FEEDS.items():
         if name == "impressions":
-            incremental_impressions_load(spark, raw[name], store, skew_safe=skew_safe)
+            incremental_impressions_load(spark, raw[name], store, skew_safe=skew_safe, whole_feed=True)
         else:
             store.replace(feeds.bronze(raw[name], spec, skew_safe=skew_safe), "bronze",
                           f"bronze_{name}")
